@@ -12,6 +12,9 @@ from tests.compare import assert_same_rows, duck
 
 PLAN_MODULES = [
     "quarry.plans.sessions",
+    "quarry.plans.capture",
+    "quarry.plans.classifier_inputs",
+    "quarry.plans.evaluation",
 ]
 
 
