@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import sessions as session_ops
 from quarry.runtime import output_dir, read_table
-from quarry.sources import capture, files
+from quarry.sources import capture, files, incremental
 
 SESSION_TABLE = "session_table"
 
@@ -213,3 +213,19 @@ UNION ALL
 SELECT 'im_time', CAST(row_number() OVER (ORDER BY ds DESC NULLS LAST, app_sub_type ASC NULLS FIRST) AS INTEGER),
        CAST(app_sub_type AS VARCHAR), CAST(NULL AS VARCHAR), ds FROM ims
 """
+
+
+def capture_incremental_load(spark: SparkSession, data_dir: str, files_per_run: int = 4) -> DataFrame:
+    """Load arriving capture files into a session table, each file exactly once.
+
+    Runs repeat, each taking at most ``files_per_run`` new files, until every
+    file of ``log_lines`` is loaded; the result is the committed table.
+    """
+    lines = _lines(spark, data_dir)
+    root = output_dir(spark, "capture_incremental_load")
+    while incremental.load_new_files(lines, root, max_files=files_per_run):
+        pass
+    return incremental.read_loaded(spark, root)
+
+
+CAPTURE_INCREMENTAL_LOAD_SQL = _SESSION_ROWS_SQL

@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions import cut, traffic
 from quarry.operators import sessions as ops
+from quarry.operators import sketches
+from quarry.operators.ranking import rank_bounded
 from quarry.runtime import read_table
 
 # DuckDB fragments shared by the reference SQL below.
@@ -312,3 +315,27 @@ SELECT * FROM (
   UNION ALL SELECT 'region_whole_traffic', CAST(all_t AS BIGINT), CAST(all_t AS BIGINT), TRUE FROM a
   UNION ALL SELECT 'region_whole_time', CAST(all_d AS BIGINT), CAST(all_d AS BIGINT), TRUE FROM a)
 """
+
+
+def region_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users and ports per known region from fixed-size sketches."""
+    report = ops.known_regions(_sessions(spark, data_dir)).groupBy("region").agg(
+        sketches.approx_distinct("user_ip").alias("users_est"),
+        sketches.approx_distinct("user_port").alias("ports_est"),
+    )
+    return rank_bounded(report, [F.col("ports_est").desc(), F.col("region").asc()])
+
+
+# Hosts carrying at least 1% of traffic; below 0.9% never returned; estimates within 1%.
+HOST_SHARE, HOST_LOW_SHARE, HOST_REL_ERROR = 0.01, 0.009, 0.01
+
+
+def domain_traffic_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts with at least 1% of all traffic, with estimated traffic, from bounded summaries."""
+    k = sketches.k_for(HOST_SHARE, HOST_LOW_SHARE, HOST_REL_ERROR)
+    hits = sketches.heavy_hitters(_sessions(spark, data_dir), cut("domain_name"), traffic(), HOST_SHARE, k)
+    return hits.select(
+        F.col("key").alias("domain_name"),
+        F.col("estimate").alias("traffic_est"),
+        F.try_divide(F.col("estimate"), F.col("total")).alias("share_est"),
+    )

@@ -15,6 +15,8 @@ PLAN_MODULES = [
     "quarry.plans.capture",
     "quarry.plans.classifier_inputs",
     "quarry.plans.evaluation",
+    "quarry.plans.classifiers",
+    "quarry.plans.text",
 ]
 
 
