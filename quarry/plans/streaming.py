@@ -1,0 +1,30 @@
+"""Streaming jobs over a data folder, and the batch SQL each must equal once
+the whole table has streamed in."""
+
+from __future__ import annotations
+
+from quarry.plans import capture, evaluation, sessions, text
+from quarry.streaming.jobs import (
+    streaming_app_traffic,
+    streaming_capture_ingest,
+    streaming_confusion_counts,
+    streaming_domain_traffic,
+    streaming_region_users,
+    streaming_word_count,
+)
+
+STREAMING_APP_TRAFFIC_SQL = sessions.APP_TRAFFIC_SQL
+STREAMING_DOMAIN_TRAFFIC_SQL = sessions.DOMAIN_TRAFFIC_SQL
+STREAMING_REGION_USERS_SQL = sessions.REGION_USERS_SQL
+STREAMING_WORD_COUNT_SQL = text.WORD_COUNT_SQL
+STREAMING_CONFUSION_COUNTS_SQL = evaluation.CONFUSION_COUNTS_SQL
+STREAMING_CAPTURE_INGEST_SQL = capture.CAPTURE_TO_SESSION_TABLE_SQL
+
+__all__ = [
+    "streaming_app_traffic",
+    "streaming_capture_ingest",
+    "streaming_confusion_counts",
+    "streaming_domain_traffic",
+    "streaming_region_users",
+    "streaming_word_count",
+]

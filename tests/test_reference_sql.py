@@ -17,6 +17,7 @@ PLAN_MODULES = [
     "quarry.plans.evaluation",
     "quarry.plans.classifiers",
     "quarry.plans.text",
+    "quarry.plans.streaming",
 ]
 
 
@@ -25,7 +26,7 @@ def _pairs():
         mod = importlib.import_module(mod_name)
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             sql = getattr(mod, f"{name.upper()}_SQL", None)
-            if sql is not None and fn.__module__ == mod_name:
+            if sql is not None and (fn.__module__ == mod_name or name in getattr(mod, "__all__", ())):
                 yield pytest.param(fn, sql, id=name)
 
 
