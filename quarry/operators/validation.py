@@ -12,11 +12,11 @@ Leave-one-out is done per distinct (features, label) pattern: equal rows give
 equal folds, so there are as many models as patterns, not rows.
 
 * ``leave_one_out`` solves each fold's score equations exactly in its own
-  held-out term, with the full-data gradient expanded to third order around
+  held-out term, with the full-data gradient expanded to fifth order around
   the full fit.  The expansion's moment tensors come from one aggregate and
   the per-fold Newton solves run in ``mapInPandas`` over the patterns, so no
   pattern is ever paired with another.  The truncation error is of order
-  |x . delta|^4 for a fold's weight change delta, which is ~1/n.
+  |x . delta|^6 for a fold's weight change delta, which is ~1/n.
 * ``leave_one_out_approx`` is the one-step (Pregibon) update from the full
   fit: a single projection with the inverse Hessian.
 """
@@ -103,16 +103,36 @@ def k_fold(df: DataFrame, features: Sequence[str], ks: Sequence[int] = (3, 5, 10
 # --- leave-one-out -------------------------------------------------------------------
 
 
+EXPANSION_ORDER = 5  # terms of the full-data gradient expansion in leave_one_out
+
+
 def _patterns(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     return df.groupBy(*features, label).agg(F.count(F.lit(1)).cast("double").alias("_count"))
 
 
-def _moments(df: DataFrame, features: Sequence[str], label: str, w: np.ndarray, order: int = 3):
-    """Gradient and derivative tensors of the log-likelihood at ``w`` in one aggregate."""
+def sigmoid_derivative_polys(order: int) -> list[np.ndarray]:
+    """Coefficients (in p = sigmoid(eta), lowest power first) of the first
+    ``order`` derivatives of the sigmoid: P1 = p - p^2, P(k+1) = P(k)' (p - p^2)."""
+    base = np.array([0.0, 1.0, -1.0])
+    polys = [base]
+    for _ in range(order - 1):
+        polys.append(np.polynomial.polynomial.polymul(np.polynomial.polynomial.polyder(polys[-1]), base))
+    return polys
+
+
+def _moments(df: DataFrame, features: Sequence[str], label: str, w: np.ndarray, order: int = 5):
+    """Gradient of the log-likelihood at ``w`` and the tensors
+    A_m = sum sigmoid^(m)(eta) x^(m+1) for m = 1..order, from one aggregate."""
     d = len(features)
     eta = sum((F.col(f) * F.lit(float(w[i])) for i, f in enumerate(features)), F.lit(0.0))
     p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
-    derivs = [p * (1 - p), p * (1 - p) * (1 - 2 * p), p * (1 - p) * (1 - 6 * p + 6 * p * p)]
+    derivs = []
+    for coeffs in sigmoid_derivative_polys(order):
+        expr = F.lit(0.0)
+        for power, c in enumerate(coeffs):
+            if c:
+                expr = expr + F.lit(float(c)) * F.pow(p, F.lit(float(power)))
+        derivs.append(expr)
     y = F.col(label)
     aggs = [F.sum((y - p) * F.col(f)).alias(f"g_{i}") for i, f in enumerate(features)]
     index_sets = {}
@@ -134,24 +154,41 @@ def _moments(df: DataFrame, features: Sequence[str], label: str, w: np.ndarray,
     return g0, tensors
 
 
-def _solve_folds(batch: pd.DataFrame, features, label, w, g0, a1, a2, a3, max_iter=50, tol=1e-12):
-    """Newton solve of G(delta) - own term = 0 for every pattern of a batch."""
+def _contract(tensor: np.ndarray, delta: np.ndarray, times: int) -> np.ndarray:
+    """Contract the last ``times`` axes of ``tensor`` with each row of ``delta``:
+    shape (d,)*(k) -> (b,) + (d,)*(k - times)."""
+    out = np.broadcast_to(tensor, (delta.shape[0],) + tensor.shape)
+    for _ in range(times):
+        out = np.einsum("b...k,bk->b...", out, delta)
+    return out
+
+
+def _solve_folds(batch: pd.DataFrame, features, label, w, g0, tensors, max_iter=50, tol=1e-12):
+    """Newton solve, for every pattern of a batch, of
+
+        G(delta) - x (y - sigmoid(x . (w + delta))) = 0,
+
+    with G the full-data gradient expanded around ``w``:
+    G(delta) = g0 - sum_m A_m[delta^m] / m!."""
     x = batch[list(features)].to_numpy(dtype=float)
     y = batch[label].to_numpy(dtype=float)
-    b = len(batch)
-    d = x.shape[1]
+    b, d = x.shape
     eta0 = x @ w
     delta = np.zeros((b, d))
     converged = np.zeros(b, dtype=bool)
+    factorial = [1.0]
+    for m in range(1, len(tensors) + 2):
+        factorial.append(factorial[-1] * m)
     for _ in range(max_iter):
-        t = np.einsum("bi,bi->b", x, delta)
-        p = 1.0 / (1.0 + np.exp(-(eta0 + t)))
-        a2d = np.einsum("ijk,bk->bij", a2, delta)
-        a3dd = np.einsum("ijkl,bk,bl->bij", a3, delta, delta)
-        full = (g0[None, :] - np.einsum("ij,bj->bi", a1, delta) - 0.5 * np.einsum("bij,bj->bi", a2d, delta)
-                - np.einsum("bij,bj->bi", a3dd, delta) / 6.0)
+        p = 1.0 / (1.0 + np.exp(-(eta0 + np.einsum("bi,bi->b", x, delta))))
+        full = np.broadcast_to(g0, (b, d)).copy()
+        jac = np.zeros((b, d, d))
+        for m, a in enumerate(tensors, start=1):
+            partial = _contract(a, delta, m - 1)          # (b, d, d)
+            jac -= partial / factorial[m - 1]
+            full -= np.einsum("bij,bj->bi", partial, delta) / factorial[m]
         resid = full - x * (y - p)[:, None]
-        jac = -a1[None, :, :] - a2d - 0.5 * a3dd + (p * (1 - p))[:, None, None] * np.einsum("bi,bj->bij", x, x)
+        jac += (p * (1 - p))[:, None, None] * np.einsum("bi,bj->bij", x, x)
         step = np.linalg.solve(jac, -resid[:, :, None])[:, :, 0]
         delta = delta + step
         converged = np.max(np.abs(step), axis=1) <= tol * (1.0 + np.max(np.abs(w + delta), axis=1))
@@ -173,14 +210,14 @@ def leave_one_out(df: DataFrame, features: Sequence[str], label: str = "label",
     features = list(features)
     full: LogisticFit = fit_logistic(df, features, label)
     w = full.single()
-    g0, (a1, a2, a3) = _moments(df, features, label, w)
+    g0, tensors = _moments(df, features, label, w, order=EXPANSION_ORDER)
     patterns = _patterns(df, features, label)
     schema = ", ".join(f"`{f}` double" for f in features) + f", `{label}` double, _score double, _ok boolean"
 
     def solve(batches):
         for batch in batches:
             if len(batch):
-                yield _solve_folds(batch, features, label, w, g0, a1, a2, a3)
+                yield _solve_folds(batch, features, label, w, g0, tensors)
 
     typed = patterns.select(*[F.col(f).cast("double") for f in features], F.col(label).cast("double"))
     solved = typed.mapInPandas(solve, schema)
