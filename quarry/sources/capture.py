@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import cut, lenient_integer, strip_one_cr
+from quarry.sources.csv_lines import split_once
 
 MIN_FIELDS = 59
 
@@ -42,7 +43,7 @@ def split_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return (
         lines.withColumn("_cr", F.col(line_col).endswith("\r"))
         .withColumn("_text", text)
-        .withColumn("_fields", F.split(F.col("_text"), r"\|", -1))
+        .select("*", split_once(F.split(F.col("_text"), r"\|", -1), "_fields"))
         .withColumn("n_fields", F.size("_fields").cast("int"))
     )
 

@@ -27,8 +27,9 @@ PASSENGER_FEATURES = ["pclass", "sex", "age"]
 PASSENGER_FIELDS = 12
 
 # Split on commas that are followed by an even number of double quotes, i.e.
-# commas outside quoted fields.
-_CSV_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# commas outside quoted fields.  Possessive quantifiers keep the look-ahead
+# linear in the line length.
+_CSV_COMMA = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
 
 def first_field(line: Column) -> Column:
@@ -49,6 +50,16 @@ def _unquote(field: Column) -> Column:
     return F.when(field.rlike(r'(?s)^".*"$'), F.regexp_replace(inner, '""', '"')).otherwise(field)
 
 
+def split_once(fields: Column, name: str = "_f") -> Column:
+    """``fields`` as column ``name``, computed once per row.
+
+    The value goes through a generator (the explode of a one-element array),
+    which filters cannot be pushed below; otherwise the optimizer would copy
+    the split into every later condition that reads a field.
+    """
+    return F.explode(F.array(fields)).alias(name)
+
+
 def csv_fields(text: Column) -> Column:
     """Fields of one CSV line: quoted commas stay inside, quotes are removed."""
     return F.transform(F.split(text, _CSV_COMMA, -1), _unquote)
@@ -61,7 +72,7 @@ def classify_admissions(lines: DataFrame) -> DataFrame:
     """Every line with ``status`` ('header', 'rejected', 'example') and, for
     rejects, the first failing ``reason``; examples carry label and features."""
     text = strip_one_cr("line")
-    df = lines.withColumn("_text", text).withColumn("_f", F.split(F.col("_text"), ",", -1))
+    df = lines.withColumn("_text", text).select("*", split_once(F.split(F.col("_text"), ",", -1)))
     nums = [F.get(F.col("_f"), i) for i in range(4)]
     all_numbers = is_decimal_number(nums[0])
     for n in nums[1:]:
@@ -107,7 +118,7 @@ def admission_quarantine(lines: DataFrame) -> DataFrame:
 def classify_passengers(lines: DataFrame) -> DataFrame:
     """Every line with ``status`` ('header', 'rejected', 'missing_age',
     'example'), the first failing ``reason`` for rejects, and typed fields."""
-    df = lines.withColumn("_text", strip_one_cr("line")).withColumn("_f", csv_fields(F.col("_text")))
+    df = lines.withColumn("_text", strip_one_cr("line")).select("*", split_once(csv_fields(F.col("_text"))))
     pid, survived, pclass, sex, age = (F.get(F.col("_f"), i) for i in (0, 1, 2, 4, 5))
     age_empty = trim_spaces(age) == F.lit("")
     numbers_ok = is_integer_text(pid) & is_integer_text(pclass) & (age_empty | is_decimal_number(age))
