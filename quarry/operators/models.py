@@ -147,19 +147,23 @@ def fit_logistic(
     maximum does not exist.
     """
     features = list(features)
-    group_cols = list(group_cols)
+    user_groups = list(group_cols)
+    # A single model is keyed by a constant, so every Newton step runs the same
+    # plan with a new coefficient table (no weights baked into generated code).
+    group_cols = user_groups or ["_model"]
     d = len(features)
     spark = df.sparkSession
-    data = df.select(*group_cols, *[F.col(f).cast("double").alias(f) for f in features],
-                     F.col(label).cast("double").alias("_y"),
-                     (F.col(weight_col).cast("double") if weight_col else F.lit(1.0)).alias("_wt"))
+    source = df if user_groups else df.withColumn("_model", F.lit(0))
+    data = source.select(*group_cols, *[F.col(f).cast("double").alias(f) for f in features],
+                         F.col(label).cast("double").alias("_y"),
+                         (F.col(weight_col).cast("double") if weight_col else F.lit(1.0)).alias("_wt"))
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         group_types = {g: data.schema[g].dataType for g in group_cols}
-        if group_cols:
+        if user_groups:
             keys = [tuple(r) for r in data.select(*group_cols).distinct().collect()]
         else:
-            keys = [()]
+            keys = [(0,)]
         weights = {k: np.zeros(d) for k in keys}
         prev_obj: dict[tuple, float] = {}
         prev_w: dict[tuple, np.ndarray] = {}
@@ -175,13 +179,9 @@ def fit_logistic(
                     f"{len(active)} model(s); the classes may be separable"
                 )
             current = {k: weights[k] for k in active}
-            if group_cols:
-                coefs = _coef_frame(spark, group_cols, group_types, features, current)
-                rows = _with_coefs(data, coefs, group_cols, len(current))
-                wcols = [F.col(f"_w_{f}") for f in features]
-            else:
-                rows = data
-                wcols = [F.lit(float(x)) for x in current[()]]
+            coefs = _coef_frame(spark, group_cols, group_types, features, current)
+            rows = _with_coefs(data, coefs, group_cols, len(current))
+            wcols = [F.col(f"_w_{f}") for f in features]
             eta = sum((F.col(f) * w for f, w in zip(features, wcols)), F.lit(0.0))
             rows = rows.select(*group_cols, *features, "_y", "_wt", eta.alias("_eta"))
             p = _sigmoid(F.col("_eta"))
@@ -191,7 +191,7 @@ def fit_logistic(
             aggs += [F.sum(F.col("_wt") * (F.col("_y") - p) * F.col(f)).alias(f"_g{j}") for j, f in enumerate(features)]
             aggs += [F.sum(F.col("_wt") * r * F.col(features[j]) * F.col(features[k])).alias(f"_h{j}_{k}")
                      for j, k in pairs]
-            sums = (rows.groupBy(*group_cols).agg(*aggs) if group_cols else rows.agg(*aggs)).collect()
+            sums = rows.groupBy(*group_cols).agg(*aggs).collect()
             for row in sums:
                 key = tuple(row[g] for g in group_cols)
                 if key not in active:
@@ -224,7 +224,10 @@ def fit_logistic(
                 hessians[key] = h
                 if np.max(np.abs(step)) <= tol * (1.0 + np.max(np.abs(new))):
                     active.discard(key)
-        return LogisticFit(features, group_cols, weights, it, hessians)
+        if not user_groups:
+            weights = {(): weights[(0,)]}
+            hessians = {(): h for h in hessians.values()}
+        return LogisticFit(features, user_groups, weights, it, hessians)
     finally:
         data.unpersist()
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import cut, duration, ratio, traffic
 from quarry.operators.ranking import ordered_totals, rank_bounded
+from quarry.runtime import checkpoint
 
 MESSAGING = 1  # application type code of instant messaging
 
@@ -334,7 +335,9 @@ def all_reports(sessions: DataFrame) -> DataFrame:
     needs its own.  Keys are ranked in their original type before they are
     turned into text.
     """
-    sums = grouped_sums(sessions)
+    # One row per group of the four key sets: small next to the table, and
+    # read by eight reports, so it is materialised once.
+    sums = checkpoint(grouped_sums(sessions))
 
     def pick(grouping: str, key: str, measure: str, where: Column | None = None) -> DataFrame:
         rows = sums.where(F.col("grouping") == grouping)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import sessions as session_ops
-from quarry.runtime import output_dir, read_table
+from quarry.runtime import checkpoint, output_dir, read_table
 from quarry.sources import capture, files, incremental
 
 SESSION_TABLE = "session_table"
@@ -118,7 +118,8 @@ SELECT report, key, CAST(value AS BIGINT) AS value, CAST(rank AS INTEGER) AS ran
 
 def session_reports_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine ranked reports in one job, each written as a sorted headerless TSV folder."""
-    reports = session_ops.all_reports(read_table(spark, data_dir, "net_sessions"))
+    # The reports are both written and returned: materialise them once.
+    reports = checkpoint(session_ops.all_reports(read_table(spark, data_dir, "net_sessions")))
     out = output_dir(spark, "session_reports_batch")
     files.write_reports(reports, out)
     return reports
@@ -133,7 +134,7 @@ def capture_to_reports(spark: SparkSession, data_dir: str, table: str = SESSION_
     out = output_dir(spark, "capture_to_reports")
     loaded = files.replace_table(capture.cut_sessions(lines), table, f"{out}/table")
     capture.quarantine(lines).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    reports = session_ops.all_reports(loaded.select(*capture.SESSION_COLUMNS))
+    reports = checkpoint(session_ops.all_reports(loaded.select(*capture.SESSION_COLUMNS)))
     files.write_reports(reports, f"{out}/reports")
     return reports
 
