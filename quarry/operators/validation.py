@@ -104,6 +104,7 @@ def k_fold(df: DataFrame, features: Sequence[str], ks: Sequence[int] = (3, 5, 10
 
 
 EXPANSION_ORDER = 5  # terms of the full-data gradient expansion in leave_one_out
+BROADCAST_PATTERNS = 2_000_000  # pattern tables up to this many rows are broadcast
 
 
 def _patterns(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
@@ -226,7 +227,12 @@ def leave_one_out(df: DataFrame, features: Sequence[str], label: str = "label",
         raise FitError("a leave-one-out refit did not converge; some fold has no maximum")
     keys = [*features, label]
     rows = df.select(id_col, *[F.col(k).cast("double").alias(k) for k in keys])
-    joined = rows.join(solved, keys, "left")
+    # One score per pattern.  A common pattern can hold a large share of the
+    # rows, so the pattern table is broadcast whenever its counted size allows;
+    # beyond that the join is left to adaptive skew-join splitting.
+    n_patterns = solved.count()
+    right = F.broadcast(solved) if n_patterns <= BROADCAST_PATTERNS else solved
+    joined = rows.join(right, keys, "left")
     return joined.select(id_col, label, F.col("_score").alias("score"), to_label("_score").alias("prediction"))
 
 

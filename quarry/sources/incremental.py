@@ -20,6 +20,7 @@ from quarry.runtime import checkpoint
 from quarry.sources import capture
 
 LEDGER_SCHEMA = "capture_file string, load_id string"
+BROADCAST_FILES = 1_000_000  # file lists up to this many names are broadcast
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -56,7 +57,8 @@ def load_new_files(lines: DataFrame, root: str, max_files: int | None = None,
     n = batch.count()
     if n == 0:
         return 0
-    chosen = lines.join(batch.select("capture_file"), "capture_file", "left_semi")
+    names = batch.select("capture_file")
+    chosen = lines.join(F.broadcast(names) if n <= BROADCAST_FILES else names, "capture_file", "left_semi")
     capture.cut_sessions(chosen).write.mode("errorifexists").parquet(f"{root}/data/load_id={load_id}")
     capture.quarantine(chosen).write.mode("errorifexists").parquet(f"{root}/quarantine/load_id={load_id}")
     if stop_before_commit:
