@@ -308,7 +308,7 @@ def forest_votes(model, df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def forest_summary(spark, model) -> DataFrame:
-    """One row per tree: depth, node count, and its weight in the forest."""
+    """One row per tree: its depth and node count."""
     rows = [(i, int(t.depth), int(t.numNodes)) for i, t in enumerate(model.trees)]
     return spark.createDataFrame(rows, "tree int, depth int, num_nodes int")
 

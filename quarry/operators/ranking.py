@@ -27,13 +27,6 @@ def rank_bounded(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
     return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
 def ordered_totals(
     df: DataFrame,
     order: Sequence[Column],

@@ -420,3 +420,21 @@ def reconcile_totals(sessions: DataFrame) -> DataFrame:
     stack = ", ".join(f"'{n}', `{n}__l`, `{n}__r`" for n in RECONCILE_CHECKS)
     long = wide.selectExpr(f"stack({len(RECONCILE_CHECKS)}, {stack}) as (check, left, right)")
     return long.withColumn("holds", F.coalesce(F.col("left"), F.lit(0)) == F.coalesce(F.col("right"), F.lit(0)))
+
+
+def region_app_traffic(sessions: DataFrame) -> DataFrame:
+    """Traffic per known region and application type, ranked within each region.
+
+    After aggregation a region holds at most one row per application type, so
+    the per-region window stays small even for the busiest region.
+    """
+    report = known_regions(sessions).groupBy("region", "app_type").agg(F.sum(traffic()).alias("traffic"))
+    w = Window.partitionBy("region").orderBy(*report_order("traffic", "app_type"))
+    return report.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def domain_users(sessions: DataFrame) -> DataFrame:
+    """Distinct subscriber addresses per host string cut to 30 characters, ranked."""
+    report = sessions.groupBy(cut("domain_name").alias("domain_name")).agg(
+        F.count_distinct("user_ip").alias("users"))
+    return rank_large_report(report, "users", "domain_name")

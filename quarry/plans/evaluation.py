@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from quarry.operators import metrics
 from quarry.operators.ranking import rank_bounded
 from quarry.runtime import output_dir, read_table
-from quarry.sources import files
 
 
 def scored(spark: SparkSession, data_dir: str) -> DataFrame:

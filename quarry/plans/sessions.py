@@ -339,3 +339,27 @@ def domain_traffic_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFram
         F.col("estimate").alias("traffic_est"),
         F.try_divide(F.col("estimate"), F.col("total")).alias("share_est"),
     )
+
+
+def region_app_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic per known region and application type, ranked within each region."""
+    return ops.region_app_traffic(_sessions(spark, data_dir))
+
+
+REGION_APP_TRAFFIC_SQL = f"""
+SELECT region, app_type, traffic,
+       CAST(row_number() OVER (PARTITION BY region ORDER BY traffic DESC NULLS LAST, app_type ASC NULLS FIRST) AS INTEGER) AS rank
+FROM (SELECT region, app_type, CAST(sum({_T}) AS BIGINT) AS traffic FROM net_sessions WHERE region <> 0 GROUP BY 1, 2) g
+"""
+
+
+def domain_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct subscriber addresses per host string, ranked."""
+    return ops.domain_users(_sessions(spark, data_dir))
+
+
+DOMAIN_USERS_SQL = f"""
+SELECT domain_name, users,
+       CAST(row_number() OVER (ORDER BY users DESC, domain_name ASC NULLS FIRST) AS INTEGER) AS rank
+FROM (SELECT {_CUT} AS domain_name, count(DISTINCT user_ip) AS users FROM net_sessions GROUP BY 1) g
+"""
