@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.runtime import read_table
+from quarry.runtime import output_dir, read_table
 from quarry.sources import csv_lines
 
 
@@ -61,9 +61,24 @@ c AS (SELECT *,
 """
 
 
+def classify_and_write(spark: SparkSession, classified: DataFrame, job: str) -> str:
+    """Write every classified line once, partitioned by status (header,
+    rejected, missing_age, example), plus a counts file; returns the folder.
+    Examples and quarantine both come from this single pass over the lines."""
+    out = output_dir(spark, job)
+    classified.write.partitionBy("status").mode("errorifexists").parquet(f"{out}/lines")
+    counts = spark.read.parquet(f"{out}/lines").groupBy("status").count()
+    counts.coalesce(1).write.mode("errorifexists").option("header", True).csv(f"{out}/counts")
+    return out
+
+
 def parse_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid admissions lines as labelled examples (label, f1, f2, f3)."""
-    return admissions(spark, data_dir)
+    """Valid admissions lines as labelled examples (label, f1, f2, f3); header
+    copies dropped and invalid lines quarantined with their reason."""
+    out = classify_and_write(spark, csv_lines.classify_admissions(admission_lines(spark, data_dir)),
+                             "parse_admissions")
+    examples = spark.read.parquet(f"{out}/lines").where(F.col("status") == "example")
+    return examples.select(F.col("line_no").alias("id"), "label", *csv_lines.ADMISSION_FEATURES)
 
 
 PARSE_ADMISSIONS_SQL = _ADMISSIONS_CLASSIFIED_SQL + """
@@ -84,8 +99,12 @@ SELECT line_no, line, st AS reason FROM c WHERE st NOT IN ('ok', 'header')
 
 
 def parse_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid passenger lines with an age as labelled examples (pclass, sex, age)."""
-    return passengers(spark, data_dir)
+    """Valid passenger lines with an age as labelled examples (pclass, sex, age);
+    header copies dropped, lines without an age counted, invalid lines quarantined."""
+    out = classify_and_write(spark, csv_lines.classify_passengers(passenger_lines(spark, data_dir)),
+                             "parse_passengers")
+    examples = spark.read.parquet(f"{out}/lines").where(F.col("status") == "example")
+    return examples.select(F.col("line_no").alias("id"), "passenger_id", "label", *csv_lines.PASSENGER_FEATURES)
 
 
 def passenger_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

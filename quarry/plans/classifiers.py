@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions import to_label
 from quarry.operators import metrics, models, validation
-from quarry.plans.classifier_inputs import PARSE_ADMISSIONS_SQL, admissions, passengers
+from quarry.plans.classifier_inputs import PARSE_ADMISSIONS_SQL, admission_lines, admissions, passengers
 from quarry.runtime import output_dir
+from quarry.sources import csv_lines
 from quarry.sources.csv_lines import ADMISSION_FEATURES, PASSENGER_FEATURES
 
 SEED = 17
@@ -145,6 +146,9 @@ def forest_vote_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def naive_bayes_admissions_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse, split 70/30, fit naive Bayes on train, predict test, write the metrics file."""
+    base = output_dir(spark, "naive_bayes_admissions_holdout")
+    csv_lines.admission_quarantine(admission_lines(spark, data_dir)).write.mode("errorifexists") \
+        .parquet(f"{base}/quarantine")
     df = validation.split_rows(admissions(spark, data_dir), weights=HOLDOUT, seed=SEED)
     params = models.fit_naive_bayes(df.where(F.col("split") == "train"), ADMISSION_FEATURES).collect()
     pred = models.naive_bayes_prediction(params, ADMISSION_FEATURES)
@@ -152,7 +156,7 @@ def naive_bayes_admissions_holdout(spark: SparkSession, data_dir: str) -> DataFr
     m = _pooled_metrics(out.where(F.col("split") == "test"))
     sizes = out.groupBy("split").count().collect()
     size = {r["split"]: r["count"] for r in sizes}
-    _write_metric_file(spark, output_dir(spark, "naive_bayes_admissions_holdout"), [
+    _write_metric_file(spark, f"{base}/metrics", [
         ("train", size.get("train", 0)), ("test", size.get("test", 0)), ("seed", SEED),
         ("auc", _fmt(m.get("auc"))), ("accuracy", _fmt(m.get("accuracy"))),
         ("class_0_recall", _fmt(m.get("tnr"))),
