@@ -31,7 +31,7 @@ def _check_hitters(found: dict, exact: dict, total: float, share: float, low: fl
         assert abs(est - exact[key]) <= rel * exact[key]
 
 
-def test_domain_heavy_hitters_contract(spark, odd_dir):
+def test_domain_heavy_hitters_within_bounds(spark, odd_dir):
     rows = sessions.domain_traffic_heavy_hitters(spark, odd_dir).collect()
     found = {r["domain_name"]: r["traffic_est"] for r in rows}
     report = sessions.domain_traffic(spark, odd_dir).collect()
@@ -39,7 +39,7 @@ def test_domain_heavy_hitters_contract(spark, odd_dir):
     _check_hitters(found, exact, sum(exact.values()), 0.01, 0.009, 0.01)
 
 
-def test_word_heavy_hitters_contract(spark, sf001):
+def test_word_heavy_hitters_within_bounds(spark, sf001):
     found = {r["word"]: r["count_est"] for r in text.word_heavy_hitters_approx(spark, sf001).collect()}
     exact = {r["word"]: r["count"] for r in text.word_count(spark, sf001).collect()}
     _check_hitters(found, exact, sum(exact.values()), 0.001, 0.0009, 0.01)
