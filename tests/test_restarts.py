@@ -65,3 +65,49 @@ def test_incremental_load_survives_a_stop(spark, scratch):
     assert got.count() == want.count() == got.select("capture_file", "line_no").distinct().count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
     assert incremental.load_new_files(lines, root) == 0
+
+
+def test_resent_examples_in_later_batches_count_once(spark, scratch):
+    folder = os.path.join(scratch, "in")
+    path = os.path.join(folder, "scored_examples.parquet")
+    schema = "example_id bigint, model_name string, fold int, label int, score double"
+    # Made-up scored examples; the second file resends two of the first file's rows.
+    first = [(1, "m", 0, 1, 0.9), (2, "m", 0, 0, 0.7), (3, "m", 1, 1, 0.2), (4, "m", 1, None, 0.4)]
+    second = [(1, "m", 0, 1, 0.9), (3, "m", 1, 1, 0.2), (5, "m", 1, 0, 0.1)]
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(path)
+    sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
+
+    def run():
+        stream = jobs.table_stream(spark, folder, "scored_examples", max_files_per_trigger=1)
+        jobs.run_update(jobs.confusion_stream(stream), sink, ckpt).awaitTermination()
+
+    run()
+    spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(path)
+    run()
+    got = {(r["model_name"], r["fold"]): (r["tp"], r["tn"], r["fp"], r["fn"])
+           for r in jobs.current(spark, sink, ["model_name", "fold"]).collect()}
+    assert got == {("m", 0): (1, 0, 1, 0), ("m", 1): (0, 1, 0, 1)}
+
+
+def test_capture_ingest_resumes_without_duplicates(spark, sf001, scratch):
+    lines = read_table(spark, sf001, "log_lines")
+    folder = os.path.join(scratch, "in")
+    path = os.path.join(folder, "log_lines.parquet")
+    lines.where("line_no % 2 = 0").repartition(2).write.parquet(path)
+    out = os.path.join(scratch, "out")
+
+    def run():
+        stream = jobs.table_stream(spark, folder, "log_lines", max_files_per_trigger=1)
+        for q in jobs.capture_ingest(stream, f"{out}/sessions", f"{out}/quarantine", f"{out}/ckpt"):
+            q.awaitTermination()
+
+    run()
+    run()
+    lines.where("line_no % 2 = 1").repartition(2).write.mode("append").parquet(path)
+    run()
+    got = spark.read.parquet(f"{out}/sessions")
+    want = capture.cut_sessions(lines)
+    assert got.count() == want.count()
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
+    quarantined = spark.read.parquet(f"{out}/quarantine").count()
+    assert quarantined + got.count() == lines.count()
