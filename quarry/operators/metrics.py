@@ -148,14 +148,23 @@ def roc_points(th: DataFrame, group_cols: Sequence[str] = MODEL_FOLD) -> DataFra
     return start.unionByName(inner).unionByName(close)
 
 
-def pr_points(th: DataFrame, group_cols: Sequence[str] = MODEL_FOLD) -> DataFrame:
-    """(recall 0, precision 1), then one point per threshold."""
+def pr_points(th: DataFrame, group_cols: Sequence[str] = MODEL_FOLD, start: str = "one") -> DataFrame:
+    """A starting point at recall 0, then one point per threshold.
+
+    ``start='one'`` starts at precision 1; ``start='first'`` starts at the
+    precision of the highest threshold, as Spark's own evaluator does.
+    """
     inner = th.select(*group_cols, "point", _rate(F.col("tp"), F.col("P")).alias("recall"),
                       ratio(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"))
-    start = th.select(*group_cols).distinct().select(
-        *group_cols, F.lit(0).alias("point"), F.lit(0.0).alias("recall"), F.lit(1.0).alias("precision")
-    )
-    return start.unionByName(inner)
+    if start == "one":
+        first = th.select(*group_cols).distinct().select(
+            *group_cols, F.lit(0).alias("point"), F.lit(0.0).alias("recall"), F.lit(1.0).alias("precision"))
+    elif start == "first":
+        first = inner.where(F.col("point") == 1).select(
+            *group_cols, F.lit(0).alias("point"), F.lit(0.0).alias("recall"), "precision")
+    else:
+        raise ValueError("start must be 'one' or 'first'")
+    return first.unionByName(inner)
 
 
 def roc_area(th: DataFrame, group_cols: Sequence[str] = MODEL_FOLD) -> DataFrame:
@@ -175,12 +184,16 @@ def roc_area(th: DataFrame, group_cols: Sequence[str] = MODEL_FOLD) -> DataFrame
     return agg.select(*group_cols, auc.alias("auc"))
 
 
-def pr_area(th: DataFrame, group_cols: Sequence[str] = MODEL_FOLD) -> DataFrame:
-    """Trapezoid area under the PR curve that starts at (0, 1), per group."""
+def pr_area(th: DataFrame, group_cols: Sequence[str] = MODEL_FOLD, start: str = "one") -> DataFrame:
+    """Trapezoid area under the PR curve per group, starting at (0, 1) or, with
+    ``start='first'``, at (0, precision of the highest threshold)."""
+    if start not in ("one", "first"):
+        raise ValueError("start must be 'one' or 'first'")
     prev_tp = F.col("tp") - F.col("pos")
     prev_n = prev_tp + F.col("fp") - F.col("neg")
     prec = F.col("tp").cast("double") / (F.col("tp") + F.col("fp")).cast("double")
-    prev_prec = F.when(prev_n == 0, F.lit(1.0)).otherwise(prev_tp.cast("double") / prev_n.cast("double"))
+    opening = F.lit(1.0) if start == "one" else prec
+    prev_prec = F.when(prev_n == 0, opening).otherwise(prev_tp.cast("double") / prev_n.cast("double"))
     width = _rate(F.col("pos"), F.col("P"))
     return th.groupBy(*group_cols).agg(F.sum(width * (prec + prev_prec) / 2.0).alias("pr_area"))
 

@@ -281,12 +281,15 @@ def fit_random_forest(df: DataFrame, features: Sequence[str], label: str = "labe
     return rf.fit(assembled)
 
 
-def forest_votes(model, df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add ``votes`` (trees predicting 1) and ``prediction`` by majority vote.
+def forest_votes(model, df: DataFrame, features: Sequence[str], vote: str = "majority") -> DataFrame:
+    """Add ``votes`` (trees predicting 1) and ``prediction``.
 
-    Each tree is applied as its own model, so every tree has one equal vote;
-    a tie (even tree count) predicts 0.
+    With ``vote='majority'`` each tree is applied as its own model and has one
+    equal vote; a tie (even tree count) predicts 0.  With ``vote='soft'`` the
+    prediction is the forest's own, from the averaged class probabilities.
     """
+    if vote not in ("majority", "soft"):
+        raise ValueError("vote must be 'majority' or 'soft'")
     from pyspark.ml.feature import VectorAssembler
 
     out = VectorAssembler(inputCols=list(features), outputCol="_features").transform(df)
@@ -301,9 +304,13 @@ def forest_votes(model, df: DataFrame, features: Sequence[str]) -> DataFrame:
         tree_cols.append(f"_tree_{i}")
     votes = sum((F.col(c) for c in tree_cols), F.lit(0.0)).cast("int")
     n = len(tree_cols)
-    out = out.withColumn("votes", votes).withColumn(
-        "prediction", F.when(F.col("votes") * 2 > n, F.lit(1.0)).otherwise(F.lit(0.0))
-    )
+    out = out.withColumn("votes", votes)
+    if vote == "soft":
+        out = (model.copy().setFeaturesCol("_features").setPredictionCol("_soft")
+               .setRawPredictionCol("_soft_raw").setProbabilityCol("_soft_prob").transform(out))
+        out = out.withColumn("prediction", F.col("_soft")).drop("_soft", "_soft_raw", "_soft_prob")
+    else:
+        out = out.withColumn("prediction", F.when(F.col("votes") * 2 > n, F.lit(1.0)).otherwise(F.lit(0.0)))
     return out.drop("_features", *tree_cols)
 
 

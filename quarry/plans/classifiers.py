@@ -17,20 +17,13 @@ from quarry.functions import to_label
 from quarry.operators import metrics, models, validation
 from quarry.plans.classifier_inputs import PARSE_ADMISSIONS_SQL, admission_lines, admissions, passengers
 from quarry.runtime import output_dir
-from quarry.sources import csv_lines
+from quarry.sources import csv_lines, files
 from quarry.sources.csv_lines import ADMISSION_FEATURES, PASSENGER_FEATURES
 
 SEED = 17
 HOLDOUT = (0.7, 0.3)
 
 
-def _write_metric_file(spark: SparkSession, path: str, items: Sequence[tuple[str, object]]) -> None:
-    """A small 'name: value' text file (a fixed handful of lines, one task)."""
-    lines = [f"{name}: {'null' if value is None else value}" for name, value in items]
-    spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, value string") \
-        .coalesce(1).sortWithinPartitions("i").select("value").write.mode("errorifexists").text(path)
-
-
 def _fmt(x) -> str | None:
     return None if x is None else f"{x:.6f}"
 
@@ -156,7 +149,7 @@ def naive_bayes_admissions_holdout(spark: SparkSession, data_dir: str) -> DataFr
     m = _pooled_metrics(out.where(F.col("split") == "test"))
     sizes = out.groupBy("split").count().collect()
     size = {r["split"]: r["count"] for r in sizes}
-    _write_metric_file(spark, f"{base}/metrics", [
+    files.write_metric_lines(spark, f"{base}/metrics", [
         ("train", size.get("train", 0)), ("test", size.get("test", 0)), ("seed", SEED),
         ("auc", _fmt(m.get("auc"))), ("accuracy", _fmt(m.get("accuracy"))),
         ("class_0_recall", _fmt(m.get("tnr"))),
@@ -173,7 +166,7 @@ def random_forest_admissions_holdout(spark: SparkSession, data_dir: str) -> Data
     m = _pooled_metrics(out.where(F.col("split") == "test"))
     size = {r["split"]: r["count"] for r in out.groupBy("split").count().collect()}
     err = None if m.get("accuracy") is None else 1.0 - m["accuracy"]
-    _write_metric_file(spark, output_dir(spark, "random_forest_admissions_holdout"), [
+    files.write_metric_lines(spark, output_dir(spark, "random_forest_admissions_holdout"), [
         ("train", size.get("train", 0)), ("test", size.get("test", 0)), ("seed", SEED),
         ("test_error", _fmt(err)), ("auc", _fmt(m.get("auc"))), ("accuracy", _fmt(m.get("accuracy"))),
         ("precision", _fmt(m.get("precision"))),
@@ -194,7 +187,7 @@ def logistic_admissions_holdout(spark: SparkSession, data_dir: str) -> DataFrame
     m = _pooled_metrics(test)
     size = {r["split"]: r["count"] for r in out.groupBy("split").count().collect()}
     base = output_dir(spark, "logistic_admissions_holdout")
-    _write_metric_file(spark, f"{base}/metrics", [
+    files.write_metric_lines(spark, f"{base}/metrics", [
         ("train", size.get("train", 0)), ("test", size.get("test", 0)), ("seed", SEED),
         ("auc", _fmt(m.get("auc"))), ("accuracy", _fmt(m.get("accuracy"))), ("pr_area", _fmt(m.get("pr_area"))),
     ])
@@ -215,7 +208,7 @@ def _holdout_files(spark: SparkSession, job: str, rows: DataFrame, items: Sequen
         values = {"train": size.get("train", 0), "test": size.get("test", 0), "seed": SEED}
         values.update({k: _fmt(m.get(k)) for k in ("auc", "accuracy", "precision", "tpr", "tnr", "fpr", "fnr",
                                                       "pr_area")})
-        _write_metric_file(spark, f"{base}/share={share:g}", [(k, values[k]) for k in items])
+        files.write_metric_lines(spark, f"{base}/share={share:g}", [(k, values[k]) for k in items])
 
 
 def passenger_repeated_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,7 +247,7 @@ def passenger_leave_one_out(spark: SparkSession, data_dir: str) -> DataFrame:
     pooled = per_fold.agg(*[F.sum(c).alias(c) for c in ("tp", "tn", "fp", "fn")], F.avg("_auc").alias("auc_mean"))
     pooled = metrics.with_ratios(pooled)
     r = pooled.withColumn("auc_pooled", metrics.hard_auc(pooled)).collect()[0]
-    _write_metric_file(spark, output_dir(spark, "passenger_leave_one_out"), [
+    files.write_metric_lines(spark, output_dir(spark, "passenger_leave_one_out"), [
         ("n", r["n"]), ("accuracy", _fmt(r["accuracy"])), ("precision", _fmt(r["precision"])),
         ("tpr", _fmt(r["tpr"])), ("tnr", _fmt(r["tnr"])), ("fpr", _fmt(r["fpr"])), ("fnr", _fmt(r["fnr"])),
         ("auc_mean", _fmt(r["auc_mean"])), ("auc_pooled", _fmt(r["auc_pooled"])),

@@ -94,6 +94,16 @@ def write_lines(lines: DataFrame, path: str, partition_by: str | None = None) ->
     writer.text(path)
 
 
+def write_metric_lines(spark: SparkSession, path: str, items) -> None:
+    """Write ``name: value`` lines in the given order (NULL as ``null``).
+
+    Meant for a handful of summary figures, so the lines go to one file.
+    """
+    lines = [f"{name}: {'null' if value is None else value}" for name, value in items]
+    (spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, value string")
+     .coalesce(1).sortWithinPartitions("i").select("value").write.mode("errorifexists").text(path))
+
+
 def write_csv_extract(df: DataFrame, path: str) -> None:
     """Headered CSV that keeps empty strings, padding and NULLs apart."""
     (

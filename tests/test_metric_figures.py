@@ -76,3 +76,30 @@ def test_roc_area_is_the_pairwise_win_rate(spark):
         neg = [s for gg, y, s in rows if gg == g and not y]
         wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
         assert abs(got[g] - wins / (len(pos) * len(neg))) < 1e-12
+
+
+def test_areas_agree_with_the_spark_evaluator(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    rng = random.Random(11)
+    # Made-up scores with ties.
+    rows = [(0, int(rng.random() < 0.45), round(rng.random(), 2)) for _ in range(500)]
+    df = spark.createDataFrame(rows, "fold int, label int, score double")
+    th = metrics.thresholds(df, ["fold"])
+    auc = metrics.roc_area(th, ["fold"]).collect()[0]["auc"]
+    pr_first = metrics.pr_area(th, ["fold"], start="first").collect()[0]["pr_area"]
+    pr_one = metrics.pr_area(th, ["fold"], start="one").collect()[0]["pr_area"]
+    ev = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=0)
+    labelled = df.withColumn("label", F.col("label").cast("double"))
+    assert abs(auc - ev.setMetricName("areaUnderROC").evaluate(labelled)) < 1e-12
+    assert abs(pr_first - ev.setMetricName("areaUnderPR").evaluate(labelled)) < 1e-12
+    assert pr_one >= pr_first
+
+
+def test_table_shape(spark):
+    from quarry.operators.shape import table_shape
+
+    df = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "id int, split string")
+    assert table_shape(df).collect()[0].asDict() == {"n_rows": 3, "n_cols": 2}
+    got = {r["split"]: (r["n_rows"], r["n_cols"]) for r in table_shape(df, ["split"]).collect()}
+    assert got == {"a": (2, 1), "b": (1, 1)}

@@ -154,3 +154,15 @@ def test_naive_bayes_predicts_larger_joint_likelihood(spark, sf001):
     lw = {(r["class"], r["feature"]): r["log_weight"] for r in params}
     s = {c: lp[c] + sum(pred[f] * lw[(c, f)] for f in ("f1", "f2", "f3")) for c in (0, 1)}
     assert ((s[1] > s[0]).astype(float) == pred["p"]).all()
+
+
+def test_forest_soft_vote_uses_averaged_probability(spark, sf001):
+    df = validation.split_rows(admissions(spark, sf001))
+    model = models.fit_random_forest(df.where("split = 'train'"), ["f1", "f2", "f3"])
+    test = df.where("split = 'test'")
+    soft = models.forest_votes(model, test, ["f1", "f2", "f3"], vote="soft").select("id", "prediction")
+    from pyspark.ml.feature import VectorAssembler
+
+    own = model.transform(VectorAssembler(inputCols=["f1", "f2", "f3"], outputCol="_features").transform(test))
+    want = {r["id"]: r["prediction"] for r in own.select("id", "prediction").collect()}
+    assert {r["id"]: r["prediction"] for r in soft.collect()} == want
