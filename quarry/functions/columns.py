@@ -108,10 +108,11 @@ def tokens(c) -> Column:
 
 
 def hash_uniform(id_col, salt) -> Column:
-    """A uniform number in [0, 1) from the md5 of ``salt:id``.
+    """A uniform number in [0, 1) from the md5 of ``salt:id`` (salt a value or a column).
 
     It depends only on the id and the salt, never on row order or
     partitioning, so splits built on it are reproducible.
     """
-    key = F.concat(F.lit(str(salt)), F.lit(":"), _col(id_col).cast("string"))
+    salt_col = salt.cast("string") if isinstance(salt, Column) else F.lit(str(salt))
+    key = F.concat(salt_col, F.lit(":"), _col(id_col).cast("string"))
     return F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("bigint") / F.lit(4294967296.0)

@@ -62,22 +62,31 @@ def training_complement(df: DataFrame, held_out: DataFrame, id_col: str = "id")
 
 
 def holdouts(df: DataFrame, features: Sequence[str], test_shares: Sequence[float], seed: int = 17,
-             id_col: str = "id", label: str = "label") -> DataFrame:
-    """One seeded holdout per test share, all fitted together.
+             id_col: str = "id", label: str = "label", seeds: Sequence[int] | None = None) -> DataFrame:
+    """Seeded holdouts, one per test share (and per seed), all fitted together.
 
     Returns one row per share and input row: test_share, id, split, label,
-    and for test rows score and prediction (NULL for train rows).
+    and for test rows score and prediction (NULL for train rows).  With
+    ``seeds`` each share is repeated once per seed (a repeated holdout) and a
+    ``seed`` column is added.
     """
-    u = hash_uniform(id_col, seed)
     shares = F.array(*[F.lit(float(s)) for s in test_shares])
-    expanded = df.withColumn("test_share", F.explode(shares)).withColumn(
+    expanded = df.withColumn("test_share", F.explode(shares))
+    keys = ["test_share"]
+    if seeds is None:
+        u = hash_uniform(id_col, seed)
+    else:
+        expanded = expanded.withColumn("seed", F.explode(F.array(*[F.lit(int(s)) for s in seeds])))
+        u = hash_uniform(id_col, F.col("seed"))
+        keys.append("seed")
+    expanded = expanded.withColumn(
         "split", F.when(u < F.lit(1.0) - F.col("test_share"), F.lit("train")).otherwise(F.lit("test"))
     )
-    fit = fit_logistic(expanded.where(F.col("split") == "train"), features, label, group_cols=["test_share"])
+    fit = fit_logistic(expanded.where(F.col("split") == "train"), features, label, group_cols=keys)
     scored = logistic_score(expanded, fit)
     is_test = F.col("split") == "test"
     return scored.select(
-        "test_share", id_col, "split", label,
+        *keys, id_col, "split", label,
         F.when(is_test, F.col("score")).alias("score"),
         F.when(is_test, to_label("score")).alias("prediction"),
     )

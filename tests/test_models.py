@@ -166,3 +166,14 @@ def test_forest_soft_vote_uses_averaged_probability(spark, sf001):
     own = model.transform(VectorAssembler(inputCols=["f1", "f2", "f3"], outputCol="_features").transform(test))
     want = {r["id"]: r["prediction"] for r in own.select("id", "prediction").collect()}
     assert {r["id"]: r["prediction"] for r in soft.collect()} == want
+
+
+def test_repeated_holdout_seeds_match_single_seed_runs(spark):
+    x, y = made_up_examples(n=200)
+    df = frame(spark, x, y)
+    both = validation.holdouts(df, FEATURES, (0.3,), seeds=(17, 18)).toPandas()
+    for seed in (17, 18):
+        one = validation.holdouts(df, FEATURES, (0.3,), seed=seed).toPandas().sort_values("id")
+        part = both[both["seed"] == seed].sort_values("id")
+        assert list(part["split"]) == list(one["split"])
+        assert np.allclose(part["score"].fillna(-1).to_numpy(), one["score"].fillna(-1).to_numpy(), rtol=1e-9)
