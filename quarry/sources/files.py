@@ -58,11 +58,11 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     padding, empty keys and ``\\N`` come back exactly.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    lines = files.select(
-        F.col("path"),
-        F.posexplode(F.split(F.decode(F.col("content"), "UTF-8"), "\n", -1)).alias("pos", "line"),
-        F.size(F.split(F.decode(F.col("content"), "UTF-8"), "\n", -1)).alias("_n"),
-    )
+    # Split each file once and keep only the pieces and their count, so the
+    # exploded rows do not carry (or re-split) the whole file.
+    pieces = files.select("path", F.split(F.decode(F.col("content"), "UTF-8"), "\n", -1).alias("_arr"))
+    pieces = pieces.select("path", "_arr", F.size("_arr").alias("_n"))
+    lines = pieces.select("path", "_n", F.posexplode("_arr").alias("pos", "line"))
     # A file ends in a newline, so its last split piece is empty and not a line.
     lines = lines.where(F.col("pos") < F.col("_n") - 1)
     per_file = lines.groupBy("path").agg(F.count(F.lit(1)).alias("_lines"))
