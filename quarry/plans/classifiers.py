@@ -28,20 +28,23 @@ def _fmt(x) -> str | None:
     return None if x is None else f"{x:.6f}"
 
 
-def _pooled_metrics(test: DataFrame, prediction: str = "prediction") -> dict:
-    """Counts, ratios, ROC area and PR area (from (0, 1)) of 0/1 predictions."""
-    scored = test.select(F.col("label").cast("int").alias("label"), F.col(prediction).alias("score"))
-    counts = metrics.with_ratios(metrics.confusion_counts(scored.withColumn("_g", F.lit(1)), ["_g"]))
-    row = counts.withColumn("auc", metrics.hard_auc(counts)).collect()
-    if not row:
-        return {}
-    out = row[0].asDict()
-    th = metrics.thresholds(scored.withColumn("_g", F.lit(1)), ["_g"])
-    pr = metrics.pr_area(th, ["_g"]).collect()
-    out["pr_area"] = pr[0]["pr_area"] if pr else None
+def _grouped_metrics(test: DataFrame, group_cols: Sequence[str], prediction: str = "prediction") -> dict:
+    """Per group: counts, ratios, ROC area and PR area (from (0, 1)) of the 0/1
+    predictions, computed for all groups in the same passes."""
+    scored = test.select(*group_cols, F.col("label").cast("int").alias("label"), F.col(prediction).alias("score"))
+    counts = metrics.with_ratios(metrics.confusion_counts(scored, group_cols))
+    out = {tuple(r[g] for g in group_cols): r.asDict()
+           for r in counts.withColumn("auc", metrics.hard_auc(counts)).collect()}
+    for r in metrics.pr_area(metrics.thresholds(scored, group_cols), group_cols).collect():
+        out[tuple(r[g] for g in group_cols)]["pr_area"] = r["pr_area"]
     return out
 
 
+def _pooled_metrics(test: DataFrame, prediction: str = "prediction") -> dict:
+    """Counts, ratios, ROC area and PR area of 0/1 predictions over all rows."""
+    return _grouped_metrics(test.withColumn("_g", F.lit(1)), ["_g"], prediction).get((1,), {})
+
+
 # --- fits -------------------------------------------------------------------------------
 
 
@@ -198,16 +201,17 @@ def logistic_admissions_holdout(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _holdout_files(spark: SparkSession, job: str, rows: DataFrame, items: Sequence[str]) -> None:
-    """One metrics file per test share."""
-    shares = [r["test_share"] for r in rows.select("test_share").distinct().collect()]
+    """One metrics file per test share; all shares are measured in the same passes."""
+    m = _grouped_metrics(rows.where(F.col("split") == "test"), ["test_share"])
+    sizes: dict = {}
+    for r in rows.groupBy("test_share", "split").count().collect():
+        sizes.setdefault(r["test_share"], {})[r["split"]] = r["count"]
     base = output_dir(spark, job)
-    for share in sorted(shares):
-        part = rows.where(F.col("test_share") == share)
-        m = _pooled_metrics(part.where(F.col("split") == "test"))
-        size = {r["split"]: r["count"] for r in part.groupBy("split").count().collect()}
-        values = {"train": size.get("train", 0), "test": size.get("test", 0), "seed": SEED}
-        values.update({k: _fmt(m.get(k)) for k in ("auc", "accuracy", "precision", "tpr", "tnr", "fpr", "fnr",
-                                                      "pr_area")})
+    for share in sorted(sizes):
+        got = m.get((share,), {})
+        values = {"train": sizes[share].get("train", 0), "test": sizes[share].get("test", 0), "seed": SEED}
+        values.update({k: _fmt(got.get(k)) for k in ("auc", "accuracy", "precision", "tpr", "tnr", "fpr", "fnr",
+                                                        "pr_area")})
         files.write_metric_lines(spark, f"{base}/share={share:g}", [(k, values[k]) for k in items])
 
 
