@@ -28,6 +28,7 @@ from itertools import combinations_with_replacement, permutations
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -218,24 +219,27 @@ def leave_one_out(df: DataFrame, features: Sequence[str], label: str = "label",
     full fit or any fold's fit has no maximum.
     """
     features = list(features)
-    full: LogisticFit = fit_logistic(df, features, label)
-    w = full.single()
-    g0, tensors = _moments(df, features, label, w, order=EXPANSION_ORDER)
-    patterns = _patterns(df, features, label)
-    schema = ", ".join(f"`{f}` double" for f in features) + f", `{label}` double, _score double, _ok boolean"
-
-    def solve(batches):
-        for batch in batches:
-            if len(batch):
-                yield _solve_folds(batch, features, label, w, g0, tensors)
-
-    typed = patterns.select(*[F.col(f).cast("double") for f in features], F.col(label).cast("double"))
-    solved = typed.mapInPandas(solve, schema)
-    solved = checkpoint(solved)
-    if solved.where(~F.col("_ok")).limit(1).count():
-        raise FitError("a leave-one-out refit did not converge; some fold has no maximum")
     keys = [*features, label]
     rows = df.select(id_col, *[F.col(k).cast("double").alias(k) for k in keys])
+    # The fit, the moment aggregate and the pattern table all read the rows.
+    cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        full: LogisticFit = fit_logistic(cached, features, label)
+        w = full.single()
+        g0, tensors = _moments(cached, features, label, w, order=EXPANSION_ORDER)
+        patterns = _patterns(cached, features, label)
+        schema = ", ".join(f"`{f}` double" for f in features) + f", `{label}` double, _score double, _ok boolean"
+
+        def solve(batches):
+            for batch in batches:
+                if len(batch):
+                    yield _solve_folds(batch, features, label, w, g0, tensors)
+
+        solved = checkpoint(patterns.mapInPandas(solve, schema))
+    finally:
+        cached.unpersist()
+    if solved.where(~F.col("_ok")).limit(1).count():
+        raise FitError("a leave-one-out refit did not converge; some fold has no maximum")
     # One score per pattern.  A common pattern can hold a large share of the
     # rows, so the pattern table is broadcast whenever its counted size allows;
     # beyond that the join is left to adaptive skew-join splitting.
@@ -254,9 +258,13 @@ def leave_one_out_approx(df: DataFrame, features: Sequence[str], label: str = "l
     Returns id, label, score_est, prediction.
     """
     features = list(features)
-    full = fit_logistic(df, features, label)
-    w = full.single()
-    _, (a1,) = _moments(df, features, label, w, order=1)
+    cached = df.select(*[F.col(c).cast("double").alias(c) for c in (*features, label)]).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        w = fit_logistic(cached, features, label).single()
+        _, (a1,) = _moments(cached, features, label, w, order=1)
+    finally:
+        cached.unpersist()
     h_inv = np.linalg.inv(a1)
     d = len(features)
     eta = sum((F.col(f) * F.lit(float(w[i])) for i, f in enumerate(features)), F.lit(0.0))
