@@ -27,8 +27,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     It is read from the running context or from ``spark.checkpoint.dir``.
-    Only when neither is set (a bare local session, as in tests) does it set
-    one of its own.
+    Only when neither is set and the session runs in local mode (as in tests)
+    does it make one of its own; on a cluster that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -38,6 +38,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir"
     )
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder every executor can reach; "
+                "a machine-local temporary folder is only used in local mode"
+            )
         configured = tempfile.mkdtemp(prefix="quarry-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
