@@ -2,8 +2,9 @@
 confusion counts and capture ingestion.
 
 Stateful reports run in update mode.  Each micro-batch's changed groups are
-appended to a sink folder tagged with the batch (epoch) id, and the current
-report is the row of the latest epoch per key.  If a batch is replayed after
+appended to a sink folder partitioned by the batch (epoch) id, and the
+current report is the row of the latest epoch per key.  A snapshot of the
+current report lets later reads skip the older epochs.  If a batch is replayed after
 a failure, it recomputes the same values from the checkpointed state and
 appends identical rows, so nothing is double counted and nothing has to be
 deleted.  No watermark is set: late and resent records all count, and the
@@ -27,7 +28,7 @@ from quarry.operators.sessions import rank_large_report, report_order
 from quarry.runtime import output_dir, read_table
 from quarry.sources import capture
 
-EPOCH = "_epoch"
+EPOCH = "batch_epoch"  # partition column of update sinks
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -104,7 +105,8 @@ def run_update(aggregated: DataFrame, sink: str, checkpoint: str, available_now:
     ``processing_time``.  Returns the streaming query handle.
     """
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch.withColumn(EPOCH, F.lit(epoch_id).cast("bigint")).write.mode("append").parquet(sink)
+        (batch.withColumn(EPOCH, F.lit(epoch_id).cast("bigint"))
+         .write.mode("append").partitionBy(EPOCH).parquet(sink))
 
     writer = (aggregated.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -113,12 +115,30 @@ def run_update(aggregated: DataFrame, sink: str, checkpoint: str, available_now:
     return writer.start()
 
 
-def current(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFrame:
-    """The latest value of every key in an update sink."""
+def current(spark: SparkSession, sink: str, keys: Sequence[str], snapshot: str | None = None) -> DataFrame:
+    """The latest value of every key in an update sink.
+
+    With ``snapshot`` (a folder written by :func:`snapshot`), only the sink's
+    epochs after the snapshot are read (partition pruning) and combined with
+    it, so reading stays proportional to the recent batches.
+    """
     data = spark.read.parquet(sink)
+    if snapshot is not None:
+        base = spark.read.parquet(snapshot)
+        since = base.agg(F.max(EPOCH)).collect()[0][0]
+        if since is not None:
+            data = data.where(F.col(EPOCH) > F.lit(since))
+        data = base.unionByName(data.select(*base.columns))
     values = [c for c in data.columns if c not in (*keys, EPOCH)]
-    latest = data.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(EPOCH)).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    latest = data.groupBy(*keys).agg(F.max_by(F.struct(*values, F.col(EPOCH)), F.col(EPOCH)).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values], F.col(f"_v.{EPOCH}").alias(EPOCH))
+
+
+def snapshot(spark: SparkSession, sink: str, keys: Sequence[str], path: str, previous: str | None = None) -> str:
+    """Write the current report (with the epoch each row came from) to a new
+    folder ``path``; later reads pass it to :func:`current`."""
+    current(spark, sink, keys, previous).write.mode("errorifexists").parquet(path)
+    return path
 
 
 def _run_report(spark: SparkSession, job: str, stream: DataFrame, build: Callable[[DataFrame], DataFrame],
@@ -126,7 +146,7 @@ def _run_report(spark: SparkSession, job: str, stream: DataFrame, build: Callabl
     root = output_dir(spark, job)
     query = run_update(build(stream), f"{root}/sink", f"{root}/checkpoint")
     query.awaitTermination()
-    return current(spark, f"{root}/sink", keys)
+    return current(spark, f"{root}/sink", keys).drop(EPOCH)
 
 
 # --- jobs over a data folder ------------------------------------------------------------

@@ -42,7 +42,8 @@ def test_replayed_batch_is_not_double_counted(spark, scratch):
     # Made-up update rows: epoch 1 was written twice, as a replay after a failure would.
     rows = [("a", 5, 0), ("b", 1, 0), ("a", 9, 1), ("a", 9, 1)]
     sink = os.path.join(scratch, "sink")
-    spark.createDataFrame(rows, "word string, count bigint, _epoch bigint").write.parquet(sink)
+    spark.createDataFrame(rows, "word string, count bigint, batch_epoch bigint").write.partitionBy(
+        "batch_epoch").parquet(sink)
     got = {r["word"]: r["count"] for r in jobs.current(spark, sink, ["word"]).collect()}
     assert got == {"a": 9, "b": 1}
 
@@ -111,3 +112,26 @@ def test_capture_ingest_resumes_without_duplicates(spark, sf001, scratch):
     assert got.exceptAll(want.select(*got.columns)).count() == 0
     quarantined = spark.read.parquet(f"{out}/quarantine").count()
     assert quarantined + got.count() == lines.count()
+
+
+def test_snapshot_then_newer_epochs_give_the_same_report(spark, sf001, scratch):
+    table = read_table(spark, sf001, "net_sessions").withColumn("_h", F.abs(F.hash("start_time", "user_ip")) % 3)
+    folder = os.path.join(scratch, "in")
+    path = os.path.join(folder, "net_sessions.parquet")
+    sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
+
+    def run():
+        stream = jobs.table_stream(spark, folder, "net_sessions", max_files_per_trigger=1)
+        jobs.run_update(jobs.domain_traffic_stream(stream), sink, ckpt).awaitTermination()
+
+    table.where("_h = 0").drop("_h").repartition(2).write.parquet(path)
+    run()
+    snap = jobs.snapshot(spark, sink, ["domain_name"], os.path.join(scratch, "snap1"))
+    for part in (1, 2):
+        table.where(f"_h = {part}").drop("_h").repartition(2).write.mode("append").parquet(path)
+        run()
+    full = {r["domain_name"]: r["traffic"] for r in jobs.current(spark, sink, ["domain_name"]).collect()}
+    via = {r["domain_name"]: r["traffic"] for r in jobs.current(spark, sink, ["domain_name"], snap).collect()}
+    want = {r["domain_name"]: r["traffic"]
+            for r in session_ops.domain_traffic(read_table(spark, sf001, "net_sessions")).collect()}
+    assert full == via == want
