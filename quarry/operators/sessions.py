@@ -339,43 +339,45 @@ def all_reports(sessions: DataFrame) -> DataFrame:
     # read by eight reports, so it is materialised once.
     sums = checkpoint(grouped_sums(sessions))
 
-    def pick(grouping: str, key: str, measure: str, where: Column | None = None) -> DataFrame:
+    def pick(name: str, grouping: str, key: str, measure: str, where: Column | None = None,
+             key_type: str = "bigint") -> DataFrame:
         rows = sums.where(F.col("grouping") == grouping)
         if where is not None:
             rows = rows.where(where)
-        return rows.select(F.col(key).alias("key"), F.col(measure).alias("value"))
+        return rows.select(F.lit(name).alias("report"), F.col(key).cast(key_type).alias("key"),
+                           F.col(measure).cast("bigint").alias("value"))
 
-    def small(name: str, frame: DataFrame) -> DataFrame:
-        ranked = rank_small_report(frame, "value", "key")
-        return ranked.select(F.lit(name).alias("report"), F.col("key").cast("string").alias("key"),
-                             F.col("value").cast("bigint").alias("value"), "rank")
-
-    def large(name: str, frame: DataFrame) -> DataFrame:
-        ranked = rank_large_report(frame, "value", "key")
-        return ranked.select(F.lit(name).alias("report"), F.col("key"),
-                             F.col("value").cast("bigint").alias("value"), "rank")
+    def union(frames: list[DataFrame]) -> DataFrame:
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
 
     known = (F.col("region") != 0)
     im = F.col("app_type") == MESSAGING
+    # Code-keyed reports: a handful of rows each, ranked in one window per report.
+    coded = union([
+        pick("region_traffic", _SET_REGION, "region", "traffic", known),
+        pick("region_time", _SET_REGION, "region", "duration", known),
+        pick("app_traffic", _SET_APP, "app_type", "traffic"),
+        pick("app_time", _SET_APP, "app_type", "duration"),
+        pick("im_traffic", _SET_SUB, "app_sub_type", "traffic", im),
+        pick("im_time", _SET_SUB, "app_sub_type", "duration", im),
+    ])
+    w = Window.partitionBy("report").orderBy(*report_order("value", "key"))
+    coded = coded.select("report", F.col("key").cast("string").alias("key"), "value",
+                         F.row_number().over(w).cast("int").alias("rank"))
+    # Host reports: any number of keys, ranked together by range partitioning.
+    hosts = union([
+        pick("domain_traffic", _SET_DOMAIN, "domain_key", "traffic", key_type="string"),
+        pick("domain_time", _SET_DOMAIN, "domain_key", "duration", key_type="string"),
+    ])
+    hosts = ordered_totals(hosts, report_order("value", "key"), group_cols=["report"], rank_col="rank")
     users = region_users(sessions).select(
         F.lit("region_users").alias("report"), F.col("region").cast("string").alias("key"),
         F.col("users").alias("value"), "rank",
     )
-    parts = [
-        users,
-        small("region_traffic", pick(_SET_REGION, "region", "traffic", known)),
-        small("region_time", pick(_SET_REGION, "region", "duration", known)),
-        small("app_traffic", pick(_SET_APP, "app_type", "traffic")),
-        small("app_time", pick(_SET_APP, "app_type", "duration")),
-        small("im_traffic", pick(_SET_SUB, "app_sub_type", "traffic", im)),
-        small("im_time", pick(_SET_SUB, "app_sub_type", "duration", im)),
-        large("domain_traffic", pick(_SET_DOMAIN, "domain_key", "traffic")),
-        large("domain_time", pick(_SET_DOMAIN, "domain_key", "duration")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union([users, coded, hosts.select("report", "key", "value", "rank")])
 
 
 RECONCILE_CHECKS = [
