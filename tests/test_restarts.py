@@ -135,3 +135,36 @@ def test_snapshot_then_newer_epochs_give_the_same_report(spark, sf001, scratch):
     want = {r["domain_name"]: r["traffic"]
             for r in session_ops.domain_traffic(read_table(spark, sf001, "net_sessions")).collect()}
     assert full == via == want
+
+
+def test_capture_files_landing_in_a_folder_load_once(spark, sf001, scratch):
+    from quarry.sources import text_files
+
+    table = read_table(spark, sf001, "log_lines")
+    rows = sorted((r["line_no"], r["line"]) for r in table.collect())
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    out = os.path.join(scratch, "out")
+    # The one capture file of the table, re-cut into three made-up arriving files.
+    chunks = [rows[i::3] for i in range(3)]
+
+    def arrive(i):
+        with open(os.path.join(landing, f"cap{i}.txt"), "w", encoding="utf-8", newline="") as f:
+            f.write("".join(line + "\n" for _, line in chunks[i]))
+
+    def run():
+        stream = text_files.stream_capture_files(spark, landing, max_files_per_trigger=1)
+        for q in jobs.capture_ingest(stream, f"{out}/sessions", f"{out}/quarantine", f"{out}/ckpt"):
+            q.awaitTermination()
+
+    arrive(0)
+    run()
+    arrive(1)
+    arrive(2)
+    run()
+    run()
+    got = spark.read.parquet(f"{out}/sessions")
+    assert got.count() == got.select("capture_file", "line_no").distinct().count()
+    want = capture.cut_sessions(table).drop("capture_file", "line_no")
+    assert got.drop("capture_file", "line_no").exceptAll(want).count() == 0
+    assert got.count() + spark.read.parquet(f"{out}/quarantine").count() == len(rows)
