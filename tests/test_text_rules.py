@@ -50,3 +50,25 @@ def test_corpus_shape_counts(spark):
     assert got["f1"]["n_lines"] == 3 and got["f1"]["n_empty"] == 1 and got["f1"]["n_blank"] == 1
     assert got["f1"]["n_tokens"] == 3 and got["f1"]["n_chars"] == 6
     assert got["f2"]["n_tokens"] == 1
+
+
+def java_split_on_space(value: str) -> list[str]:
+    """Python model of Java's String.split(" "): trailing empty tokens dropped,
+    an empty string gives one empty token, a string of only spaces gives none."""
+    if value == "":
+        return [""]
+    parts = value.split(" ")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def test_word_count_matches_a_python_model_on_the_corpus(spark, sf001):
+    from collections import Counter
+
+    from quarry.runtime import read_table
+
+    corpus = read_table(spark, sf001, "corpus_lines")
+    want = Counter(w for r in corpus.select("value").collect() for w in java_split_on_space(r["value"]))
+    got = {r["word"]: r["count"] for r in words.word_count(corpus).collect()}
+    assert got == dict(want)
