@@ -84,3 +84,42 @@ def test_admission_reasons_in_order(spark):
     assert reasons == {3: "empty", 4: "field_count", 5: "not_a_number", 6: "bad_label"}
     ids = sorted(r["id"] for r in csv_lines.parse_admissions(df).collect())
     assert ids == [2, 7]
+
+
+def _lenient(text, bits):
+    """Python model of the lenient load rule for integer fields."""
+    import re
+    from decimal import Decimal, InvalidOperation
+
+    t = (text or "").strip(" ")
+    if not re.fullmatch(r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?", t):
+        return 0
+    try:
+        d = Decimal(t)
+    except InvalidOperation:
+        return 0
+    if d != d.to_integral_value():
+        return 0
+    v = int(d)
+    return v if -(2 ** (bits - 1)) <= v < 2 ** (bits - 1) else 0
+
+
+def test_capture_cut_matches_a_python_model(spark, odd_dir):
+    from quarry.runtime import read_table
+    from quarry.sources import capture
+
+    table = read_table(spark, odd_dir, "log_lines")
+    got = {(r["capture_file"], r["line_no"]): tuple(r) for r in capture.cut_sessions(table).collect()}
+    short = {(r["capture_file"], r["line_no"]) for r in capture.quarantine(table).collect()}
+    for r in table.collect():
+        text = r["line"][:-1] if r["line"].endswith("\r") else r["line"]
+        f = text.split("|")
+        key = (r["capture_file"], r["line_no"])
+        if len(f) < 59:
+            assert key in short and key not in got
+            continue
+        want = [r["capture_file"], r["line_no"]]
+        for name, pos, type_name in capture.SESSION_FIELDS:
+            raw = f[pos - 1]
+            want.append(raw[:30] if type_name == "string" else _lenient(raw, 64 if type_name == "bigint" else 32))
+        assert got[key] == tuple(want), key
