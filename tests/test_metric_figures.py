@@ -103,3 +103,9 @@ def test_table_shape(spark):
     assert table_shape(df).collect()[0].asDict() == {"n_rows": 3, "n_cols": 2}
     got = {r["split"]: (r["n_rows"], r["n_cols"]) for r in table_shape(df, ["split"]).collect()}
     assert got == {"a": (2, 1), "b": (1, 1)}
+
+
+def test_six_decimals_round_half_up(spark):
+    df = spark.createDataFrame([(1 / 128,), (2 / 3,), (1.0,), (0.0,)], "x double")
+    got = [r[0] for r in df.select(metrics.six_decimals(F.col("x"))).collect()]
+    assert got == ["0.007813", "0.666667", "1.000000", "0.000000"]
