@@ -177,3 +177,17 @@ def test_repeated_holdout_seeds_match_single_seed_runs(spark):
         part = both[both["seed"] == seed].sort_values("id")
         assert list(part["split"]) == list(one["split"])
         assert np.allclose(part["score"].fillna(-1).to_numpy(), one["score"].fillna(-1).to_numpy(), rtol=1e-9)
+
+
+def test_leave_one_out_on_passenger_rows_matches_refits(spark, sf0001):
+    df = passengers(spark, sf0001)
+    pdf = df.toPandas().sort_values("id")
+    x = pdf[["pclass", "sex", "age"]].to_numpy()
+    y = pdf["label"].to_numpy()
+    got = {r["id"]: r["score"] for r in validation.leave_one_out(df, ["pclass", "sex", "age"]).collect()}
+    approx = {r["id"]: r["score_est"] for r in validation.leave_one_out_approx(df, ["pclass", "sex", "age"]).collect()}
+    for i, row_id in enumerate(pdf["id"]):
+        keep = np.arange(len(y)) != i
+        exact = 1 / (1 + np.exp(-x[i] @ newton(x[keep], y[keep])))
+        assert abs(got[row_id] - exact) <= 1e-4 * exact
+        assert abs(approx[row_id] - exact) <= 2e-3
