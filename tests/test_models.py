@@ -191,3 +191,14 @@ def test_leave_one_out_on_passenger_rows_matches_refits(spark, sf0001):
         exact = 1 / (1 + np.exp(-x[i] @ newton(x[keep], y[keep])))
         assert abs(got[row_id] - exact) <= 1e-4 * exact
         assert abs(approx[row_id] - exact) <= 2e-3
+
+
+def test_predict_score_uses_a_model_fitted_on_the_other_rows(spark, sf001):
+    all_rows = passengers(spark, sf001).toPandas().set_index("id")
+    scored = classifiers.predict_score(spark, sf001).toPandas().set_index("id")
+    train = all_rows.drop(index=scored.index)
+    w = newton(train[["pclass", "sex", "age"]].to_numpy(), train["label"].to_numpy())
+    test = all_rows.loc[scored.index]
+    want = 1 / (1 + np.exp(-test[["pclass", "sex", "age"]].to_numpy() @ w))
+    assert np.allclose(scored["score"].to_numpy(), want, rtol=1e-4)
+    assert (scored["label"] == test["label"]).all()
