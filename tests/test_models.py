@@ -202,3 +202,13 @@ def test_predict_score_uses_a_model_fitted_on_the_other_rows(spark, sf001):
     want = 1 / (1 + np.exp(-test[["pclass", "sex", "age"]].to_numpy() @ w))
     assert np.allclose(scored["score"].to_numpy(), want, rtol=1e-4)
     assert (scored["label"] == test["label"]).all()
+
+
+def test_fold_sizes_are_balanced(spark, sf001):
+    df = passengers(spark, sf001)
+    n = df.count()
+    for k in (3, 5, 10):
+        sizes = [r["count"] for r in validation.assign_folds(df, k).groupBy("fold").count().collect()]
+        assert len(sizes) == k and sum(sizes) == n
+        sd = np.sqrt(n * (1 / k) * (1 - 1 / k))
+        assert all(abs(s - n / k) <= 4 * sd for s in sizes)
