@@ -108,11 +108,17 @@ def tokens(c) -> Column:
 
 
 def hash_uniform(id_col, salt) -> Column:
-    """A uniform number in [0, 1) from the md5 of ``salt:id`` (salt a value or a column).
+    """A uniform number in [0, 1) from the md5 of ``salt:id`` (salt a value or a
+    column; the id one column or a list of columns forming the identity).
 
     It depends only on the id and the salt, never on row order or
     partitioning, so splits built on it are reproducible.
     """
     salt_col = salt.cast("string") if isinstance(salt, Column) else F.lit(str(salt))
-    key = F.concat(salt_col, F.lit(":"), _col(id_col).cast("string"))
+    if isinstance(id_col, (list, tuple)):
+        # A composite identity: its parts joined, each part's NULL written as \N.
+        ident = F.concat_ws(":", *[F.coalesce(_col(c).cast("string"), F.lit("\\N")) for c in id_col])
+    else:
+        ident = _col(id_col).cast("string")
+    key = F.concat(salt_col, F.lit(":"), ident)
     return F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("bigint") / F.lit(4294967296.0)

@@ -37,9 +37,10 @@ from quarry.operators.models import FitError, LogisticFit, fit_logistic, logisti
 from quarry.runtime import checkpoint
 
 
-def split_rows(df: DataFrame, id_col: str = "id", weights: Sequence[float] = (0.7, 0.3), seed: int = 17,
-               names: Sequence[str] = ("train", "test"), split_col: str = "split") -> DataFrame:
-    """Assign each row to one of ``names`` with probabilities ``weights`` by hashing its id."""
+def split_rows(df: DataFrame, id_col: str | Sequence[str] = "id", weights: Sequence[float] = (0.7, 0.3),
+               seed: int = 17, names: Sequence[str] = ("train", "test"), split_col: str = "split") -> DataFrame:
+    """Assign each row to one of ``names`` with probabilities ``weights`` by hashing
+    its identity (one column, or a list of columns that together identify a row)."""
     total = float(sum(weights))
     u = hash_uniform(id_col, seed)
     expr = None

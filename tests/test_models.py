@@ -212,3 +212,14 @@ def test_fold_sizes_are_balanced(spark, sf001):
         assert len(sizes) == k and sum(sizes) == n
         sd = np.sqrt(n * (1 / k) * (1 - 1 / k))
         assert all(abs(s - n / k) <= 4 * sd for s in sizes)
+
+
+def test_split_on_a_composite_identity(spark, sf001):
+    from quarry.runtime import read_table
+    from quarry.sources import capture
+
+    rows = capture.cut_sessions(read_table(spark, sf001, "log_lines"))
+    key = ["capture_file", "line_no"]
+    one = {(r[0], r[1]): r[2] for r in validation.split_rows(rows.coalesce(1), id_col=key).select(*key, "split").collect()}
+    many = {(r[0], r[1]): r[2] for r in validation.split_rows(rows.repartition(7), id_col=key).select(*key, "split").collect()}
+    assert one == many and set(one.values()) == {"train", "test"}
