@@ -137,7 +137,8 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     )
     if often:
         windows = texts.mapInArrow(unpack, "one long, two long, doc_id long, text_key long, start int")
-        first = windows.groupBy("one", "two").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high")
+        # Written out, so that Spark can split the join's tasks at windows that very many documents have.
+        first = checkpoint(windows.groupBy("one", "two").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high"))
         spans = spans.union(
             windows.join(first, ["one", "two"]).where("doc_id > low")
             .select("doc_id", "text_key", "start", (F.col("start") + window).alias("end"))
