@@ -64,6 +64,19 @@ def strict_double(c) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
+def _no_fraction(t: Column) -> Column:
+    """True when a decimal number's digits all stand before the point, by its text.
+
+    A cast would round a long fraction first and take 0.99...9 for 1.
+    """
+    mantissa = F.regexp_extract(t, r"^[+-]?([0-9.]+)", 1)
+    digits = F.replace(mantissa, F.lit("."))
+    decimals = F.when(mantissa.contains("."), F.length(F.substring_index(mantissa, ".", -1))).otherwise(0)
+    exponent = F.coalesce(F.regexp_extract(t, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    kept = F.length(F.regexp_replace(digits, "0+$", ""))
+    return (kept == 0) | (decimals - exponent <= F.length(digits) - kept)
+
+
 def lenient_integer(c, type_name: str = "int") -> Column:
     """Load-time integer: the integral value of a decimal or scientific number
     (``3e+05`` is 300000) when it fits ``type_name``; 0 for anything else,
@@ -71,7 +84,7 @@ def lenient_integer(c, type_name: str = "int") -> Column:
     """
     t = trim_spaces(c)
     d = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(38,18)"))
-    integral = F.when(d == F.floor(d), d)
+    integral = F.when(t.rlike(INTEGER_PATTERN) | _no_fraction(t), d)
     return F.coalesce(integral.try_cast(type_name), F.lit(0).cast(type_name))
 
 

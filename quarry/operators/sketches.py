@@ -25,8 +25,13 @@ NULL_FLAG, VALUE_FLAG = "0", "1"
 
 
 def approx_distinct(value_col: str, lg_k: int = 14) -> Column:
-    """Estimated distinct non-NULL values of ``value_col`` (relative error ~1.04 / 2^(lg_k/2))."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(value_col), lg_k)).cast("double")
+    """Estimated distinct non-NULL values of ``value_col``.
+
+    Exact up to 2^lg_k values, with a relative error of about 1 / 2^(lg_k/2) beyond.
+    """
+    # Sketches skip empty text, so every value gets a leading character.
+    value = F.concat(F.lit("="), F.col(value_col).cast("string"))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(value, lg_k)).cast("double")
 
 
 def _summarize(batches, k: int):

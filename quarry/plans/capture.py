@@ -216,16 +216,15 @@ SELECT 'im_time', CAST(row_number() OVER (ORDER BY ds DESC NULLS LAST, app_sub_t
 """
 
 
-def capture_incremental_load(spark: SparkSession, data_dir: str, files_per_run: int = 4) -> DataFrame:
-    """Load arriving capture files into a session table, each file exactly once.
+def capture_incremental_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load all capture files that are not loaded yet into a session table, each exactly once.
 
-    Runs repeat, each taking at most ``files_per_run`` new files, until every
-    file of ``log_lines`` is loaded; the result is the committed table.
+    ``root`` is the folder of an earlier load to go on with, stopped or not; by
+    default a new one.  One run takes every outstanding file, so the input is
+    scanned as often for a thousand files as for one.  Returns the committed table.
     """
-    lines = _lines(spark, data_dir)
-    root = output_dir(spark, "capture_incremental_load")
-    while incremental.load_new_files(lines, root, max_files=files_per_run):
-        pass
+    root = root or output_dir(spark, "capture_incremental_load")
+    incremental.load_new_files(_lines(spark, data_dir), root)
     return incremental.read_loaded(spark, root)
 
 

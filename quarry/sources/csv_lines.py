@@ -26,12 +26,6 @@ ADMISSION_FEATURES = ["f1", "f2", "f3"]
 PASSENGER_FEATURES = ["pclass", "sex", "age"]
 PASSENGER_FIELDS = 12
 
-# Split on commas that are followed by an even number of double quotes, i.e.
-# commas outside quoted fields.  Possessive quantifiers keep the look-ahead
-# linear in the line length.
-_CSV_COMMA = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
-
-
 def first_field(line: Column) -> Column:
     return F.substring_index(line, ",", 1)
 
@@ -45,11 +39,6 @@ def strip_headers(lines: DataFrame, token: str, line_col: str = "line") -> DataF
     return lines.where(~is_header(F.col(line_col), token))
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.regexp_extract(field, r'(?s)^"(.*)"$', 1)
-    return F.when(field.rlike(r'(?s)^".*"$'), F.regexp_replace(inner, '""', '"')).otherwise(field)
-
-
 def split_once(fields: Column, name: str = "_f") -> Column:
     """``fields`` as column ``name``, computed once per row.
 
@@ -60,9 +49,17 @@ def split_once(fields: Column, name: str = "_f") -> Column:
     return F.explode(F.array(fields)).alias(name)
 
 
-def csv_fields(text: Column) -> Column:
-    """Fields of one CSV line: quoted commas stay inside, quotes are removed."""
-    return F.transform(F.split(text, _CSV_COMMA, -1), _unquote)
+def csv_fields(text: Column, count: int = PASSENGER_FIELDS) -> Column:
+    """The ``count`` fields of one CSV line as an array; an empty array when it has more or fewer.
+
+    Quoted fields may hold commas, and ``""`` in them is one quote; a quote
+    inside a field that does not start with one is an ordinary character.
+    """
+    names = [f"c{i}" for i in range(count)]
+    schema = ", ".join(f"{n} string" for n in [*names, "broken"])
+    parsed = F.from_csv(text, schema, {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "broken"})
+    fields = F.array(*[F.coalesce(parsed[n], F.lit("")) for n in names])
+    return F.when(parsed["broken"].isNull(), fields).otherwise(F.array().cast("array<string>"))
 
 
 # --- admissions ---------------------------------------------------------------

@@ -72,10 +72,11 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
             F.sum("_lines").over(Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
     )
+    value = F.substring_index("line", "\t", -1)
     parsed = lines.join(offsets, "path").select(
         (F.col("_offset") + F.col("pos") + 1).cast("int").alias("rank"),
-        F.regexp_extract("line", r"^(.*)\t([^\t]*)$", 1).alias("_key"),
-        F.regexp_extract("line", r"^(.*)\t([^\t]*)$", 2).alias("_value"),
+        F.col("line").substr(F.lit(1), F.length("line") - F.length(value) - 1).alias("_key"),
+        value.alias("_value"),
     )
     return parsed.select(
         "rank",
