@@ -116,6 +116,12 @@ def passes(bits: np.ndarray, key: int) -> bool:
     return bool(int(bits[at >> 5]) >> (at & 31) & 1)
 
 
+def all_pass(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """``passes`` for an array of keys."""
+    at = (keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    return (bits[at >> 5] >> (at & 31).astype(np.uint32) & 1).astype(bool)
+
+
 def signed(key: int) -> int:
     """An unsigned 64-bit hash as Spark's long."""
     return key - (1 << 64) if key >> 63 else key
