@@ -157,7 +157,8 @@ def fit_logistic(
     data = source.select(*group_cols, *[F.col(f).cast("double").alias(f) for f in features],
                          F.col(label).cast("double").alias("_y"),
                          (F.col(weight_col).cast("double") if weight_col else F.lit(1.0)).alias("_wt"))
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    # Equal rows act as one with their summed weight, so steps run over distinct patterns.
+    data = data.groupBy(*group_cols, *features, "_y").agg(F.sum("_wt").alias("_wt")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         group_types = {g: data.schema[g].dataType for g in group_cols}
         if user_groups:

@@ -11,12 +11,13 @@ same aggregation passes.
 Leave-one-out is done per distinct (features, label) pattern: equal rows give
 equal folds, so there are as many models as patterns, not rows.
 
-* ``leave_one_out`` solves each fold's score equations exactly in its own
-  held-out term, with the full-data gradient expanded to fifth order around
-  the full fit.  The expansion's moment tensors come from one aggregate and
-  the per-fold Newton solves run in ``mapInPandas`` over the patterns, so no
-  pattern is ever paired with another.  The truncation error is of order
-  |x . delta|^6 for a fold's weight change delta, which is ~1/n.
+* ``leave_one_out`` refits without a row wherever leaving it out moves the
+  model noticeably: all those refits take their Newton steps together, each
+  step one pass over the patterns.  The squared moves of all rows add up to
+  about the number of features, so few rows of a large table need a refit.
+  For the others the full-data gradient, expanded to fifth order around the
+  full fit, gives the same weights to rounding; the expansion's moments come
+  from one aggregate and are solved per pattern in ``mapInPandas``.
 * ``leave_one_out_approx`` is the one-step (Pregibon) update from the full
   fit: a single projection with the inverse Hessian.
 """
@@ -28,8 +29,7 @@ from itertools import combinations_with_replacement, permutations
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import hash_uniform, to_label
@@ -98,10 +98,9 @@ def k_fold(df: DataFrame, features: Sequence[str], ks: Sequence[int] = (3, 5, 10
            id_col: str = "id", label: str = "label") -> DataFrame:
     """Real k-fold cross-validation for every k: each row is scored by the model
     fitted on the other folds of its k.  All sum(ks) models train together."""
-    parts = [assign_folds(df.withColumn("k", F.lit(int(k))), k, id_col, seed) for k in ks]
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+    rows = df.withColumn("k", F.explode(F.array(*[F.lit(int(k)) for k in ks])))
+    u = hash_uniform(id_col, F.concat(F.lit(f"{seed}/k"), F.col("k").cast("string")))
+    rows = rows.withColumn("fold", F.least(F.floor(u * F.col("k")), F.col("k") - 1).cast("int"))
     # A row trains every model of its k except its own fold's.
     targets = F.filter(F.sequence(F.lit(0), F.col("k") - 1), lambda t: t != F.col("fold"))
     train = rows.withColumn("target", F.explode(targets))
@@ -115,6 +114,7 @@ def k_fold(df: DataFrame, features: Sequence[str], ks: Sequence[int] = (3, 5, 10
 
 
 EXPANSION_ORDER = 5  # terms of the full-data gradient expansion in leave_one_out
+FAR_MOVE = 1e-4  # squared move of the model beyond which a row's fold is refitted
 BROADCAST_PATTERNS = 2_000_000  # pattern tables up to this many rows are broadcast
 
 
@@ -134,7 +134,7 @@ def sigmoid_derivative_polys(order: int) -> list[np.ndarray]:
 
 def _moments(df: DataFrame, features: Sequence[str], label: str, w: np.ndarray, order: int = 5):
     """Gradient of the log-likelihood at ``w`` and the tensors
-    A_m = sum sigmoid^(m)(eta) x^(m+1) for m = 1..order, from one aggregate."""
+    A_m = sum sigmoid^(m)(eta) x^(m+1) for m = 1..order, from one aggregate over patterns."""
     d = len(features)
     eta = sum((F.col(f) * F.lit(float(w[i])) for i, f in enumerate(features)), F.lit(0.0))
     p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
@@ -146,12 +146,12 @@ def _moments(df: DataFrame, features: Sequence[str], label: str, w: np.ndarray,
                 expr = expr + F.lit(float(c)) * F.pow(p, F.lit(float(power)))
         derivs.append(expr)
     y = F.col(label)
-    aggs = [F.sum((y - p) * F.col(f)).alias(f"g_{i}") for i, f in enumerate(features)]
+    aggs = [F.sum(F.col("_count") * (y - p) * F.col(f)).alias(f"g_{i}") for i, f in enumerate(features)]
     index_sets = {}
     for m in range(1, order + 1):
         for combo in combinations_with_replacement(range(d), m + 1):
             name = f"a{m}_" + "_".join(map(str, combo))
-            prod = derivs[m - 1]
+            prod = F.col("_count") * derivs[m - 1]
             for j in combo:
                 prod = prod * F.col(features[j])
             aggs.append(F.sum(prod).alias(name))
@@ -213,6 +213,72 @@ def _solve_folds(batch: pd.DataFrame, features, label, w, g0, tensors, max_iter=
     return out
 
 
+def _quadratic(features: Sequence[str], h_inv: np.ndarray) -> Column:
+    """x' H^-1 x as a column."""
+    pairs = [(i, j) for i in range(len(features)) for j in range(len(features))]
+    return sum((F.col(features[i]) * F.col(features[j]) * F.lit(float(h_inv[i, j])) for i, j in pairs), F.lit(0.0))
+
+
+def _refit_without(patterns: DataFrame, features: list[str], label: str, left_out: pd.DataFrame, w: np.ndarray,
+                   max_iter: int = 100, tol: float = 1e-10) -> np.ndarray:
+    """Weights fitted on all rows but one, for each row of ``left_out``, by damped Newton steps from ``w``.
+
+    Every step sums gradient, Hessian and loss of all unfinished models in one
+    pass over ``patterns``.  Raises :class:`FitError` when a model has no maximum.
+    """
+    x, y = left_out[features].to_numpy(float), left_out[label].to_numpy(float)
+    n, d = x.shape
+    weights, before, best = np.tile(w, (n, 1)), np.tile(w, (n, 1)), np.full(n, np.inf)
+    active = np.arange(n)
+
+    def sums(xs: np.ndarray, ys: np.ndarray, count: np.ndarray, models: np.ndarray) -> np.ndarray:
+        """Per model: gradient, Hessian and loss over the rows, side by side."""
+        eta = xs @ models.T
+        p = 1.0 / (1.0 + np.exp(-np.clip(eta, -700, 700)))
+        squares = np.einsum("bi,bj->bij", xs, xs).reshape(len(xs), -1)
+        loss = count @ (np.logaddexp(0.0, eta) - ys[:, None] * eta)
+        return np.hstack([((ys[:, None] - p) * count[:, None]).T @ xs, (p * (1 - p) * count[:, None]).T @ squares, loss[:, None]])
+
+    for _ in range(max_iter):
+        if not len(active):
+            return weights
+        current = weights[active]
+
+        def each(batches, current=current):
+            total = np.zeros((len(current), d + d * d + 1))
+            for batch in batches:
+                rows = batch[features].to_numpy(float), batch[label].to_numpy(float), batch["_count"].to_numpy(float)
+                for at in range(0, len(batch), 1000):
+                    part = [r[at:at + 1000] for r in rows]
+                    for low in range(0, len(current), 1000):
+                        total[low:low + 1000] += sums(*part, current[low:low + 1000])
+            yield pd.DataFrame({"at": np.arange(total.size), "x": total.ravel()})
+
+        found = patterns.mapInPandas(each, "at long, x double").groupBy("at").agg(F.sum("x").alias("x")).toPandas()
+        total = np.zeros((len(active), d + d * d + 1))
+        total.ravel()[found["at"].to_numpy()] = found["x"].to_numpy()
+        for k, model in enumerate(active):
+            total[k] -= sums(x[model:model + 1], y[model:model + 1], np.ones(1), current[k:k + 1])[0]
+        going = []
+        for model, own in zip(active, total):
+            gradient, hessian, loss = own[:d], own[d:-1].reshape(d, d), own[-1]
+            if loss > best[model] + 1e-11 * (1 + abs(best[model])):
+                weights[model] = 0.5 * (before[model] + weights[model])  # the last step overshot
+                going.append(model)
+                continue
+            if not np.isfinite(hessian).all() or np.linalg.cond(hessian) > 1e13 or loss < 1e-7:
+                raise FitError("a leave-one-out refit has no maximum; without one row the classes are separable")
+            step = np.linalg.solve(hessian, gradient)
+            best[model], before[model] = loss, weights[model]
+            weights[model] = weights[model] + step
+            if np.max(np.abs(step)) > tol * (1.0 + np.max(np.abs(weights[model]))):
+                going.append(model)
+        active = np.array(going, dtype=int)
+    if len(active):
+        raise FitError(f"{len(active)} leave-one-out refits did not converge; the classes may be separable without one row")
+    return weights
+
+
 def leave_one_out(df: DataFrame, features: Sequence[str], label: str = "label", id_col: str = "id") -> DataFrame:
     """Score every row by the model fitted on all other rows (by id).
 
@@ -222,23 +288,32 @@ def leave_one_out(df: DataFrame, features: Sequence[str], label: str = "label",
     features = list(features)
     keys = [*features, label]
     rows = df.select(id_col, *[F.col(k).cast("double").alias(k) for k in keys])
-    # The fit, the moment aggregate and the pattern table all read the rows.
-    cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        full: LogisticFit = fit_logistic(cached, features, label)
-        w = full.single()
-        g0, tensors = _moments(cached, features, label, w, order=EXPANSION_ORDER)
-        patterns = _patterns(cached, features, label)
-        schema = ", ".join(f"`{f}` double" for f in features) + f", `{label}` double, _score double, _ok boolean"
-
-        def solve(batches):
-            for batch in batches:
-                if len(batch):
-                    yield _solve_folds(batch, features, label, w, g0, tensors)
+    patterns = checkpoint(_patterns(rows, features, label))
+    full: LogisticFit = fit_logistic(patterns, features, label, weight_col="_count")
+    w = full.single()
+    g0, tensors = _moments(patterns, features, label, w, order=EXPANSION_ORDER)
+    schema = ", ".join(f"`{f}` double" for f in features) + f", `{label}` double, _score double, _ok boolean"
 
-        solved = checkpoint(patterns.mapInPandas(solve, schema))
-    finally:
-        cached.unpersist()
+    # How far the model moves without a row, in units of its own uncertainty.
+    eta = sum((F.col(f) * F.lit(float(w[i])) for i, f in enumerate(features)), F.lit(0.0))
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
+    q = _quadratic(features, np.linalg.inv(tensors[0]))
+    kept = F.greatest(F.lit(1.0) - p * (F.lit(1.0) - p) * q, F.lit(1e-9))
+    is_far = q * F.pow((F.col(label) - p) / kept, F.lit(2.0)) > FAR_MOVE
+
+    def solve(batches):
+        for batch in batches:
+            if len(batch):
+                yield _solve_folds(batch, features, label, w, g0, tensors)
+
+    solved = patterns.where(~is_far).mapInPandas(solve, schema)
+    far = patterns.where(is_far).select(*keys).toPandas()
+    if len(far):
+        refitted = _refit_without(patterns, features, label, far, w)
+        far["_score"] = 1.0 / (1.0 + np.exp(-np.einsum("bi,bi->b", far[features].to_numpy(float), refitted)))
+        far["_ok"] = True
+        solved = solved.unionByName(df.sparkSession.createDataFrame(far, schema))
+    solved = checkpoint(solved)
     if solved.where(~F.col("_ok")).limit(1).count():
         raise FitError("a leave-one-out refit did not converge; some fold has no maximum")
     # One score per pattern.  A common pattern can hold a large share of the
@@ -259,20 +334,12 @@ def leave_one_out_approx(df: DataFrame, features: Sequence[str], label: str = "l
     Returns id, label, score_est, prediction.
     """
     features = list(features)
-    cached = df.select(*[F.col(c).cast("double").alias(c) for c in (*features, label)]).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        w = fit_logistic(cached, features, label).single()
-        _, (a1,) = _moments(cached, features, label, w, order=1)
-    finally:
-        cached.unpersist()
+    patterns = checkpoint(_patterns(df.select(*[F.col(c).cast("double").alias(c) for c in (*features, label)]), features, label))
+    w = fit_logistic(patterns, features, label, weight_col="_count").single()
+    _, (a1,) = _moments(patterns, features, label, w, order=1)
     h_inv = np.linalg.inv(a1)
-    d = len(features)
     eta = sum((F.col(f) * F.lit(float(w[i])) for i, f in enumerate(features)), F.lit(0.0))
-    q = F.lit(0.0)
-    for i in range(d):
-        for j in range(d):
-            q = q + F.col(features[i]) * F.col(features[j]) * F.lit(float(h_inv[i, j]))
+    q = _quadratic(features, h_inv)
     p = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
     eta_loo = eta - q * (F.col(label) - p) / (F.lit(1.0) - p * (F.lit(1.0) - p) * q)
     score = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta_loo))

@@ -223,3 +223,25 @@ def test_split_on_a_composite_identity(spark, sf001):
     one = {(r[0], r[1]): r[2] for r in validation.split_rows(rows.coalesce(1), id_col=key).select(*key, "split").collect()}
     many = {(r[0], r[1]): r[2] for r in validation.split_rows(rows.repartition(7), id_col=key).select(*key, "split").collect()}
     assert one == many and set(one.values()) == {"train", "test"}
+
+
+def test_leave_one_out_refits_around_extreme_and_few_rows(spark):
+    # Made-up rows: one mistyped value far outside the others, then a very small table.
+    x, y = made_up_examples(n=400)
+    x[7, 2] = 2900.0
+    for x, y in ((x, y), made_up_examples(n=25, seed=4)):
+        got = {r["id"]: r["score"] for r in validation.leave_one_out(frame(spark, x, y), FEATURES).collect()}
+        for i in range(len(y)):
+            keep = np.arange(len(y)) != i
+            w = models.fit_logistic(frame(spark, x[keep], y[keep]), FEATURES).single() if i == 7 else newton(x[keep], y[keep])
+            exact = 1 / (1 + np.exp(-x[i] @ w))
+            assert abs(got[i + 1] - exact) <= 1e-4 * exact
+
+
+def test_leave_one_out_reports_a_refit_without_a_maximum(spark):
+    # Made-up rows: only the last one keeps the sign of x2 from telling the classes apart.
+    rows = [(i, float(i % 2), 1.0, 1.0 if i % 2 else -1.0, float(i % 5)) for i in range(1, 41)] + [(41, 0.0, 1.0, 1.0, 2.0)]
+    rows += [(42, 1.0, 1.0, 1.0, 2.0)]
+    df = spark.createDataFrame(rows, "id bigint, label double, x1 double, x2 double, x3 double")
+    with pytest.raises(models.FitError):
+        validation.leave_one_out(df, FEATURES)
