@@ -9,7 +9,7 @@ never expands one that is not needed.
 
 Between two characters that stand together in no piece, every segmentation has a
 cut.  The runs between such cuts are searched by themselves, each once for all its
-occurrences, and the best segmentations of a text differ only in the few runs with
+occurrences, and the best segmentations of a text differ only in the few words with
 the closest runners-up.
 """
 
@@ -19,7 +19,10 @@ import heapq
 import math
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
+from operator import add, itemgetter
 
+import ahocorasick
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
@@ -32,7 +35,8 @@ SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Words, and runs within words, whose segmentations a task remembers.
 REMEMBERED = 300_000
-Found = list[tuple[float, tuple[int, ...]]]
+#: Tuples throughout: Python's garbage collector need not look through those it has seen.
+Found = tuple[tuple[float, tuple[int, ...]], ...]
 
 
 class Pieces:
@@ -47,70 +51,86 @@ class Pieces:
         self.scores = {model.id_to_piece(i): (-math.log10(r + 10) - total, i) for r, i in enumerate(usual)}
         self.byte_score = -math.log10(len(usual) + 10) - total
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.longest = max(map(len, self.scores))
+        self.matches = ahocorasick.Automaton()
+        for piece, (score, i) in self.scores.items():
+            self.matches.add_word(piece, (score, len(piece) - 1, (i,)))
+        self.matches.make_automaton()
         self.text = {i: p.encode() for p, (_, i) in self.scores.items()} | {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
         self.pairs = {a + b for piece in self.scores for a, b in zip(piece, piece[1:])}
-        self.known: dict[str, list[Found]] = {}
+        self.known: dict[str, Found] = {}
         self.runs: dict[str, Found] = {}
 
-    def split(self, word: str, n: int) -> list[Found]:
-        """The ``n`` best segmentations of each run of a word."""
-        out, start = [], 0
-        for end in range(1, len(word) + 1):
-            if end == len(word) or word[end - 1 : end + 1] not in self.pairs:
-                run = word[start:end]
-                found = self.runs.get(run)
-                if found is None:
-                    found = self.runs[run] = self.search(run, n)
-                out.append(found)
+    def segment(self, word: str, n: int) -> Found:
+        """The ``n`` best segmentations of ``word``, put together from those of its runs."""
+        if self.pairs.issuperset(map(add, word, word[1:])):
+            return self.run(word, n)
+        out = [(0.0, ())]
+        start = 0
+        for end, pair in enumerate(map(add, word, word[1:] + " "), 1):
+            if end == len(word) or pair not in self.pairs:
+                found = self.run(word[start:end], n)
+                out = [(a + b, left + right) for a, left in out for b, right in found]
+                if len(out) > n:
+                    out = sorted(out, reverse=True)[:n]
                 start = end
-        return out
+        return tuple(sorted(out, reverse=True))
+
+    def run(self, run: str, n: int) -> Found:
+        found = self.runs.get(run)
+        if found is None:
+            found = self.runs[run] = self.search(run, n)
+        return found
 
     def search(self, word: str, n: int) -> Found:
         """The ``n`` best segmentations of ``word``: (log10 probability, ids), best first."""
-        size, scores, longest = len(word), self.scores, self.longest
-        if size == 1 and word in scores:
-            return [(scores[word][0], (scores[word][1],))]
-        ahead = [0.0] * (size + 1)
-        edges: list[list[tuple[float, int, tuple[int, ...]]]] = [[]]
-        for end in range(1, size + 1):
-            starts = range(max(0, end - longest), end)
-            own = [(found[0], start, (found[1],)) for start in starts if (found := scores.get(word[start:end]))]
-            if not own or own[-1][1] != end - 1:
-                spelled = tuple(self.byte_ids[b] for b in word[end - 1].encode("utf-8", "replace"))
-                own.append((self.byte_score * len(spelled), end - 1, spelled))
-            ahead[end] = max(score + ahead[start] for score, start, _ in own)
-            edges.append(own)
-        out: Found = []
+        size = len(word)
+        edges: list[list[tuple[float, int, tuple[int, ...]]]] = [[] for _ in word]
+        for last, (score, before, piece) in self.matches.iter(word):
+            edges[last].append((score, last - before, piece))
+        ahead = [0.0]
+        for last, own in enumerate(edges):
+            if not own or own[-1][1] != last:
+                spelled = tuple(self.byte_ids[b] for b in word[last].encode("utf-8", "replace"))
+                own.append((self.byte_score * len(spelled), last, spelled))
+            ahead.append(max([score + ahead[start] for score, start, _ in own]))
+        out = []
         heap = [(-ahead[size], (), size, 0.0)]
-        while heap and len(out) < n:
+        while heap:
             _, ids, end, score = heapq.heappop(heap)
             if not end:
                 out.append((score, ids))
+                if len(out) == n:
+                    break
                 continue
-            for own, start, piece in edges[end]:
+            for own, start, piece in edges[end - 1]:
                 heapq.heappush(heap, (-(score + own + ahead[start]), piece + ids, start, score + own))
-        return out
+        return tuple(out)
 
     def best(self, text: str, n: int) -> list[tuple[float, list[int]]]:
         """The ``n`` best segmentations of a whole text."""
         for memory in (self.known, self.runs):
             if len(memory) > REMEMBERED:
                 memory.clear()
-        words: list[Found] = []
-        for word in WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []:
-            found = self.known.get(word)
-            if found is None:
-                found = self.known[word] = self.split(word, n)
-            words += found
-        score = sum(w[0][0] for w in words)
-        close = heapq.nsmallest(n - 1, ((w[0][0] - w[1][0], i) for i, w in enumerate(words) if len(w) > 1))
+        known = self.known
+        found = WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
+        for word in set(found).difference(known):
+            known[word] = self.segment(word, n)
+        words = [known[word] for word in found]
+        firsts = [w[0] for w in words]
+        score = sum(map(itemgetter(0), firsts))
+        close = heapq.nsmallest(n - 1, [(w[0][0] - w[1][0], i) for i, w in enumerate(words) if len(w) > 1])
         # Every choice that could be among the n best swaps only these words.
         choices: list[tuple[float, dict[int, int]]] = [(0.0, {})]
         for _, i in close:
             more = [(lost + words[i][0][0] - s, swaps | {i: k}) for lost, swaps in choices for k, (s, _) in enumerate(words[i]) if k]
-            choices = heapq.nsmallest(n, choices + more, key=lambda c: c[0])
-        return [(score - lost, [x for i, w in enumerate(words) for x in w[swaps.get(i, 0)][1]]) for lost, swaps in choices]
+            choices = heapq.nsmallest(n, choices + more, key=itemgetter(0))
+        out = []
+        for lost, swaps in choices:
+            chosen = firsts.copy()
+            for i, k in swaps.items():
+                chosen[i] = words[i][k]
+            out.append((score - lost, list(chain.from_iterable(map(itemgetter(1), chosen)))))
+        return out
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text that any of its segmentations stands for."""
