@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -10,6 +11,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.runtime import checkpoint_root
+
 #: Odd multipliers of the 64-bit hashes below.
 MIX_A, MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 OUT_ROWS = 50_000
@@ -56,6 +59,16 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
+def stored(table: DataFrame) -> DataFrame:
+    """Write a table beside the session's checkpoints and read it back.
+
+    Cuts lineage as a checkpoint does, in a fraction of its space.
+    """
+    path = f"{checkpoint_root(table.sparkSession)}/tables/{uuid.uuid4().hex}"
+    table.write.option("compression", "zstd").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def text_key() -> Column:
     """Tells rows apart that repeat a doc_id with another text."""
     return F.xxhash64("text")

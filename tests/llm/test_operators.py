@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -204,6 +206,22 @@ def test_language_model_prefers_order_it_has_seen(spark):
     assert score[900].n_tokens == score[901].n_tokens == 1 and score[900].score <= 0
 
 
+def test_words_score_alike_wherever_they_are_looked_up(spark, monkeypatch):
+    lines = [(i, f"one two two{i % 5} once{i} Once{i // 2 * 2} {'é' * (i % 40)}x") for i in range(80)]
+    docs = spark.createDataFrame(lines, "doc_id long, text string")
+    found = []
+    for common in (1 << 19, 2):
+        monkeypatch.setattr(language_model, "COMMON", common)
+        found.append(language_model.score_texts(docs, F.col("doc_id") % 4 != 0, RANKS).orderBy("doc_id").toPandas())
+    pd.testing.assert_frame_equal(*found)
+    counts = Counter(w for i, t in lines if i % 4 for w in [*t.lower().split(), None])
+    total = counts.total()
+    for (_, text), row in zip(lines, found[0].itertuples(), strict=True):
+        own = [counts[w] for w in [*text.lower().split(), None]]
+        assert (row.n_known, row.train_tokens) == (sum(c > 0 for c in own), total)
+        assert row.base_score == pytest.approx(sum(math.log10((c + 1) / (total + len(counts) + 1)) for c in own))
+
+
 def test_empty_tables(nothing):
     none = nothing.select("doc_id")
     results = [
