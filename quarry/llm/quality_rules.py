@@ -17,6 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from quarry.llm.texts import batched, bit_filter, hashed, passes, rows, signed, spans_hashed, text_key, words
 from quarry.runtime import checkpoint
@@ -25,6 +26,9 @@ SYMBOLS = "#*$%&|<>"
 BLANK = " \t\n\r\v\f"
 #: A line is a host's boilerplate from this many documents and different texts on.
 LEAST_DOCS, LEAST_TEXTS = 10, 8
+COUNTS = ["text_key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_boilerplate_words"]
+VERDICTS = ["base_failed", "kept"]
+RULED = pa.struct([*[(c, pa.int64()) for c in COUNTS], *[(c, pa.bool_()) for c in VERDICTS]])
 
 
 def line_hash(host: str | None, line: str) -> int:
@@ -51,8 +55,8 @@ def text_figures(text: str | None) -> tuple[int, int, int, int, int]:
     )
 
 
-def quality_rules(docs: DataFrame, host: str = "source", docs_percent: int = 8, left_percent: int = 30) -> DataFrame:
-    """Figures and verdict for every document.
+def without_boilerplate(docs: DataFrame, host: str = "source", docs_percent: int = 8, left_percent: int = 30) -> DataFrame:
+    """Take boilerplate lines out of every text and judge the documents.
 
     Takes doc_id, text and the column named by ``host``.  A line is boilerplate
     if at least ``docs_percent`` % of its host's documents have it, in at least
@@ -63,10 +67,15 @@ def quality_rules(docs: DataFrame, host: str = "source", docs_percent: int = 8,
     boilerplate.  Null texts count as empty and are rejected; a null host is a
     host of its own; repeated rows get a row each.
 
-    Returns doc_id, text_key, n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, n_boilerplate_words, base_failed, kept.
+    Returns the columns of ``docs``, with the text that is left, and a struct
+    ``_ruled``: text_key (of the whole text), n_words, word_chars, n_symbols,
+    n_dup_lines, n_repeat_words, n_boilerplate_words, base_failed, kept.  All
+    counts but n_boilerplate_words are of the whole text.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", text_key().alias("text_key"), F.col(host).cast("string").alias("host"))
+    name = F.col(host).cast("string")
+    # Rows that share this key by chance only look for each other's lines too.
+    keyed = docs.withColumns({"_host": name, "_text_key": text_key(), "_key": F.xxhash64("doc_id", "text", name)})
+    texts = keyed.select("text", "_text_key", "_host", "_key")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def each() -> Iterator[tuple]:
@@ -83,42 +92,64 @@ def quality_rules(docs: DataFrame, host: str = "source", docs_percent: int = 8,
         return batched(out, pa.schema([("host", pa.string()), ("line", pa.int64()), ("texts", pa.int64()), ("n", pa.int64())]))
 
     lines = (
-        texts.select("text", "text_key", "host").mapInArrow(count, "host string, line long, texts long, n long")
+        texts.select("text", "_text_key", "_host").mapInArrow(count, "host string, line long, texts long, n long")
         .groupBy("host", "line").agg(F.sum("n").alias("n"), F.bit_or("texts").alias("texts"))
         .where((F.col("n") >= LEAST_DOCS) & (F.bit_count("texts") >= LEAST_TEXTS))
     )
-    sizes = texts.groupBy(F.col("host").alias("_host")).agg(F.count("*").alias("docs"))
+    sizes = texts.groupBy("_host").agg(F.count("*").alias("docs"))
     common = checkpoint(
         lines.join(sizes, F.col("host").eqNullSafe(F.col("_host"))).where(F.col("n") * 100 >= F.col("docs") * docs_percent).select("line")
     )
     seen = docs.sparkSession.sparkContext.broadcast(bit_filter(common, "line"))
 
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    schema = pa.schema([
-        ("doc_id", pa.int64()), ("text_key", pa.int64()), *[(c, pa.int64()) for c in names],
-        ("lines", pa.list_(pa.struct([("line", pa.int64()), ("n", pa.int64())]))),
-    ])
-
-    def figures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def likely(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def each() -> Iterator[tuple]:
-            for doc_id, text, key, name in rows(batches):
-                inside = ((line_hash(name, x), x) for x in (text or "").split("\n") if x.strip(BLANK))
-                yield doc_id, key, *text_figures(text), [{"line": signed(h), "n": len(words(x))} for h, x in inside if passes(seen.value, h)]
+            for text, name, key in rows(batches):
+                found = {line_hash(name, x) for x in (text or "").split("\n") if x.strip(BLANK)}
+                yield from ((key, signed(x)) for x in found if passes(seen.value, x))
 
-        return batched(each(), schema, 5_000)
+        return batched(each(), pa.schema([("_key", pa.int64()), ("line", pa.int64())]))
 
-    found = checkpoint(
-        texts.mapInArrow(figures, f"doc_id long, text_key long, {', '.join(f'{c} long' for c in names)}, lines array<struct<line:long,n:long>>")
-    ).withColumn("_row", F.monotonically_increasing_id())
     gone = (
-        found.select("_row", F.inline("lines")).join(common.distinct(), "line")
-        .groupBy("_row").agg(F.sum("n").alias("n_boilerplate_words"))
-    )
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    left = F.col("n_words") - F.col("n_boilerplate_words")
-    return (
-        found.drop("lines").join(gone, "_row", "left").drop("_row")
-        .withColumn("n_boilerplate_words", F.coalesce("n_boilerplate_words", F.lit(0)).cast("long"))
-        .withColumn("base_failed", failed)
-        .withColumn("kept", ~failed & (100 * left >= left_percent * F.col("n_words")))
+        texts.select("text", "_host", "_key").mapInArrow(likely, "_key long, line long")
+        .join(common.distinct(), "line").groupBy("_key").agg(F.collect_set("line").alias("_gone"))
     )
+    columns = docs.columns
+    at = columns.index("text")
+
+    def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, 512):
+                batch = whole.slice(start, 512)
+                *own, keys, names, gone = batch.columns
+                left, ruled = [], []
+                for text, key, name, lines in zip(own[at].to_pylist(), keys.to_pylist(), names.to_pylist(), gone.to_pylist(), strict=True):
+                    figures = text_figures(text)
+                    text, n_gone = _cut(text, name, set(lines)) if lines else (text, 0)
+                    n, n_repeat = figures[0], figures[-1]
+                    failed = n < 50 or 100 * n_repeat > 50 * n
+                    left.append(text)
+                    ruled.append(dict(zip(RULED.names, (key, *figures, n_gone, failed, not failed and 100 * (n - n_gone) >= left_percent * n), strict=True)))
+                own[at] = pa.array(left, pa.string())
+                yield pa.record_batch([*own, pa.array(ruled, RULED)], names=[*columns, "_ruled"])
+
+    ruled = StructType([*[StructField(c, LongType()) for c in COUNTS], *[StructField(c, BooleanType()) for c in VERDICTS]])
+    schema = StructType([*docs.schema.fields, StructField("_ruled", ruled)])
+    return keyed.join(gone, "_key", "left").select(*columns, "_text_key", "_host", "_gone").mapInArrow(judge, schema)
+
+
+def _cut(text: str, host: str | None, gone: set[int]) -> tuple[str, int]:
+    """A text without the lines whose hashes are in ``gone``, and how many words they had."""
+    left, n_words = [], 0
+    for line in text.split("\n"):
+        if line.strip(BLANK) and signed(line_hash(host, line)) in gone:
+            n_words += len(words(line))
+        else:
+            left.append(line)
+    return "\n".join(left), n_words
+
+
+def quality_rules(docs: DataFrame, host: str = "source", docs_percent: int = 8, left_percent: int = 30) -> DataFrame:
+    """doc_id, the figures and verdict of ``without_boilerplate``, and the text that is left."""
+    ruled = without_boilerplate(docs.select("doc_id", "text", host), host, docs_percent, left_percent)
+    return ruled.select(F.col("doc_id").cast("long").alias("doc_id"), "_ruled.*", "text")

@@ -107,6 +107,20 @@ def test_quality_rules(spark, docs):
     assert kept == {i: i >= 20 for i in range(40)}
 
 
+def test_boilerplate_lines_leave_the_texts(spark, sf0001):
+    rng = random.Random(4)
+    own = ["\n".join(" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(40)) for _ in range(2)) for _ in range(40)]
+    pages = [(i, f"Home | Page {i}\n{t}\n\nall rights reserved", "en", "site", 0, i, "x") for i, t in enumerate(own)]
+    # Another host has the same footer on a single page, where it stays.
+    pages.append((40, f"{own[0]}\nall rights reserved", "en", "other", 0, 40, "x"))
+    want = {i: f"{t}\n" for i, t in enumerate(own)} | {40: pages[40][1]}
+    docs = spark.createDataFrame(pages, SCHEMA)
+    assert {r.doc_id: r.text for r in quality_rules(docs).collect()} == want
+    passed_on = corpus_pipeline.apply_rules(spark, docs, sf0001)
+    assert passed_on.columns == docs.columns
+    assert {r.doc_id: (r.text, r.n_chars, r._id, r.kept) for r in passed_on.collect()} == {i: (t, len(t), i, "x") for i, t in want.items()}
+
+
 def test_packing_is_gapless_and_tight(docs):
     got = packing.pack_documents(docs, RANKS, 1024).toPandas()
     encoder = packing.byte_encoder(RANKS)
