@@ -1,6 +1,6 @@
 """Rules that reject poor documents, from figures of each text and of its host.
 
-Lines that very many documents of one host carry (menus, notices, footers) are
+Lines that many documents of one host carry (menus, notices, footers) are
 not content.  The rules count, for each normalised line, in how many documents
 of a host it stands, take the lines above the limit out, and reject documents of
 which too little is left.
@@ -10,17 +10,17 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from quarry.llm.texts import batched, bit_filter, hashed, passes, rows, signed, spans_hashed, text_key, words
-from quarry.runtime import checkpoint
+from quarry.llm.texts import FILTER_BITS, all_pass, batched, bit_filter, hashed, passes, rows, signed, spans_hashed, stored, text_key, words
 
 SYMBOLS = "#*$%&|<>"
 BLANK = " \t\n\r\v\f"
@@ -55,14 +55,14 @@ def text_figures(text: str | None) -> tuple[int, int, int, int, int]:
     )
 
 
-def without_boilerplate(docs: DataFrame, host: str = "source", docs_percent: int = 8, left_percent: int = 30) -> DataFrame:
+def without_boilerplate(docs: DataFrame, host: str = "source", left_percent: int = 30) -> DataFrame:
     """Take boilerplate lines out of every text and judge the documents.
 
     Takes doc_id, text and the column named by ``host``.  A line is boilerplate
-    if at least ``docs_percent`` % of its host's documents have it, in at least
-    ``LEAST_TEXTS`` different texts, so that copies of one document don't make
-    their own lines look like boilerplate.  A document is rejected if it has
-    under 50 words, if over half of its words lie in repeated three-word
+    if at least ``LEAST_DOCS`` documents of its host have it, however large the
+    host is, in at least ``LEAST_TEXTS`` different texts, so that copies of one
+    document don't make their own lines look like boilerplate.  A document is
+    rejected if it has under 50 words, if over half of its words lie in repeated three-word
     windows, or if fewer than ``left_percent`` % of its words are left without
     boilerplate.  Null texts count as empty and are rejected; a null host is a
     host of its own; repeated rows get a row each.
@@ -72,10 +72,7 @@ def without_boilerplate(docs: DataFrame, host: str = "source", docs_percent: int
     n_dup_lines, n_repeat_words, n_boilerplate_words, base_failed, kept.  All
     counts but n_boilerplate_words are of the whole text.
     """
-    name = F.col(host).cast("string")
-    # Rows that share this key by chance only look for each other's lines too.
-    keyed = docs.withColumns({"_host": name, "_text_key": text_key(), "_key": F.xxhash64("doc_id", "text", name)})
-    texts = keyed.select("text", "_text_key", "_host", "_key")
+    texts = docs.withColumns({"_text_key": text_key(), "_host": F.col(host).cast("string")})
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def each() -> Iterator[tuple]:
@@ -91,29 +88,12 @@ def without_boilerplate(docs: DataFrame, host: str = "source", docs_percent: int
         out = (((host, line, 1 << bit, n)) for host, line, bit, n in each())
         return batched(out, pa.schema([("host", pa.string()), ("line", pa.int64()), ("texts", pa.int64()), ("n", pa.int64())]))
 
+    often = (F.sum("n") >= LEAST_DOCS) & (F.bit_count(F.bit_or("texts")) >= LEAST_TEXTS)
     lines = (
         texts.select("text", "_text_key", "_host").mapInArrow(count, "host string, line long, texts long, n long")
-        .groupBy("host", "line").agg(F.sum("n").alias("n"), F.bit_or("texts").alias("texts"))
-        .where((F.col("n") >= LEAST_DOCS) & (F.bit_count("texts") >= LEAST_TEXTS))
-    )
-    sizes = texts.groupBy("_host").agg(F.count("*").alias("docs"))
-    common = checkpoint(
-        lines.join(sizes, F.col("host").eqNullSafe(F.col("_host"))).where(F.col("n") * 100 >= F.col("docs") * docs_percent).select("line")
-    )
-    seen = docs.sparkSession.sparkContext.broadcast(bit_filter(common, "line"))
-
-    def likely(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def each() -> Iterator[tuple]:
-            for text, name, key in rows(batches):
-                found = {line_hash(name, x) for x in (text or "").split("\n") if x.strip(BLANK)}
-                yield from ((key, signed(x)) for x in found if passes(seen.value, x))
-
-        return batched(each(), pa.schema([("_key", pa.int64()), ("line", pa.int64())]))
-
-    gone = (
-        texts.select("text", "_host", "_key").mapInArrow(likely, "_key long, line long")
-        .join(common.distinct(), "line").groupBy("_key").agg(F.collect_set("line").alias("_gone"))
+        .groupBy("host", "line").agg(often.alias("common"))
     )
+    common = _lookup(stored(lines.select("line", "common")))
     columns = docs.columns
     at = columns.index("text")
 
@@ -121,11 +101,11 @@ def without_boilerplate(docs: DataFrame, host: str = "source", docs_percent: int
         for whole in batches:
             for start in range(0, whole.num_rows, 512):
                 batch = whole.slice(start, 512)
-                *own, keys, names, gone = batch.columns
+                *own, keys, names = batch.columns
                 left, ruled = [], []
-                for text, key, name, lines in zip(own[at].to_pylist(), keys.to_pylist(), names.to_pylist(), gone.to_pylist(), strict=True):
+                for text, key, name in zip(own[at].to_pylist(), keys.to_pylist(), names.to_pylist(), strict=True):
                     figures = text_figures(text)
-                    text, n_gone = _cut(text, name, set(lines)) if lines else (text, 0)
+                    text, n_gone = _cut(text, name, common)
                     n, n_repeat = figures[0], figures[-1]
                     failed = n < 50 or 100 * n_repeat > 50 * n
                     left.append(text)
@@ -135,21 +115,53 @@ def without_boilerplate(docs: DataFrame, host: str = "source", docs_percent: int
 
     ruled = StructType([*[StructField(c, LongType()) for c in COUNTS], *[StructField(c, BooleanType()) for c in VERDICTS]])
     schema = StructType([*docs.schema.fields, StructField("_ruled", ruled)])
-    return keyed.join(gone, "_key", "left").select(*columns, "_text_key", "_host", "_gone").mapInArrow(judge, schema)
+    return texts.mapInArrow(judge, schema)
+
+
+def _lookup(lines: DataFrame) -> Callable[[int], bool]:
+    """Tells exactly which hashes of ``lines`` (line, common) are common, in little memory.
+
+    One filter passes the common lines and a few others, a second one, on other
+    bits, those others and very few common lines, which are listed.
+    """
+    context = lines.sparkSession.sparkContext
+    common = lines.where("common").select("line")
+
+    def passed(table: DataFrame, bits: Broadcast, shift: int) -> DataFrame:
+        def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keys = batch.column(0).to_numpy().view(np.uint64) << np.uint64(shift)
+                yield batch.filter(pa.array(all_pass(bits.value, keys)))
+
+        return table.mapInArrow(each, "line long")
+
+    first = context.broadcast(bit_filter(common, "line"))
+    others = passed(lines.where("not common").select("line"), first, 0)
+    second = context.broadcast(bit_filter(others.select(F.shiftleft("line", FILTER_BITS).alias("line")), "line"))
+    listed = context.broadcast(set(passed(common, second, FILTER_BITS).toArrow()["line"].to_pylist()))
+
+    def is_common(key: int) -> bool:
+        if not passes(first.value, key):
+            return False
+        return not passes(second.value, key << FILTER_BITS & (1 << 64) - 1) or signed(key) in listed.value
+
+    return is_common
 
 
-def _cut(text: str, host: str | None, gone: set[int]) -> tuple[str, int]:
-    """A text without the lines whose hashes are in ``gone``, and how many words they had."""
+def _cut(text: str | None, host: str | None, common: Callable[[int], bool]) -> tuple[str | None, int]:
+    """A text without its host's common lines, and how many words they had."""
+    if text is None:
+        return None, 0
     left, n_words = [], 0
     for line in text.split("\n"):
-        if line.strip(BLANK) and signed(line_hash(host, line)) in gone:
+        if line.strip(BLANK) and common(line_hash(host, line)):
             n_words += len(words(line))
         else:
             left.append(line)
     return "\n".join(left), n_words
 
 
-def quality_rules(docs: DataFrame, host: str = "source", docs_percent: int = 8, left_percent: int = 30) -> DataFrame:
+def quality_rules(docs: DataFrame, host: str = "source", left_percent: int = 30) -> DataFrame:
     """doc_id, the figures and verdict of ``without_boilerplate``, and the text that is left."""
-    ruled = without_boilerplate(docs.select("doc_id", "text", host), host, docs_percent, left_percent)
+    ruled = without_boilerplate(docs.select("doc_id", "text", host), host, left_percent)
     return ruled.select(F.col("doc_id").cast("long").alias("doc_id"), "_ruled.*", "text")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quarry.llm import chat_format, language_model, packing, texts
+from quarry.llm import quality_rules as rules
 from quarry.llm.ngram_join import ngram_join
 from quarry.llm.piece_encoding import Pieces, encode_texts
 from quarry.llm.quality_classifier import resample
@@ -121,6 +122,22 @@ def test_boilerplate_lines_leave_the_texts(spark, sf0001):
     assert {r.doc_id: (r.text, r.n_chars, r._id, r.kept) for r in passed_on.collect()} == {i: (t, len(t), i, "x") for i, t in want.items()}
 
 
+def test_boilerplate_is_found_in_hosts_of_any_size(spark):
+    rng = random.Random(5)
+    own = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(60)) for _ in range(1000)]
+    pages = [(i, f"{t}\nsubscribe to our letter" if i < 30 else t, "en", "site", 0, 0, "") for i, t in enumerate(own)]
+    assert {r.doc_id: r.text for r in quality_rules(spark.createDataFrame(pages, SCHEMA)).collect()} == dict(enumerate(own))
+
+
+def test_common_lines_are_told_apart_exactly(spark):
+    # Hashes so alike that both filters let most of them through.
+    rng = random.Random(6)
+    keys = {(rng.choice((3, 5, 1 << 26)) << 37) + (rng.choice((1, 7, 9)) << 10) + rng.randrange(1024) for _ in range(600)}
+    lines = [(key, i % 3 == 0) for i, key in enumerate(keys)] + [(rng.getrandbits(64), i % 2 == 0) for i in range(100)]
+    is_common = rules._lookup(spark.createDataFrame([(texts.signed(k), c) for k, c in lines], "line long, common boolean"))
+    assert [is_common(k) for k, _ in lines] == [c for _, c in lines]
+
+
 def test_packing_is_gapless_and_tight(docs):
     got = packing.pack_documents(docs, RANKS, 1024).toPandas()
     encoder = packing.byte_encoder(RANKS)
