@@ -237,6 +237,14 @@ def test_language_model_prefers_order_it_has_seen(spark):
     assert score[900].n_tokens == score[901].n_tokens == 1 and score[900].score <= 0
 
 
+def test_language_model_learns_the_order_of_every_text(spark):
+    rows = [(i, ("my house a dog " if i else "one two three four ") * 9) for i in range(24)]
+    rows += [(100, "my house a dog " * 9), (101, "my dog a house " * 9)]
+    got = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), F.col("doc_id") < 24, RANKS)
+    score = {r.doc_id: r.score for r in got.collect()}
+    assert score[100] > score[101] + 5
+
+
 def test_words_score_alike_wherever_they_are_looked_up(spark, monkeypatch):
     lines = [(i, f"one two two{i % 5} once{i} Once{i // 2 * 2} {'é' * (i % 40)}x") for i in range(80)]
     docs = spark.createDataFrame(lines, "doc_id long, text string")
