@@ -245,6 +245,22 @@ def test_language_model_learns_the_order_of_every_text(spark):
     assert score[100] > score[101] + 5
 
 
+def test_training_windows_aim_at_every_subword_once():
+    for length in (1, 2, 15, 16, 17, 18, 49, 50, 200):
+        ids = np.arange(length)
+        found = language_model.text_windows(ids)
+        aims = found[:, 1:]
+        assert list(aims[aims >= 0]) == list(ids)
+    rng = np.random.default_rng(1)
+    w = {name: rng.normal(0, 0.3, shape) for name, shape in language_model.WEIGHTS.items()}
+    seen, aims = rng.integers(0, language_model.CLASSES, (2, 3, language_model.WINDOW))
+    aims[:, 20:] = -1
+    other = seen.copy()
+    other[:, 20:] = -1
+    (loss, one), (same, two) = (language_model.gradients(w, x, aims) for x in (seen, other))
+    assert loss == pytest.approx(same) and all(np.allclose(one[name], two[name]) for name in w)
+
+
 def test_words_score_alike_wherever_they_are_looked_up(spark, monkeypatch):
     lines = [(i, f"one two two{i % 5} once{i} Once{i // 2 * 2} {'é' * (i % 40)}x") for i in range(80)]
     docs = spark.createDataFrame(lines, "doc_id long, text string")
