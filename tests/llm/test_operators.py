@@ -261,6 +261,14 @@ def test_training_windows_aim_at_every_subword_once():
     assert loss == pytest.approx(same) and all(np.allclose(one[name], two[name]) for name in w)
 
 
+def test_rare_subwords_keep_their_counts_in_large_corpora(spark):
+    counts = {"the": 60_000_000, "house": 5, "dog": 2}
+    vocabulary = spark.createDataFrame([(bytearray(w.encode()), n) for w, n in counts.items()], "word binary, n long")
+    model = language_model.fit(spark.createDataFrame([("the house",)], "text string"), vocabulary, RANKS)
+    encoder = packing.byte_encoder(RANKS)
+    assert {w: model.starts[encoder.encode_ordinary(f" {w}")[0]] for w in counts} == counts
+
+
 def test_words_score_alike_wherever_they_are_looked_up(spark, monkeypatch):
     lines = [(i, f"one two two{i % 5} once{i} Once{i // 2 * 2} {'é' * (i % 40)}x") for i in range(80)]
     docs = spark.createDataFrame(lines, "doc_id long, text string")
