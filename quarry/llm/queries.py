@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.language_id import identify_languages
 from quarry.llm.language_model import score_texts
 from quarry.llm.ngram_join import ngram_join
 from quarry.llm.packing import pack_documents
@@ -104,3 +105,10 @@ def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), "score", "second_score",
         F.crc32("decoded").alias("decoded_crc32"), F.col("text_key").eqNullSafe(F.xxhash64("decoded")).alias("exact"),
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; a fifth of them, by a hash of the id, is not learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = identify_languages(read_table(spark, data_dir, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
