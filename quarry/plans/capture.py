@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from quarry.operators import sessions as session_ops
 from quarry.runtime import checkpoint, output_dir, read_table
-from quarry.sources import capture, files, incremental
+from quarry.sources import capture, files, incremental, text_files
 
-SESSION_TABLE = "session_table"
+SESSION_TABLE, EXTRACT_TABLE = "session_table", "session_extract"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +63,21 @@ def capture_to_session_table(spark: SparkSession, data_dir: str, table: str = SE
 CAPTURE_TO_SESSION_TABLE_SQL = _SESSION_ROWS_SQL
 
 
+def session_csv_load(spark: SparkSession, data_dir: str, table: str = EXTRACT_TABLE) -> DataFrame:
+    """Export the session records as headered CSV files and load the files into a typed table, replacing it."""
+    out = output_dir(spark, "session_csv_load")
+    files.write_csv_extract(read_table(spark, data_dir, "net_sessions").select(*capture.SESSION_COLUMNS), f"{out}/extract")
+    return files.replace_table(text_files.load_session_csv(spark, f"{out}/extract"), table, f"{out}/table")
+
+
+SESSION_CSV_LOAD_SQL = """
+SELECT coalesce(region, 0) AS region, substring(user_ip, 1, 30) AS user_ip, coalesce(user_port, 0) AS user_port,
+       substring(domain_name, 1, 30) AS domain_name, coalesce(app_type, 0) AS app_type, coalesce(app_sub_type, 0) AS app_sub_type,
+       coalesce(start_time, 0) AS start_time, coalesce(end_time, 0) AS end_time, coalesce(ul_data, 0) AS ul_data, coalesce(dl_data, 0) AS dl_data
+FROM net_sessions
+"""
+
+
 def capture_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture lines with fewer than 59 fields, with the reason."""
     return capture.quarantine(_lines(spark, data_dir))

@@ -54,6 +54,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back.
+
+    Cuts lineage as ``checkpoint`` does, in columns, so later reads of a few of
+    them are cheap.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; nothing exists there yet."""
     base = spark.conf.get(OUTPUT_DIR_CONF, None)

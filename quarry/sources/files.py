@@ -2,31 +2,53 @@
 
 Report files are headerless ``key TAB value`` lines in rank order, with no
 quoting and no trimming: an empty key is an empty field and NULL is ``\\N``.
+In single reports a backslash in a key is doubled, and tabs and line breaks are
+written as a backslash and a letter, so every key comes back exactly.
 Large reports are written by many tasks: rows are range-partitioned on the
 rank, so part files taken in name order hold the report in rank order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.sources.text_files import CSV_DIALECT, numbered_blocks, placed_lines
+
 NULL_TOKEN = "\\N"
+#: Characters that would end a field or line, and the letters that stand for them behind a backslash.
+ESCAPES = {"\t": "t", "\n": "n", "\r": "r"}
+
+
+def escaped(text: Column) -> Column:
+    """Text as one field of a report line."""
+    out = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+    for char, letter in ESCAPES.items():
+        out = F.replace(out, F.lit(char), F.lit(f"\\{letter}"))
+    return out
+
+
+def unescaped(field: Column) -> Column:
+    """The text that ``escaped`` made ``field`` of; doubled backslashes are set apart first."""
 
+    def restored(piece: Column) -> Column:
+        for char, letter in ESCAPES.items():
+            piece = F.replace(piece, F.lit(f"\\{letter}"), F.lit(char))
+        return piece
 
-def _field(c) -> F.Column:
-    return F.coalesce(F.col(c).cast("string"), F.lit(NULL_TOKEN))
+    return F.array_join(F.transform(F.split(field, r"\\\\", -1), restored), "\\")
 
 
-def report_line(key: str = "key", value: str = "value") -> F.Column:
-    return F.concat(_field(key), F.lit("\t"), _field(value))
+def report_line(key: str | Column = "key", value: str = "value") -> Column:
+    key = F.col(key) if isinstance(key, str) else key
+    return F.concat_ws("\t", *[F.coalesce(c.cast("string"), F.lit(NULL_TOKEN)) for c in (key, F.col(value))])
 
 
 def write_report(report: DataFrame, path: str, key: str = "key", value: str = "value",
                  rank: str = "rank", max_records_per_file: int = 1_000_000) -> None:
     """Write one ranked report as sorted, headerless TSV part files."""
     (
-        report.select(F.col(rank), report_line(key, value).alias("value"))
+        report.select(F.col(rank), report_line(escaped(F.col(key).cast("string")), value).alias("value"))
         .orderBy(rank)
         .select("value")
         .write.option("maxRecordsPerFile", max_records_per_file)
@@ -51,39 +73,18 @@ def write_reports(reports: DataFrame, path: str, report: str = "report",
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """Read a report folder back: rank (line position from 1), key, value.
+    """Read a report written by :func:`write_report` back: rank (line position from 1), key, value.
 
-    Part files are read whole (their size is bounded by the writer), split
-    into lines with their position, and ranked by file name then position, so
-    padding, empty keys and ``\\N`` come back exactly.
+    Lines are numbered through all part files in name order; large files are
+    read by many tasks.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    # Split each file once and keep only the pieces and their count, so the
-    # exploded rows do not carry (or re-split) the whole file.
-    pieces = files.select("path", F.split(F.decode(F.col("content"), "UTF-8"), "\n", -1).alias("_arr"))
-    pieces = pieces.select("path", "_arr", F.size("_arr").alias("_n"))
-    lines = pieces.select("path", "_n", F.posexplode("_arr").alias("pos", "line"))
-    # A file ends in a newline, so its last split piece is empty and not a line.
-    lines = lines.where(F.col("pos") < F.col("_n") - 1)
-    per_file = lines.groupBy("path").agg(F.count(F.lit(1)).alias("_lines"))
-    offsets = per_file.select(
-        "path",
-        F.coalesce(
-            F.sum("_lines").over(Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
+    lines = placed_lines(spark, path, glob="part-*").withColumn("report", F.lit(path))
     value = F.substring_index("line", "\t", -1)
-    parsed = lines.join(offsets, "path").select(
-        (F.col("_offset") + F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("line").substr(F.lit(1), F.length("line") - F.length(value) - 1).alias("_key"),
-        value.alias("_value"),
-    )
-    return parsed.select(
-        "rank",
-        F.when(F.col("_key") == NULL_TOKEN, F.lit(None).cast("string")).otherwise(F.col("_key")).alias("key"),
-        F.when(F.col("_value") == NULL_TOKEN, F.lit(None).cast("bigint"))
-        .otherwise(F.col("_value").cast("bigint"))
-        .alias("value"),
+    key = F.col("line").substr(F.lit(1), F.length("line") - F.length(value) - 1)
+    fields = numbered_blocks(lines, "report").select(F.col("line_no").cast("int").alias("rank"), key.alias("key"), value.alias("value"))
+    return fields.select(
+        "rank", F.when(F.col("key") != NULL_TOKEN, unescaped(F.col("key"))).alias("key"),
+        F.when(F.col("value") != NULL_TOKEN, F.col("value")).cast("bigint").alias("value"),
     )
 
 
@@ -105,15 +106,15 @@ def write_metric_lines(spark: SparkSession, path: str, items) -> None:
      .coalesce(1).sortWithinPartitions("i").select("value").write.mode("errorifexists").text(path))
 
 
-def write_csv_extract(df: DataFrame, path: str) -> None:
-    """Headered CSV that keeps empty strings, padding and NULLs apart."""
+def write_csv_extract(df: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> None:
+    """Headered CSV that keeps empty strings, padding, line breaks and NULLs apart.
+
+    A file is read back by one task, hence the limit on its records.
+    """
     (
         df.write.mode("errorifexists")
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("emptyValue", '""')
-        .option("nullValue", "")
+        .options(**CSV_DIALECT, header=True, emptyValue='""', nullValue="")
+        .option("maxRecordsPerFile", max_records_per_file)
         .csv(path)
     )
 
@@ -122,16 +123,21 @@ def replace_table(df: DataFrame, table: str, location: str) -> DataFrame:
     """Point catalog table ``table`` at a new version holding the rows of ``df``.
 
     The rows are written to ``location`` (a fresh folder), then the external
-    table is re-created over it, so readers of ``table`` see the old version
-    or the new one, never a mix.  Earlier versions stay where they are; a
-    managed table of the same name is refused rather than dropped.
+    table is moved there in one step, so it exists at every moment and readers
+    see the old version or the new one, never a mix.  Earlier versions stay
+    where they are.  A managed table of the same name, or one with other
+    columns, is refused rather than dropped.
     """
     spark = df.sparkSession
     df.write.mode("errorifexists").parquet(location)
-    if spark.catalog.tableExists(table):
-        kind = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Type'").collect()
-        if kind and kind[0]["data_type"].strip().upper() == "MANAGED":
-            raise ValueError(f"{table} is a managed table; refusing to replace it")
-        spark.sql(f"DROP TABLE {table}")
-    spark.catalog.createTable(table, path=location, source="parquet")
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, path=location, source="parquet")
+        return spark.table(table)
+    kind = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Type'").collect()
+    if kind and kind[0]["data_type"].strip().upper() == "MANAGED":
+        raise ValueError(f"{table} is a managed table; refusing to replace it")
+    if spark.table(table).dtypes != df.dtypes:
+        raise ValueError(f"{table} has other columns than the new rows; refusing to replace it")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
     return spark.table(table)

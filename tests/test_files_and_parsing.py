@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions import lenient_integer
@@ -13,7 +14,7 @@ from quarry.sources import csv_lines, files
 
 
 def test_report_round_trip_keeps_odd_keys(spark, scratch):
-    keys = ["", "x  ", None, "  lead", "tab\there", "ünï", "\\N-like"] + [f"k{i:03d}" for i in range(40)]
+    keys = ["", "x  ", None, "  lead", "tab\there", "ünï", "\\N-like", "\\N", "\\", "\\\\t", "\\t", "a\r\nb", "\n", "\\\n\\"] + [f"k{i:03d}" for i in range(40)]
     rows = [(k, (None if i == 3 else 1000 - i), i + 1) for i, k in enumerate(keys)]
     report = spark.createDataFrame(rows, "key string, value bigint, rank int")
     path = os.path.join(scratch, "report")
@@ -22,6 +23,16 @@ def test_report_round_trip_keeps_odd_keys(spark, scratch):
     assert back == [(r[2], r[0], r[1]) for r in rows]
 
 
+def test_a_table_is_there_while_it_is_replaced(spark, scratch):
+    first = files.replace_table(spark.createDataFrame([(1,)], "a int"), "replaced", os.path.join(scratch, "v1"))
+    assert [r.a for r in first.collect()] == [1]
+    again = files.replace_table(spark.createDataFrame([(2,), (3,)], "a int"), "replaced", os.path.join(scratch, "v2"))
+    assert sorted(r.a for r in again.collect()) == [2, 3] == sorted(r.a for r in spark.table("replaced").collect())
+    with pytest.raises(ValueError, match="other columns"):
+        files.replace_table(spark.createDataFrame([("x",)], "b string"), "replaced", os.path.join(scratch, "v3"))
+    assert spark.table("replaced").count() == 2
+
+
 def test_lenient_integers(spark):
     values = ["NA", "", None, "1e+05", " 12 ", "1.5", "99999999999", "3e+05", "-7", "2.0", "n/a"]
     df = spark.createDataFrame([(v,) for v in values], "v string")
@@ -75,6 +86,15 @@ def test_quoted_names_with_commas(spark):
     assert (profile["n_lines"], profile["n_headers"], profile["n_rejected"], profile["n_examples"]) == (7, 2, 2, 3)
 
 
+def test_lines_with_very_many_commas(spark):
+    # Made-up lines: commas outside quotes, behind a quote inside a field, and all in one quoted name.
+    many = "," * 30_000
+    lines = [(1, many), (2, f'x"{many}"'), (3, f'1,0,3,"A ""B{many}"" C",male,22,1,0,A,7.25,,S'), (4, f'1,0,3,"{many}",male,22,1,0,A,7.25,,S,{many}')]
+    df = spark.createDataFrame(lines, "line_no bigint, line string")
+    assert {r["line_no"]: r["reason"] for r in csv_lines.passenger_quarantine(df).collect()} == dict.fromkeys((1, 2, 4), "field_count")
+    assert [r["id"] for r in csv_lines.parse_passengers(df).collect()] == [3]
+
+
 def test_admission_reasons_in_order(spark):
     # Made-up admissions lines covering each rejection reason.
     lines = [(1, "admit,test_score,grade_avg,school_tier"), (2, "0,380,3.61,3"), (3, ""), (4, "1,3,45,2.5,3"),
