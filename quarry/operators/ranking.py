@@ -35,14 +35,17 @@ def ordered_totals(
     rank_col: str | None = None,
     totals: bool = False,
     num_partitions: int | None = None,
+    maxima: Sequence[str] = (),
 ) -> DataFrame:
     """Running sums (inclusive) and ranks within each group, in ``order``.
 
     For each column ``c`` in ``sums`` the result has ``cum_c`` (sum over this
     and all earlier rows of the group; NULLs skipped, 0 when none) and, with
     ``totals=True``, ``total_c`` (the group's sum, NULL when all are NULL).
-    ``rank_col`` numbers rows from 1 within each group.  ``order`` must be a
-    total order within a group, so the result is deterministic.
+    ``rank_col`` numbers rows from 1 within each group.  For each column ``c`` in
+    ``maxima`` the result has ``before_c``, its maximum over earlier rows of the
+    group (NULL for the first).  ``order`` must be a total order within a group,
+    so the result is deterministic.
     """
     spark = df.sparkSession
     n = num_partitions or shuffle_partitions(spark)
@@ -59,6 +62,8 @@ def ordered_totals(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     local_cols = [F.sum(F.col(c)).over(w_local).alias(f"_loc_{c}") for c in sums]
+    w_earlier = w_local.rowsBetween(Window.unboundedPreceding, -1)
+    local_cols += [F.max(F.col(c)).over(w_earlier).alias(f"_max_{c}") for c in maxima]
     if rank_col:
         local_cols.append(
             F.row_number().over(Window.partitionBy("_part", *group_cols).orderBy(*order)).alias("_loc_n")
@@ -66,6 +71,7 @@ def ordered_totals(
     local = keyed.select("*", *local_cols)
 
     part_aggs = [F.sum(F.col(c)).alias(f"_part_{c}") for c in sums]
+    part_aggs += [F.max(F.col(c)).alias(f"_part_max_{c}") for c in maxima]
     part_aggs.append(F.count(F.lit(1)).alias("_part_n"))
     per_part = keyed.groupBy("_part", *group_cols).agg(*part_aggs)
     w_before = (
@@ -76,6 +82,7 @@ def ordered_totals(
     w_group = Window.partitionBy(*group_cols)
     off_cols = [F.coalesce(F.sum(f"_part_{c}").over(w_before), F.lit(0)).alias(f"_off_{c}") for c in sums]
     off_cols.append(F.coalesce(F.sum("_part_n").over(w_before), F.lit(0)).alias("_off_n"))
+    off_cols += [F.max(f"_part_max_{c}").over(w_before).alias(f"_off_max_{c}") for c in maxima]
     if totals:
         off_cols += [F.sum(f"_part_{c}").over(w_group).alias(f"total_{c}") for c in sums]
     offsets = per_part.select("_part", *group_cols, *off_cols)
@@ -93,6 +100,7 @@ def ordered_totals(
         out_cols.append((F.coalesce(F.col(f"_loc_{c}"), F.lit(0)) + F.col(f"_off_{c}")).alias(f"cum_{c}"))
         if totals:
             out_cols.append(F.col(f"total_{c}"))
+    out_cols += [F.greatest(f"_max_{c}", f"_off_max_{c}").alias(f"before_{c}") for c in maxima]
     if rank_col:
         out_cols.append((F.col("_loc_n") + F.col("_off_n")).cast("int").alias(rank_col))
     return joined.select(*out_cols)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import cut, duration, ratio, traffic
+from quarry.operators.intervals import online_time
 from quarry.operators.ranking import ordered_totals, rank_bounded
 from quarry.runtime import checkpoint
 
@@ -440,3 +441,62 @@ def domain_users(sessions: DataFrame) -> DataFrame:
     report = sessions.groupBy(cut("domain_name").alias("domain_name")).agg(
         F.count_distinct("user_ip").alias("users"))
     return rank_large_report(report, "users", "domain_name")
+
+
+def region_top_domains(sessions: DataFrame, k: int = 4) -> DataFrame:
+    """The ``k`` hosts (cut to 30 characters) with most traffic in each known region.
+
+    ``share`` is of all the region's traffic.  Each task keeps its own first
+    ``k`` of a region before rows are moved, so a region with very many hosts
+    sends no more than the others.
+    """
+    hosts = known_regions(sessions).groupBy("region", cut("domain_name").alias("domain_name")).agg(F.sum(traffic()).alias("traffic"))
+    w = Window.partitionBy("region").orderBy(*report_order("traffic", "domain_name"))
+    top = hosts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    whole = hosts.groupBy("region").agg(F.sum("traffic").alias("_whole"))
+    return top.join(whole, "region").select("region", "rank", "domain_name", "traffic", ratio("traffic", "_whole").alias("share"))
+
+
+def resent_sessions(sessions: DataFrame) -> DataFrame:
+    """Per application type: all and re-sent records, their traffic and that of the re-sent ones.
+
+    Records equal in every column, nulls included, are copies; all but one of
+    them are re-sent.
+    """
+    copies = sessions.groupBy(*SESSION_COLUMNS).count().withColumn("_traffic", traffic())
+    again = F.col("count") - 1
+    return copies.groupBy("app_type").agg(
+        F.sum("count").alias("sessions"),
+        F.sum(again).alias("resent"),
+        F.sum(F.col("_traffic") * F.col("count")).alias("traffic"),
+        F.sum(F.when(again > 0, F.col("_traffic") * again)).alias("resent_traffic"),
+    )
+
+
+def subscriber_profile(sessions: DataFrame, names: DataFrame) -> DataFrame:
+    """One row per subscriber address: sessions, traffic, time online, home region, main application.
+
+    Rows without an address are left out.  The home region has most sessions,
+    the main application most traffic; ties go to the smaller code.  Sessions
+    are first summed per address, region and application, of which even a
+    gateway address has few.
+    """
+    known = sessions.where(F.col("user_ip").isNotNull())
+    cells = known.groupBy("user_ip", "region", "app_type").agg(F.count(F.lit(1)).alias("n"), F.sum(traffic()).alias("traffic"))
+    by_code = cells.groupingSets([["user_ip", "region"], ["user_ip", "app_type"]], "user_ip", "region", "app_type").agg(
+        F.sum("n").alias("n"), F.sum("traffic").alias("traffic"), (F.grouping("app_type") == 1).alias("of_region"),
+    )
+    of_region = F.col("of_region")
+    home = F.min(F.when(of_region & (F.col("region") != 0), F.struct(-F.col("n"), "region")))
+    app = F.struct(F.col("traffic").isNull(), -F.col("traffic"), "app_type")
+    main = F.min(F.when(~of_region & F.col("app_type").isNotNull(), app))
+    profile = by_code.groupBy("user_ip").agg(
+        F.sum(F.when(of_region, F.col("n"))).alias("sessions"), F.sum(F.when(of_region, F.col("traffic"))).alias("traffic"),
+        home["region"].alias("home_region"), main["app_type"].alias("app_type"),
+    )
+    online = online_time(known, "user_ip")
+    named = label_codes(profile.join(online, "user_ip", "left"), names)
+    return named.select(
+        "user_ip", "sessions", "traffic", F.coalesce("online_time", F.lit(0)).alias("online_time"), "home_region",
+        F.col("app_type").alias("main_app_type"), F.when(F.col("app_type").isNotNull(), F.col("app_name")).alias("main_app_name"),
+    )

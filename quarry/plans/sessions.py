@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import cut, traffic
+from quarry.operators import intervals, sketches
 from quarry.operators import sessions as ops
-from quarry.operators import sketches
 from quarry.operators.ranking import rank_bounded
 from quarry.runtime import read_table
 
@@ -363,3 +363,65 @@ SELECT domain_name, users,
        CAST(row_number() OVER (ORDER BY users DESC, domain_name ASC NULLS FIRST) AS INTEGER) AS rank
 FROM (SELECT {_CUT} AS domain_name, count(DISTINCT user_ip) AS users FROM net_sessions GROUP BY 1) g
 """
+
+
+def region_top_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four hosts with most traffic in each known region, with their share of it."""
+    return ops.region_top_domains(_sessions(spark, data_dir))
+
+
+REGION_TOP_DOMAINS_SQL = f"""
+WITH h AS (SELECT region, {_CUT} AS domain_name, CAST(sum({_T}) AS BIGINT) AS traffic FROM net_sessions WHERE region <> 0 GROUP BY 1, 2),
+r AS (SELECT region, CAST(row_number() OVER (PARTITION BY region ORDER BY traffic DESC NULLS LAST, domain_name ASC NULLS FIRST) AS INTEGER) AS rank,
+             domain_name, traffic, CAST(traffic AS DOUBLE) / nullif(CAST(sum(traffic) OVER (PARTITION BY region) AS DOUBLE), 0) AS share FROM h)
+SELECT * FROM r WHERE rank <= 4
+"""
+
+
+def resent_session_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records of each application type are re-sent copies, and the traffic they add."""
+    return ops.resent_sessions(_sessions(spark, data_dir))
+
+
+RESENT_SESSION_AUDIT_SQL = f"""
+WITH c AS (SELECT *, {_T} AS t, row_number() OVER (PARTITION BY region, user_ip, user_port, domain_name, app_type, app_sub_type,
+                  start_time, end_time, ul_data, dl_data) > 1 AS again FROM net_sessions)
+SELECT app_type, count(*) AS sessions, count(*) FILTER (WHERE again) AS resent, CAST(sum(t) AS BIGINT) AS traffic,
+       CAST(sum(t) FILTER (WHERE again) AS BIGINT) AS resent_traffic
+FROM c GROUP BY app_type
+"""
+
+
+def region_peak_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The largest number of sessions open at once in each known region, and when it was first reached."""
+    return intervals.peak_open(ops.known_regions(_sessions(spark, data_dir)), "region")
+
+
+REGION_PEAK_SESSIONS_SQL = """
+WITH s AS (SELECT region, start_time, end_time FROM net_sessions WHERE region <> 0 AND end_time > start_time),
+e AS (SELECT region, start_time AS t, 1 AS d FROM s UNION ALL SELECT region, end_time, -1 FROM s),
+n AS (SELECT region, t, sum(d) AS d FROM e GROUP BY 1, 2),
+c AS (SELECT region, t, sum(d) OVER (PARTITION BY region ORDER BY t) AS open FROM n)
+SELECT region, CAST(max(open) AS BIGINT) AS peak_sessions, arg_max(t, (open, -t)) AS peak_start FROM c GROUP BY region
+"""
+
+
+def subscriber_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per subscriber address: sessions, traffic, true time online, home region, main application."""
+    return ops.subscriber_profile(_sessions(spark, data_dir), _names(spark, data_dir))
+
+
+SUBSCRIBER_PROFILE_SQL = f"""
+WITH s AS (SELECT *, {_T} AS t FROM net_sessions WHERE user_ip IS NOT NULL),
+o AS (SELECT user_ip, start_time, end_time, max(end_time) OVER (PARTITION BY user_ip ORDER BY start_time, end_time
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM s WHERE end_time > start_time),
+online AS (SELECT user_ip, sum(greatest(0, end_time - greatest(start_time, coalesce(before, start_time)))) AS online_time FROM o GROUP BY 1),
+home AS (SELECT user_ip, region, row_number() OVER (PARTITION BY user_ip ORDER BY count(*) DESC, region) AS r FROM s WHERE region <> 0 GROUP BY 1, 2),
+main AS (SELECT user_ip, app_type, row_number() OVER (PARTITION BY user_ip ORDER BY sum(t) DESC NULLS LAST, app_type) AS r
+         FROM s WHERE app_type IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT user_ip, count(*) AS sessions, CAST(sum(t) AS BIGINT) AS traffic FROM s GROUP BY 1)
+SELECT p.user_ip, sessions, traffic, CAST(coalesce(online_time, 0) AS BIGINT) AS online_time, home.region AS home_region,
+       main.app_type AS main_app_type, CASE WHEN main.app_type IS NOT NULL THEN coalesce(app_name, 'Unknown') END AS main_app_name
+FROM p LEFT JOIN online ON online.user_ip = p.user_ip LEFT JOIN home ON home.user_ip = p.user_ip AND home.r = 1
+LEFT JOIN main ON main.user_ip = p.user_ip AND main.r = 1 LEFT JOIN app_types a ON a.app_type = main.app_type
+"""

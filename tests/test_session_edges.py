@@ -92,3 +92,60 @@ def test_reconcile_holds_on_odd_rows(spark):
 def test_cut_counts_characters_not_bytes(spark):
     df = spark.createDataFrame([("é" * 40,)], "d string")
     assert df.select(F.length(cut("d"))).collect()[0][0] == 30
+
+
+#: Made-up records with every sum small enough to check by hand: region 7 is busiest in traffic, region 5 in time.
+WORKED = [
+    session(region=5, app=1, sub=2, domain="a.example", start=0, end=100, ul=1, dl=2),
+    session(region=5, app=1, sub=3, domain="b.example", start=50, end=60, ul=4, dl=0),
+    session(region=7, app=2, sub=2, domain="a.example", start=10, end=5, ul=10, dl=20),
+    session(region=7, app=1, sub=2, domain="b.example", start=0, end=None, ul=None, dl=9),
+    session(region=0, app=None, sub=None, domain=None, start=0, end=7, ul=100, dl=0),
+]
+
+
+def test_ranked_sums_by_hand(spark):
+    df = frame(spark, WORKED)
+    want = {
+        ops.region_traffic: [(7, 30, 1), (5, 7, 2)],
+        ops.region_time: [(5, 110, 1), (7, -5, 2)],
+        ops.app_traffic: [(None, 100, 1), (2, 30, 2), (1, 7, 3)],
+        ops.app_time: [(1, 110, 1), (None, 7, 2), (2, -5, 3)],
+        ops.subtype_traffic: [(3, 4, 1), (2, 3, 2)],
+        ops.subtype_time: [(2, 100, 1), (3, 10, 2)],
+        ops.domain_traffic: [(None, 100, 1), ("a.example", 33, 2), ("b.example", 4, 3)],
+        ops.domain_time: [("a.example", 95, 1), ("b.example", 10, 2), (None, 7, 3)],
+    }
+    for report, rows in want.items():
+        assert [tuple(r) for r in report(df).orderBy("rank").collect()] == rows, report.__name__
+
+
+def test_top_hosts_of_each_region(spark):
+    rows = [session(region=1, domain=d, ul=0, dl=v) for d, v in (("a", 40), ("b", 30), ("c", 20), ("d", 5), ("e", 5), ("a", 0))]
+    rows += [session(region=2, domain=None, ul=None), session(region=2, domain="", ul=0, dl=0), session(region=0), session(region=None)]
+    got = {(r["region"], r["rank"]): (r["domain_name"], r["traffic"], r["share"]) for r in ops.region_top_domains(frame(spark, rows)).collect()}
+    assert got == {(1, 1): ("a", 40, 0.4), (1, 2): ("b", 30, 0.3), (1, 3): ("c", 20, 0.2), (1, 4): ("d", 5, 0.05),
+                   (2, 1): ("", 0, None), (2, 2): (None, None, None)}
+
+
+def test_resent_records(spark):
+    one, unknown = session(app=1, ul=2, dl=3), session(app=1, ip=None, ul=None, dl=3)
+    rows = [one, one, one, unknown, unknown, session(app=1, ip=" 10.0.0.1"), session(app=None, ul=None), session(app=None, ul=None)]
+    got = {r["app_type"]: tuple(r)[1:] for r in ops.resent_sessions(frame(spark, rows)).collect()}
+    assert got == {1: (6, 3, 17, 10), None: (2, 1, None, None)}
+
+
+def test_subscriber_profile(spark):
+    rows = [
+        session(region=3, ip="x", app=1, start=0, end=10, ul=1, dl=1),
+        session(region=3, ip="x", app=1, start=0, end=10, ul=1, dl=1),  # a re-sent copy
+        session(region=2, ip="x", app=9, start=5, end=20, ul=2, dl=2),  # overlaps by 5
+        session(region=2, ip="x", app=9, start=20, end=25, ul=None, dl=2),  # touches
+        session(region=0, ip="x", app=None, start=40, end=41, ul=90, dl=0),  # after a pause
+        session(region=0, ip="x", app=4, start=7, end=3, ul=None, dl=0),  # ends before it starts
+        session(region=None, ip="y", app=None, start=None, end=3, ul=None, dl=0),
+        session(region=1, ip=None, app=1),
+        session(region=1, ip="x ", app=4, start=0, end=2, ul=None, dl=0),
+    ]
+    got = {r["user_ip"]: tuple(r)[1:] for r in ops.subscriber_profile(frame(spark, rows), _names(spark).where("app_type != 9")).collect()}
+    assert got == {"x": (6, 98, 26, 2, 1, "name1"), "y": (1, None, 0, None, None, None), "x ": (1, None, 2, 1, 4, "name4")}
