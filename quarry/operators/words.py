@@ -8,7 +8,7 @@ that makes up a third of all tokens is summed per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import tokens
@@ -62,3 +62,20 @@ def corpus_shape(lines: DataFrame, by: str = "source_file", value_col: str = "va
         F.sum(F.size(tokens(value_col))).cast("bigint").alias("n_tokens"),
         F.sum(F.length(v)).cast("bigint").alias("n_chars"),
     )
+
+
+def distinctive_words(lines: DataFrame, by: str = "source_file", value_col: str = "value", k: int = 10) -> DataFrame:
+    """The ``k`` words of each file that set it apart from the others.
+
+    The score is a word's count in the file times the logarithm of all files
+    over those that hold the word, to six decimals; equal scores go by word.
+    The empty word is left out.  Each task keeps its own first ``k`` of a file
+    before rows are moved.
+    """
+    counts = word_count_by(lines, by, value_col).where("word != ''")
+    holding = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_holding"))
+    files = lines.select(by).distinct().count()
+    score = F.round(F.col("count") * F.log(F.lit(float(files)) / F.col("_holding")), 6)
+    w = Window.partitionBy(by).orderBy(F.col("score").desc(), "word")
+    ranked = counts.join(holding, "word").withColumn("score", score).withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.where(F.col("rank") <= k).select(by, "rank", "word", "count", "score")

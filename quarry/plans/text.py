@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import sketches, words
-from quarry.runtime import output_dir, read_table
+from quarry.runtime import output_dir, read_table, written
 from quarry.sources import files
+from quarry.sources.text_files import read_lines
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ WORD_COUNT_SQL = _TOKENS + "SELECT word, count(*) AS count FROM t GROUP BY word"
 
 def word_count_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts as '(word,count)' lines, also written as text part files."""
-    lines = words.pair_lines(words.word_count(_lines(spark, data_dir)))
+    lines = written(words.pair_lines(words.word_count(_lines(spark, data_dir))))
     files.write_lines(lines, output_dir(spark, "word_count_pairs"))
     return lines
 
@@ -50,6 +51,17 @@ def word_count_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 WORD_COUNT_PAIRS_SQL = _TOKENS + "SELECT '(' || word || ',' || CAST(count(*) AS VARCHAR) || ')' AS line FROM t GROUP BY word"
 
 
+def word_count_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Word counts of all text files in the folder ``path``, also saved as '(word,count)' lines.
+
+    A line ends at a line feed, a carriage return or that pair; files are split
+    among tasks, whatever their size.
+    """
+    counts = written(words.word_count(read_lines(spark, path)))
+    files.write_lines(words.pair_lines(counts), output_dir(spark, "word_count_text_files"))
+    return counts
+
+
 def word_count_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts with their share of all tokens and a stable rank."""
     return words.ranked(words.word_count(_lines(spark, data_dir)))
@@ -86,6 +98,19 @@ SELECT source_file, count(*) AS n_lines,
 FROM l GROUP BY source_file
 """
 
+
+def distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that set each text file apart from the rest of the collection."""
+    return words.distinctive_words(_lines(spark, data_dir))
+
+
+DISTINCTIVE_WORDS_SQL = _TOKENS + """
+, c AS (SELECT source_file, word, count(*) AS count FROM t WHERE word <> '' GROUP BY 1, 2),
+s AS (SELECT *, round(count * ln((SELECT count(DISTINCT source_file) FROM corpus_lines) / count(*) OVER (PARTITION BY word)), 6) AS score FROM c),
+r AS (SELECT source_file, CAST(row_number() OVER (PARTITION BY source_file ORDER BY score DESC, word) AS INTEGER) AS rank, word, count, score FROM s)
+SELECT * FROM r WHERE rank <= 10
+"""
+
 # Words at or above 0.1% of all tokens; below 0.09% never returned; estimates within 1%.
 WORD_SHARE, WORD_LOW_SHARE, WORD_REL_ERROR = 0.001, 0.0009, 0.01
 

@@ -72,3 +72,13 @@ def test_word_count_matches_a_python_model_on_the_corpus(spark, sf001):
     want = Counter(w for r in corpus.select("value").collect() for w in java_split_on_space(r["value"]))
     got = {r["word"]: r["count"] for r in words.word_count(corpus).collect()}
     assert got == dict(want)
+
+
+def test_words_that_set_files_apart(spark):
+    # Made-up lines of three files, one of them without any word.
+    rows = [("a", "red red the"), ("a", "  blue"), ("b", "the blue the"), ("b", "zoo ant"), ("c", "   ")]
+    got = words.distinctive_words(spark.createDataFrame(rows, "source_file string, value string"), k=3)
+    found = {(r["source_file"], r["rank"]): (r["word"], r["count"], r["score"]) for r in got.collect()}
+    once, twice = 1.098612, 0.405465  # ln 3 and ln 1.5
+    assert found == {("a", 1): ("red", 2, 2.197225), ("a", 2): ("blue", 1, twice), ("a", 3): ("the", 1, twice),
+                     ("b", 1): ("ant", 1, once), ("b", 2): ("zoo", 1, once), ("b", 3): ("the", 2, 0.81093)}
