@@ -55,6 +55,33 @@ def fit_naive_bayes(df: DataFrame, features: Sequence[str], label: str = "label"
     ).select("class", "feature", "log_prior", "log_weight")
 
 
+def naive_bayes_by_fold(df: DataFrame, features: Sequence[str], fold: str = "fold", label: str = "label",
+                        smoothing: float = 1.0) -> DataFrame:
+    """Out-of-fold predictions: each row by the naive Bayes model of the other folds, as ``prediction``.
+
+    The class counts and feature sums of every fold come from one aggregate and
+    add up to the models of all folds.  Labels are 0 and 1; a tie gives 0.
+    """
+    sums = {"n": F.lit(1.0)} | {f: F.col(f) for f in features}
+    per_fold = df.groupBy(fold).agg(*[
+        F.coalesce(F.sum(F.when(F.col(label) == c, value)), F.lit(0.0)).alias(f"_{name}_{c}") for name, value in sums.items() for c in (0, 1)
+    ])
+    # One row per fold: a handful, so a window over all of them is small.
+    others = Window.partitionBy()
+    rest = {c: F.sum(c).over(others) - F.col(c) for c in per_fold.columns if c != fold}
+    n = rest["_n_0"] + rest["_n_1"]
+
+    def log_odds(name: str) -> Column:
+        weight = [F.log((rest[f"_{name}_{c}"] + smoothing) / (sum((rest[f"_{f}_{c}"] for f in features), F.lit(0.0)) + len(features) * smoothing)) for c in (0, 1)]
+        return weight[1] - weight[0]
+
+    prior = F.log((rest["_n_1"] + smoothing) / (n + 2 * smoothing)) - F.log((rest["_n_0"] + smoothing) / (n + 2 * smoothing))
+    model = per_fold.select(F.col(fold).alias("_fold"), prior.alias("_prior"), *[log_odds(f).alias(f"_odds_{f}") for f in features])
+    score = sum((F.col(f) * F.col(f"_odds_{f}") for f in features), F.col("_prior"))
+    joined = df.join(model, df[fold].eqNullSafe(model["_fold"]))
+    return joined.select(*df.columns, F.when(score > 0, 1.0).otherwise(0.0).alias("prediction"))
+
+
 def naive_bayes_prediction(params: Sequence, features: Sequence[str]) -> Column:
     """Prediction column from collected parameter rows (class, feature, log_prior,
     log_weight): the class with the larger joint log likelihood, ties to 0."""
@@ -82,17 +109,26 @@ class FitError(RuntimeError):
 
 @dataclass
 class LogisticFit:
-    """Weights per model key (a tuple of group values; ``()`` for a single model)."""
+    """Weights per model key (a tuple of group values; ``()`` for a single model).
+
+    ``hessians`` holds the mean loss's second derivatives at the weights, and
+    ``rows`` how many rows (their summed weight) each model was fitted on.
+    """
 
     features: list[str]
     group_cols: list[str]
     weights: dict[tuple, np.ndarray]
     iterations: int = 0
     hessians: dict[tuple, np.ndarray] = field(default_factory=dict)
+    rows: dict[tuple, float] = field(default_factory=dict)
 
     def single(self) -> np.ndarray:
         return self.weights[()]
 
+    def std_errors(self, key: tuple = ()) -> np.ndarray:
+        """Standard errors of an unpenalised model's weights, from the inverse of the summed Hessian."""
+        return np.sqrt(np.diag(np.linalg.inv(self.hessians[key] * self.rows[key])))
+
     def to_frame(self, spark) -> DataFrame:
         """One row per model key and feature with its weight."""
         rows = [(*key, f, float(w[i])) for key, w in self.weights.items() for i, f in enumerate(self.features)]
@@ -136,6 +172,7 @@ def fit_logistic(
     group_cols: Sequence[str] = (),
     weight_col: str | None = None,
     l2: float = 0.0,
+    l2_col: str | None = None,
     max_iter: int = 100,
     tol: float = 1e-10,
 ) -> LogisticFit:
@@ -143,7 +180,8 @@ def fit_logistic(
 
     Minimises (1/n) sum w_i [softplus(x_i . b) - y_i x_i . b] + (l2 / 2) |b|^2
     per group, by damped Newton steps.  ``weight_col`` gives row weights
-    (a weight of 0 removes a row).  Raises :class:`FitError` when a group's
+    (a weight of 0 removes a row).  ``l2_col`` names a group column that holds
+    each model's own penalty, so all candidates are fitted in the same passes.  Raises :class:`FitError` when a group's
     maximum does not exist.
     """
     features = list(features)
@@ -170,6 +208,8 @@ def fit_logistic(
         prev_w: dict[tuple, np.ndarray] = {}
         active = set(keys)
         hessians: dict[tuple, np.ndarray] = {}
+        n_rows: dict[tuple, float] = {}
+        penalties = {k: float(k[group_cols.index(l2_col)]) if l2_col else l2 for k in keys}
         it = 0
         pairs = [(j, k) for j in range(d) for k in range(j, d)]
         while active:
@@ -197,20 +237,20 @@ def fit_logistic(
                 key = tuple(row[g] for g in group_cols)
                 if key not in active:
                     continue
-                w = weights[key]
-                n = float(row["_n"] or 0.0)
+                w, penalty = weights[key], penalties[key]
+                n_rows[key] = n = float(row["_n"] or 0.0)
                 if n <= 0:
                     raise FitError(f"model {key} has no training rows")
-                obj = float(row["_loss"]) / n + 0.5 * l2 * float(w @ w)
+                obj = float(row["_loss"]) / n + 0.5 * penalty * float(w @ w)
                 if key in prev_obj and obj > prev_obj[key] + 1e-12 * (1 + abs(prev_obj[key])):
                     # The last step overshot: go half way back and re-evaluate.
                     weights[key] = 0.5 * (prev_w[key] + w)
                     continue
-                g = np.array([float(row[f"_g{j}"]) for j in range(d)]) / n - l2 * w
+                g = np.array([float(row[f"_g{j}"]) for j in range(d)]) / n - penalty * w
                 h = np.zeros((d, d))
                 for j, k in pairs:
                     h[j, k] = h[k, j] = float(row[f"_h{j}_{k}"]) / n
-                h += l2 * np.eye(d)
+                h += penalty * np.eye(d)
                 if not np.all(np.isfinite(h)) or np.linalg.cond(h) > 1e13:
                     raise FitError(
                         f"features are rank-deficient or the classes are separable for model {key}; "
@@ -227,21 +267,30 @@ def fit_logistic(
                     active.discard(key)
         if not user_groups:
             weights = {(): weights[(0,)]}
-            hessians = {(): h for h in hessians.values()}
-        return LogisticFit(features, user_groups, weights, it, hessians)
+            hessians, n_rows = ({(): v for v in found.values()} for found in (hessians, n_rows))
+        return LogisticFit(features, user_groups, weights, it, hessians, n_rows)
     finally:
         data.unpersist()
 
 
+def _with_score(df: DataFrame, eta: Column, score_col: str, loss_col: str | None, label: str) -> DataFrame:
+    added = {score_col: _sigmoid(eta)}
+    if loss_col:
+        added[loss_col] = _softplus(eta) - F.col(label) * eta
+    return df.withColumns(added)
+
+
 def logistic_score(df: DataFrame, fit: LogisticFit, score_col: str = "score",
-                   key_cols: Sequence[str] | None = None) -> DataFrame:
+                   key_cols: Sequence[str] | None = None, loss_col: str | None = None,
+                   label: str = "label") -> DataFrame:
     """Add the probability of class 1.  With grouped models, rows are matched to
-    their model by ``key_cols`` (default: the fit's group columns)."""
+    their model by ``key_cols`` (default: the fit's group columns).  ``loss_col``
+    adds each row's log loss."""
     features = fit.features
     if not fit.group_cols:
         w = fit.single()
         eta = sum((F.col(f) * F.lit(float(w[i])) for i, f in enumerate(features)), F.lit(0.0))
-        return df.withColumn(score_col, _sigmoid(eta))
+        return _with_score(df, eta, score_col, loss_col, label)
     keys = list(key_cols or fit.group_cols)
     spark = df.sparkSession
     types = {g: df.schema[k].dataType for g, k in zip(fit.group_cols, keys)}
@@ -255,7 +304,7 @@ def logistic_score(df: DataFrame, fit: LogisticFit, score_col: str = "score",
         cond = c if cond is None else cond & c
     joined = df.join(right, cond, "left")
     eta = sum((F.col(f) * F.col(f"_w_{f}") for f in features), F.lit(0.0))
-    out = joined.withColumn(score_col, _sigmoid(eta))
+    out = _with_score(joined, eta, score_col, loss_col, label)
     return out.drop(*[f"_key_{i}" for i in range(len(keys))], *[f"_w_{f}" for f in features])
 
 
@@ -266,6 +315,21 @@ def weights_frame(spark, fit: LogisticFit) -> DataFrame:
                                  "feature string, weight double")
 
 
+def save_logistic(spark, fit: LogisticFit, path: str, fills: dict[str, float] | None = None) -> None:
+    """Write a single model to a new folder: feature, its place, weight, and the value for a missing one."""
+    w, fills = fit.single(), fills or {}
+    rows = [(i, f, float(w[i]), fills.get(f)) for i, f in enumerate(fit.features)]
+    spark.createDataFrame(rows, "place int, feature string, weight double, fill double").coalesce(1).write.mode("errorifexists").parquet(path)
+
+
+def score_with_saved(df: DataFrame, path: str, score_col: str = "score") -> DataFrame:
+    """Add the probability of class 1 by a model from :func:`save_logistic`; missing features take their saved fill."""
+    saved = df.sparkSession.read.parquet(path).orderBy("place").collect()
+    fit = LogisticFit([f"_x{r.place}" for r in saved], [], {(): np.array([r.weight for r in saved])})
+    filled = df.withColumns({f"_x{r.place}": F.coalesce(F.col(r.feature), F.lit(r.fill)) for r in saved})
+    return logistic_score(filled, fit, score_col).drop(*fit.features)
+
+
 # --- random forest -------------------------------------------------------------------
 
 

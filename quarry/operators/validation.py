@@ -3,9 +3,9 @@
 Splits hash each row id with a seed (``hash_uniform``), so a row's split
 depends only on its id and the seed, never on order or partitioning.
 
-Several holdouts or all k folds are fitted at once: rows are replicated
-once per model they train (a narrow ``explode`` over a constant-size list)
-and :func:`quarry.operators.models.fit_logistic` fits every model key in the
+Several holdouts or all k folds are fitted at once: counts of equal rows are
+replicated once per model they train (a narrow ``explode`` over a constant-size
+list) and :func:`quarry.operators.models.fit_logistic` fits every model key in the
 same aggregation passes.
 
 Leave-one-out is done per distinct (features, label) pattern: equal rows give
@@ -25,6 +25,7 @@ equal folds, so there are as many models as patterns, not rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations_with_replacement, permutations
 
 import numpy as np
@@ -33,7 +34,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import hash_uniform, to_label
-from quarry.operators.models import FitError, LogisticFit, fit_logistic, logistic_score
+from quarry.operators.models import (
+    FitError,
+    LogisticFit,
+    fit_logistic,
+    fit_random_forest,
+    forest_votes,
+    logistic_score,
+    naive_bayes_by_fold,
+)
 from quarry.runtime import checkpoint
 
 
@@ -94,20 +103,73 @@ def holdouts(df: DataFrame, features: Sequence[str], test_shares: Sequence[float
     )
 
 
+def without_own_fold(patterns: DataFrame, folds: int | Column, fold: str = "fold", whole: bool = False) -> DataFrame:
+    """Copies of grouped examples for every model they train: all ``target`` folds but their own.
+
+    With ``whole`` they also train a model of all rows, whose ``target`` is -1.
+    """
+    last = F.lit(folds) - 1 if isinstance(folds, int) else folds - 1
+    targets = F.filter(F.sequence(F.lit(-1 if whole else 0), last), lambda t: t != F.col(fold))
+    return patterns.withColumn("target", F.explode(targets))
+
+
 def k_fold(df: DataFrame, features: Sequence[str], ks: Sequence[int] = (3, 5, 10), seed: int = 17,
            id_col: str = "id", label: str = "label") -> DataFrame:
     """Real k-fold cross-validation for every k: each row is scored by the model
-    fitted on the other folds of its k.  All sum(ks) models train together."""
-    rows = df.withColumn("k", F.explode(F.array(*[F.lit(int(k)) for k in ks])))
-    u = hash_uniform(id_col, F.concat(F.lit(f"{seed}/k"), F.col("k").cast("string")))
-    rows = rows.withColumn("fold", F.least(F.floor(u * F.col("k")), F.col("k") - 1).cast("int"))
-    # A row trains every model of its k except its own fold's.
-    targets = F.filter(F.sequence(F.lit(0), F.col("k") - 1), lambda t: t != F.col("fold"))
-    train = rows.withColumn("target", F.explode(targets))
-    fit = fit_logistic(train, features, label, group_cols=["k", "target"])
+    fitted on the other folds of its k.  All sum(ks) models train together, on
+    counts of equal examples, which are grouped before they are copied."""
+
+    def fold(k: int) -> Column:
+        return F.least(F.floor(hash_uniform(id_col, f"{seed}/k{k}") * k), F.lit(k - 1)).cast("int")
+
+    placed = df.withColumns({f"_fold_{k}": fold(k) for k in ks})
+    of_ks = F.explode(F.array(*[F.struct(F.lit(int(k)).alias("k"), F.col(f"_fold_{k}").alias("fold")) for k in ks]))
+    patterns = placed.groupBy(*features, label, *[f"_fold_{k}" for k in ks]).agg(F.count(F.lit(1)).alias("_n"))
+    grouped = patterns.select(*features, label, "_n", of_ks.alias("_of")).select(*features, label, "_n", "_of.*")
+    train = without_own_fold(grouped, F.col("k"))
+    fit = fit_logistic(train, features, label, group_cols=["k", "target"], weight_col="_n")
+    rows = placed.select(*df.columns, of_ks.alias("_of")).select(*df.columns, "_of.*")
     scored = logistic_score(rows, fit, key_cols=["k", "fold"])
-    return scored.select(F.col("k").cast("int"), id_col, "fold", label, "score",
-                         to_label("score").alias("prediction"))
+    return scored.select("k", id_col, "fold", label, "score", to_label("score").alias("prediction"))
+
+
+def penalty_search(df: DataFrame, features: Sequence[str], penalties: Sequence[float], folds: int = 5, fold: str = "fold",
+                   label: str = "label") -> DataFrame:
+    """Mean held-out log loss of each L2 penalty, and its weights on all rows.
+
+    ``fold`` holds each row's fold, from 0.  The models of all penalties and
+    folds are fitted in the same passes over counts of equal examples.
+    Returns lambda, log_loss, is_best (the smallest loss; of equal ones the
+    largest penalty) and a ``w_`` column per feature.
+    """
+    patterns = df.groupBy(fold, *features, label).agg(F.count(F.lit(1)).alias("_n"))
+    tried = checkpoint(patterns.withColumn("lambda", F.explode(F.array(*[F.lit(float(p)) for p in penalties]))))
+    fit = fit_logistic(without_own_fold(tried, folds, fold, whole=True), features, label, ["lambda", "target"], "_n", l2_col="lambda")
+    scored = logistic_score(tried, fit, key_cols=["lambda", fold], loss_col="_loss", label=label)
+    losses = scored.groupBy("lambda").agg((F.sum(F.col("_n") * F.col("_loss")) / F.sum("_n")).alias("log_loss")).collect()
+    best = min(losses, key=lambda r: (r["log_loss"], -r["lambda"]), default=None)
+    rows = [(r["lambda"], r["log_loss"], r is best, *map(float, fit.weights[r["lambda"], -1])) for r in losses]
+    weights = ", ".join(f"w_{f} double" for f in features)
+    return df.sparkSession.createDataFrame(rows, f"lambda double, log_loss double, is_best boolean, {weights}")
+
+
+def compare_classifiers(df: DataFrame, features: Sequence[str], folds: int = 5, fold: str = "fold", id_col: str = "id",
+                        label: str = "label") -> DataFrame:
+    """Out-of-fold 0/1 predictions of naive Bayes, logistic regression and a random forest on the same folds.
+
+    One row per model and input row: model, ``id_col``, ``fold``, ``label``, prediction.
+    """
+    patterns = df.groupBy(fold, *features, label).agg(F.count(F.lit(1)).alias("_n"))
+    fit = fit_logistic(without_own_fold(patterns, folds, fold), features, label, ["target"], "_n")
+    found = {
+        "naive_bayes": naive_bayes_by_fold(df, features, fold, label),
+        "logistic": logistic_score(df, fit, key_cols=[fold]).withColumn("prediction", to_label("score")),
+    }
+    parts = [rows.withColumn("model", F.lit(name)) for name, rows in found.items()]
+    for own in range(folds):
+        forest = fit_random_forest(df.where(F.col(fold) != own), features, label)
+        parts.append(forest_votes(forest, df.where(F.col(fold) == own), features).withColumn("model", F.lit("random_forest")))
+    return reduce(DataFrame.union, [p.select("model", id_col, fold, label, "prediction") for p in parts])
 
 
 # --- leave-one-out -------------------------------------------------------------------

@@ -15,8 +15,15 @@ from pyspark.sql import functions as F
 
 from quarry.functions import to_label
 from quarry.operators import metrics, models, validation
-from quarry.plans.classifier_inputs import PARSE_ADMISSIONS_SQL, admission_lines, admissions, passengers
-from quarry.runtime import output_dir
+from quarry.plans.classifier_inputs import (
+    PARSE_ADMISSIONS_SQL,
+    admission_lines,
+    admissions,
+    classify_and_write,
+    passenger_lines,
+    passengers,
+)
+from quarry.runtime import output_dir, written
 from quarry.sources import csv_lines, files
 from quarry.sources.csv_lines import ADMISSION_FEATURES, PASSENGER_FEATURES
 
@@ -217,8 +224,7 @@ def _holdout_files(spark: SparkSession, job: str, rows: DataFrame, items: Sequen
 
 def passenger_repeated_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded holdouts with test shares 0.33, 0.2 and 0.1, fitted together, one metrics file each."""
-    rows = validation.holdouts(passengers(spark, data_dir), PASSENGER_FEATURES, (0.33, 0.2, 0.1), SEED)
-    rows = rows.persist()
+    rows = written(validation.holdouts(passengers(spark, data_dir), PASSENGER_FEATURES, (0.33, 0.2, 0.1), SEED))
     _holdout_files(spark, "passenger_repeated_holdout", rows,
                    ["train", "test", "auc", "accuracy", "precision", "tpr", "tnr", "fpr", "fnr"])
     return rows
@@ -226,15 +232,14 @@ def passenger_repeated_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passenger_holdout_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded holdouts with test shares 0.33, 0.2, 0.1 and 1/724, with PR-area metrics files."""
-    rows = validation.holdouts(passengers(spark, data_dir), PASSENGER_FEATURES, (0.33, 0.2, 0.1, 1 / 724), SEED)
-    rows = rows.persist()
+    rows = written(validation.holdouts(passengers(spark, data_dir), PASSENGER_FEATURES, (0.33, 0.2, 0.1, 1 / 724), SEED))
     _holdout_files(spark, "passenger_holdout_shares", rows, ["train", "test", "auc", "accuracy", "pr_area"])
     return rows
 
 
 def passenger_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-fold cross-validation for k = 3, 5, 10 with out-of-fold scores, and a per-k summary."""
-    rows = validation.k_fold(passengers(spark, data_dir), PASSENGER_FEATURES, (3, 5, 10), SEED).persist()
+    rows = written(validation.k_fold(passengers(spark, data_dir), PASSENGER_FEATURES, (3, 5, 10), SEED))
     counts = metrics.with_ratios(metrics.confusion_counts(
         rows.select("k", F.col("label").cast("int").alias("label"), "score"), ["k"]))
     counts.withColumn("auc", metrics.hard_auc(counts)).coalesce(1).write.mode("errorifexists") \
@@ -244,7 +249,7 @@ def passenger_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def passenger_leave_one_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passenger scored by the model fitted on all others, with pooled metrics written."""
-    rows = validation.leave_one_out(passengers(spark, data_dir), PASSENGER_FEATURES).persist()
+    rows = written(validation.leave_one_out(passengers(spark, data_dir), PASSENGER_FEATURES))
     scored = rows.select(F.col("id").alias("fold"), F.col("label").cast("int").alias("label"), "score")
     per_fold = metrics.confusion_counts(scored, ["fold"])
     per_fold = per_fold.withColumn("_auc", metrics.hard_auc(per_fold))
@@ -262,3 +267,57 @@ def passenger_leave_one_out(spark: SparkSession, data_dir: str) -> DataFrame:
 def passenger_leave_one_out_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-step leave-one-out scores from a single full fit, for data too large for refits."""
     return validation.leave_one_out_approx(passengers(spark, data_dir), PASSENGER_FEATURES)
+
+
+# --- saved models, penalties and comparisons ---------------------------------------------
+
+
+def passenger_scores_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the survival model, save it, and score every valid passenger line with the saved model.
+
+    Lines without an age take the mean age of the fitted ones; invalid lines go to quarantine.
+    """
+    out = classify_and_write(spark, csv_lines.classify_passengers(passenger_lines(spark, data_dir)), "passenger_scores_all")
+    valid = spark.read.parquet(f"{out}/lines").where(F.col("status").isin("example", "missing_age"))
+    examples = valid.where(F.col("status") == "example")
+    fit = models.fit_logistic(examples, PASSENGER_FEATURES)
+    models.save_logistic(spark, fit, f"{out}/model", {"age": examples.agg(F.avg("age")).collect()[0][0]})
+    scored = models.score_with_saved(valid, f"{out}/model")
+    return scored.select(F.col("line_no").alias("id"), "passenger_id", F.col("age").isNotNull().alias("age_known"), "score")
+
+
+PENALTIES = (0.001, 0.01, 0.1, 1.0)
+FOLDS = 5
+
+
+def _folded_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return written(admissions(spark, data_dir).withColumn("fold", F.pmod("id", F.lit(FOLDS)).cast("int")))
+
+
+def ridge_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out log loss of four ridge penalties of the admissions model, and the weights each gives on all rows."""
+    return validation.penalty_search(_folded_admissions(spark, data_dir), ADMISSION_FEATURES, PENALTIES, FOLDS)
+
+
+def admissions_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three classifiers cross-validated on the same five folds of the admissions, with a file of their pooled metrics."""
+    rows = written(validation.compare_classifiers(_folded_admissions(spark, data_dir), ADMISSION_FEATURES, FOLDS))
+    counts = metrics.with_ratios(metrics.confusion_counts(rows, ["model"], F.col("prediction")))
+    scores = counts.select("model", "accuracy", "precision", metrics.hard_auc(counts).alias("auc"))
+    (scores.coalesce(1).sortWithinPartitions(F.col("accuracy").desc(), "model").write.mode("errorifexists")
+     .option("header", True).csv(output_dir(spark, "admissions_model_comparison")))
+    return rows
+
+
+def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights of both logistic models with standard errors, z values and odds ratios with 95 percent limits."""
+    rows = []
+    for model, df, features in (("admissions", admissions(spark, data_dir), ADMISSION_FEATURES),
+                                ("passengers", passengers(spark, data_dir), PASSENGER_FEATURES)):
+        fit = models.fit_logistic(df, features)
+        rows += [(model, f, float(w), float(e)) for f, w, e in zip(features, fit.single(), fit.std_errors(), strict=True)]
+    weight, error = F.col("weight"), F.col("std_error")
+    return spark.createDataFrame(rows, "model string, feature string, weight double, std_error double").select(
+        "*", (weight / error).alias("z_value"), F.exp(weight).alias("odds_ratio"),
+        F.exp(weight - 1.96 * error).alias("odds_low"), F.exp(weight + 1.96 * error).alias("odds_high"),
+    )

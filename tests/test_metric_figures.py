@@ -109,3 +109,32 @@ def test_six_decimals_round_half_up(spark):
     df = spark.createDataFrame([(1 / 128,), (2 / 3,), (1.0,), (0.0,)], "x double")
     got = [r[0] for r in df.select(metrics.six_decimals(F.col("x"))).collect()]
     assert got == ["0.007813", "0.666667", "1.000000", "0.000000"]
+
+
+#: Made-up scores of one model; at 0.5 they give two hits, one false alarm, one miss and one right rejection.
+SCORED = [("m", 1, 0.9), ("m", 0, 0.8), ("m", 1, 0.8), ("m", 1, 0.3), ("m", 0, 0.1)]
+
+
+def test_matrix_and_recall_by_hand(spark):
+    df = spark.createDataFrame(SCORED, "model_name string, label int, score double")
+    assert sorted(tuple(r) for r in metrics.confusion_matrix(df).collect()) == [("m", 0, 0, 1), ("m", 0, 1, 1), ("m", 1, 0, 1), ("m", 1, 1, 2)]
+    assert sorted(tuple(r) for r in metrics.class_recall(df).collect()) == [("m", 0, 2, 0.5), ("m", 1, 3, pytest.approx(2 / 3))]
+
+
+def test_thresholds_and_curves_by_hand(spark):
+    th = metrics.thresholds(spark.createDataFrame(SCORED, "model_name string, label int, score double"), ["model_name"])
+    found = metrics.threshold_metrics(th, ["model_name"]).orderBy(F.col("threshold").desc()).collect()
+    # threshold, hits, false alarms, precision, recall, F1 and F2, worked out as fractions.
+    want = [(0.9, 1, 0, 1, 1 / 3, 1 / 2, 5 / 13), (0.8, 2, 1, 2 / 3, 2 / 3, 2 / 3, 2 / 3), (0.3, 3, 1, 3 / 4, 1, 6 / 7, 15 / 16), (0.1, 3, 2, 3 / 5, 1, 3 / 4, 15 / 17)]
+    assert [tuple(r)[1:] for r in found] == [pytest.approx(w) for w in want]
+    roc = metrics.roc_points(th, ["model_name"]).orderBy("point").collect()
+    assert [(r["fpr"], r["tpr"]) for r in roc] == [pytest.approx(w) for w in [(0, 0), (0, 1 / 3), (1 / 2, 2 / 3), (1 / 2, 1), (1, 1), (1, 1)]]
+    pr = metrics.pr_points(th, ["model_name"]).orderBy("point").collect()
+    assert [(r["recall"], r["precision"]) for r in pr] == [pytest.approx(w) for w in [(0, 1), (1 / 3, 1), (2 / 3, 2 / 3), (1, 3 / 4), (1, 3 / 5)]]
+
+
+def test_metric_files_hold_the_lines_in_order(spark, scratch):
+    from quarry.sources import files
+
+    files.write_metric_lines(spark, f"{scratch}/metrics", [("train", 7), ("auc", "0.500000"), ("precision", None)])
+    assert [r[0] for r in spark.read.text(f"{scratch}/metrics").collect()] == ["train: 7", "auc: 0.500000", "precision: null"]

@@ -245,3 +245,75 @@ def test_leave_one_out_reports_a_refit_without_a_maximum(spark):
     df = spark.createDataFrame(rows, "id bigint, label double, x1 double, x2 double, x3 double")
     with pytest.raises(models.FitError):
         validation.leave_one_out(df, FEATURES)
+
+
+def test_every_penalty_and_fold_is_fitted(spark):
+    x, y = made_up_examples(200)
+    df = frame(spark, x, y).withColumn("fold", (F.col("id") % 4).cast("int"))
+    penalties, folds = (0.01, 0.3, 2.0), np.arange(1, 201) % 4
+    got = {r["lambda"]: r for r in validation.penalty_search(df, FEATURES, penalties, 4).collect()}
+    want = {}
+    for penalty in penalties:
+        losses = np.zeros(200)
+        for own in range(4):
+            eta = x[folds == own] @ newton(x[folds != own], y[folds != own], penalty)
+            losses[folds == own] = np.logaddexp(0, eta) - y[folds == own] * eta
+        want[penalty] = losses.mean()
+        assert got[penalty]["log_loss"] == pytest.approx(want[penalty], rel=1e-8)
+        assert np.allclose([got[penalty][f"w_{f}"] for f in FEATURES], newton(x, y, penalty), rtol=1e-7)
+    assert [p for p in penalties if got[p]["is_best"]] == [min(want, key=want.get)]
+
+
+def test_coefficient_errors_match_the_inverse_hessian(spark):
+    x, y = made_up_examples()
+    fit = models.fit_logistic(frame(spark, x, y), FEATURES)
+    w = newton(x, y)
+    p = 1 / (1 + np.exp(-x @ w))
+    assert np.allclose(fit.std_errors(), np.sqrt(np.diag(np.linalg.inv((x * (p * (1 - p))[:, None]).T @ x))), rtol=1e-7)
+
+
+def test_saved_model_scores_rows_without_a_value(spark, scratch):
+    x, y = made_up_examples()
+    df = frame(spark, x, y)
+    fit = models.fit_logistic(df, FEATURES)
+    models.save_logistic(spark, fit, f"{scratch}/model", {"x3": 12.5})
+    gappy = df.withColumn("x3", F.when(F.col("id") % 2 == 0, F.col("x3")))
+    scored = models.score_with_saved(gappy, f"{scratch}/model")
+    assert scored.columns == [*df.columns, "score"]
+    filled = np.where(np.arange(1, len(y) + 1) % 2 == 0, x[:, 2], 12.5)
+    want = 1 / (1 + np.exp(-np.column_stack([x[:, :2], filled]) @ newton(x, y)))
+    assert np.allclose([r["score"] for r in scored.orderBy("id").collect()], want, rtol=1e-8)
+
+
+def test_classifiers_predict_what_they_have_not_seen(spark):
+    x, y = made_up_examples(240)
+    x[:, 1] = x[:, 1] > 0  # counts, as naive Bayes takes them
+    df = frame(spark, x, y).withColumn("fold", (F.col("id") % 3).cast("int"))
+    rows = validation.compare_classifiers(df, FEATURES, 3).collect()
+    assert len(rows) == len({(r["model"], r["id"]) for r in rows}) == 3 * 240
+    found = {(r["model"], r["id"]): r["prediction"] for r in rows}
+    fold = np.arange(1, 241) % 3
+    for own in range(3):
+        seen, sums = fold != own, {}
+        for c in (0, 1):
+            s = x[seen & (y == c)].sum(axis=0)
+            sums[c] = np.log((s + 1) / (s.sum() + 3)), np.log(((seen & (y == c)).sum() + 1) / (seen.sum() + 2))
+        w = newton(x[seen], y[seen])
+        for i in np.flatnonzero(~seen):
+            scores = [sums[c][1] + x[i] @ sums[c][0] for c in (0, 1)]
+            assert found["naive_bayes", i + 1] == float(scores[1] > scores[0])
+            assert found["logistic", i + 1] == float(x[i] @ w >= 0)
+    assert np.mean([found["random_forest", i + 1] == y[i] for i in range(240)]) > 0.55
+
+
+def test_k_fold_scores_match_refits(spark):
+    x, y = made_up_examples()
+    df = frame(spark, x, y)
+    got = {(r["k"], r["id"]): (r["fold"], r["score"]) for r in validation.k_fold(df, FEATURES, (2, 3)).collect()}
+    assert len(got) == 2 * len(y)
+    for k in (2, 3):
+        folds = np.array([got[k, i + 1][0] for i in range(len(y))])
+        for own in range(k):
+            w = newton(x[folds != own], y[folds != own])
+            scores = [got[k, i + 1][1] for i in np.flatnonzero(folds == own)]
+            assert np.allclose(scores, 1 / (1 + np.exp(-x[folds == own] @ w)), rtol=1e-7)
