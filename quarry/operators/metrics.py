@@ -222,3 +222,38 @@ def metric_lines(counts: DataFrame, group_cols: Sequence[str] = ("model_name",))
     arr = F.array(*[F.struct(F.lit(i + 1).alias("line_no"), F.concat(F.lit(f"{name}: "), v).alias("line"))
                     for i, (name, v) in enumerate(items)])
     return r.select(*group_cols, F.inline(arr))
+
+
+def calibration(scored: DataFrame, group: str = "model_name", bins: int = 10) -> DataFrame:
+    """Mean score beside the share of positives, per ``group`` and score range.
+
+    Range b runs from b/bins (included) to (b + 1)/bins (excluded), the last
+    one to 1; scores outside 0 to 1 are left out.  Scores are held against the
+    limits themselves, as a product like 0.29 * 100 can fall short of its range.
+    """
+    score = F.col("score")
+    place = sum(((score >= F.lit(b / bins)).cast("int") for b in range(1, bins)), F.lit(0))
+    return scored.where(score.between(0, 1)).groupBy(group, place.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"), F.avg((F.col("label") == 1).cast("int")).alias("observed")
+    )
+
+
+def compare_pairs(scored: DataFrame, group: str = "model_name", example: str = "example_id") -> DataFrame:
+    """Every two models on the examples both have scored.
+
+    An example is first written as the list of its models and whether each was
+    right.  There are few different lists, so models are paired within those and
+    not within examples.  ``z`` is the difference in standard errors (McNemar),
+    NULL if the models are right and wrong together.
+    """
+    right = F.struct(F.col(group).alias("model"), (predicted() == F.col("label")).alias("right"))
+    lists = scored.groupBy(example).agg(F.sort_array(F.collect_list(right)).alias("models")).groupBy("models").agg(F.count(F.lit(1)).alias("n"))
+    first = lists.select("n", "models", F.explode("models").alias("a"))
+    pairs = first.select("n", "a", F.explode("models").alias("b")).where("a.model < b.model")
+    n, a, b = F.col("n"), F.col("a.right"), F.col("b.right")
+    sums = pairs.groupBy(F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b")).agg(
+        F.sum("n").alias("n"), F.sum(F.when(a, n).otherwise(0)).alias("_a"), F.sum(F.when(b, n).otherwise(0)).alias("_b"),
+        F.sum(F.when(a & ~b, n).otherwise(0)).alias("only_a"), F.sum(F.when(b & ~a, n).otherwise(0)).alias("only_b"),
+    )
+    z = F.try_divide((F.col("only_a") - F.col("only_b")).cast("double"), F.sqrt(F.col("only_a") + F.col("only_b")))
+    return sums.select("model_a", "model_b", "n", ratio("_a", "n").alias("accuracy_a"), ratio("_b", "n").alias("accuracy_b"), "only_a", "only_b", z.alias("z"))

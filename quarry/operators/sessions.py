@@ -283,13 +283,12 @@ def table_shape(sessions: DataFrame) -> DataFrame:
 
 # --- all reports in one scan -----------------------------------------------
 
-_SET_REGION, _SET_APP, _SET_SUB, _SET_DOMAIN, _SET_ALL = "region", "app", "sub", "domain", "all"
+_SET_REGION, _SET_APP, _SET_SUB, _SET_DOMAIN = "region", "app", "sub", "domain"
 
 
 def grouped_sums(sessions: DataFrame) -> DataFrame:
     """Traffic and duration sums for every region, app type, (app type,
-    sub-type) and cut host, plus the grand total, from a single scan using
-    grouping sets.
+    sub-type) and cut host, from a single scan using grouping sets.
 
     Output: ``grouping`` (which set), the four keys, ``traffic``, ``duration``.
     """
@@ -298,7 +297,7 @@ def grouped_sums(sessions: DataFrame) -> DataFrame:
         traffic().alias("_traffic"), duration().alias("_duration"),
     )
     grouped = prepared.groupingSets(
-        [["region"], ["app_type"], ["app_type", "app_sub_type"], ["domain_key"], []],
+        [["region"], ["app_type"], ["app_type", "app_sub_type"], ["domain_key"]],
         "region", "app_type", "app_sub_type", "domain_key",
     ).agg(
         F.sum("_traffic").alias("traffic"),
@@ -311,7 +310,6 @@ def grouped_sums(sessions: DataFrame) -> DataFrame:
         .when(F.col("_gid") == 0b1011, F.lit(_SET_APP))
         .when(F.col("_gid") == 0b1001, F.lit(_SET_SUB))
         .when(F.col("_gid") == 0b1110, F.lit(_SET_DOMAIN))
-        .when(F.col("_gid") == 0b1111, F.lit(_SET_ALL))
     )
     return grouped.withColumn("grouping", which).drop("_gid")
 
@@ -381,48 +379,33 @@ def all_reports(sessions: DataFrame) -> DataFrame:
     return union([users, coded, hosts.select("report", "key", "value", "rank")])
 
 
-RECONCILE_CHECKS = [
-    "app_domain_traffic",
-    "app_domain_time",
-    "im_app1_traffic",
-    "im_app1_time",
-    "region_whole_traffic",
-    "region_whole_time",
-]
-
-
-def reconcile_totals(sessions: DataFrame) -> DataFrame:
-    """Cross-checks between the report totals and the table.
+def reconcile_totals(reports: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Cross-checks between the finished reports of :func:`all_reports` and the table.
 
     One row per check with ``left``, ``right`` and ``holds`` (equal, NULLs
-    taken as 0).  All sums are exact 64-bit integers from one grouping-sets
-    scan, so a failed check means a report lost or double-counted rows.
+    taken as 0).  Reports are held against each other and against plain sums over
+    the table, all in exact 64-bit integers, so a report that lost or
+    double-counted a group fails.
     """
-    s = grouped_sums(sessions)
-    g = F.col("grouping")
-
-    def total(measure: str, cond: Column) -> Column:
-        return F.coalesce(F.sum(F.when(cond, F.col(measure))), F.lit(0)).cast("bigint")
-
-    im1 = F.col("app_type") == MESSAGING
-    region_known = F.col("region") != 0
-    region_unknown = F.col("region").isNull() | (F.col("region") == 0)
-    sides = {}
-    for m, suffix in (("traffic", "traffic"), ("duration", "time")):
-        sides[f"app_domain_{suffix}"] = (total(m, g == _SET_APP), total(m, g == _SET_DOMAIN))
-        sides[f"im_app1_{suffix}"] = (total(m, (g == _SET_SUB) & im1), total(m, (g == _SET_APP) & im1))
-        sides[f"region_whole_{suffix}"] = (
-            total(m, (g == _SET_REGION) & region_known) + total(m, (g == _SET_REGION) & region_unknown),
-            total(m, g == _SET_ALL),
-        )
-    cols = []
-    for name in RECONCILE_CHECKS:
-        left, right = sides[name]
-        cols += [left.alias(f"{name}__l"), right.alias(f"{name}__r")]
-    wide = s.agg(*cols)
-    stack = ", ".join(f"'{n}', `{n}__l`, `{n}__r`" for n in RECONCILE_CHECKS)
-    long = wide.selectExpr(f"stack({len(RECONCILE_CHECKS)}, {stack}) as (check, left, right)")
-    return long.withColumn("holds", F.coalesce(F.col("left"), F.lit(0)) == F.coalesce(F.col("right"), F.lit(0)))
+    unknown = F.col("region").isNull() | (F.col("region") == 0)
+    names = {"traffic": traffic(), "time": duration()}
+
+    def total(value: Column, where: Column | None = None) -> Column:
+        return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0)).cast("bigint")
+
+    table = sessions.agg(*[total(m).alias(f"whole_{n}") for n, m in names.items()],
+                         *[total(m, unknown).alias(f"unknown_{n}") for n, m in names.items()]).collect()[0]
+    of = {f"{r}_{n}": F.col("report") == f"{r}_{n}" for r in ("app", "domain", "im", "region") for n in names}
+    found = reports.agg(*[total(F.col("value"), where).alias(name) for name, where in of.items()],
+                        *[total(F.col("value"), of[f"app_{n}"] & (F.col("key") == str(MESSAGING))).alias(f"app1_{n}") for n in names]).collect()[0]
+    rows = []
+    for n in names:
+        rows += [
+            (f"app_domain_{n}", found[f"app_{n}"], found[f"domain_{n}"]),
+            (f"im_app1_{n}", found[f"im_{n}"], found[f"app1_{n}"]),
+            (f"region_whole_{n}", found[f"region_{n}"] + table[f"unknown_{n}"], table[f"whole_{n}"]),
+        ]
+    return sessions.sparkSession.createDataFrame([(*r, r[1] == r[2]) for r in rows], "check string, left bigint, right bigint, holds boolean")
 
 
 def region_app_traffic(sessions: DataFrame) -> DataFrame:
@@ -436,6 +419,18 @@ def region_app_traffic(sessions: DataFrame) -> DataFrame:
     return report.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+HOUR = 3_600_000
+
+
+def region_hours(sessions: DataFrame) -> DataFrame:
+    """Sessions and traffic per known region and hour they start in (UTC, in milliseconds), ranked within each region."""
+    hour = F.col("start_time") - F.pmod("start_time", F.lit(HOUR))
+    started = known_regions(sessions).where("start_time is not null")
+    report = started.groupBy("region", hour.alias("hour_start")).agg(F.count(F.lit(1)).alias("sessions"), F.sum(traffic()).alias("traffic"))
+    w = Window.partitionBy("region").orderBy(*report_order("traffic", "hour_start"))
+    return report.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
 def domain_users(sessions: DataFrame) -> DataFrame:
     """Distinct subscriber addresses per host string cut to 30 characters, ranked."""
     report = sessions.groupBy(cut("domain_name").alias("domain_name")).agg(

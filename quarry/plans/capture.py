@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import sessions as session_ops
-from quarry.runtime import checkpoint, output_dir, read_table
+from quarry.runtime import checkpoint, output_dir, read_table, written
 from quarry.sources import capture, files, incremental, text_files
 
 SESSION_TABLE, EXTRACT_TABLE = "session_table", "session_extract"
@@ -197,6 +197,7 @@ def session_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
     series = parts[0]
     for p in parts[1:]:
         series = series.unionByName(p)
+    series = written(series)
     out = output_dir(spark, "session_chart_data")
     (series.orderBy("chart", "rank").write.partitionBy("chart").mode("errorifexists")
      .option("header", True).csv(out))
@@ -244,3 +245,20 @@ def capture_incremental_load(spark: SparkSession, data_dir: str, root: str | Non
 
 
 CAPTURE_INCREMENTAL_LOAD_SQL = _SESSION_ROWS_SQL
+
+
+def capture_daily_rollup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Traffic and time per day, region and application, kept current as capture files arrive.
+
+    Each run counts only the files that ``root``, the folder of earlier runs, has not counted yet.
+    """
+    root = root or output_dir(spark, "capture_daily_rollup")
+    incremental.load_new_files(_lines(spark, data_dir), root, stored=capture.daily_sums)
+    return incremental.read_daily(spark, root)
+
+
+CAPTURE_DAILY_ROLLUP_SQL = f"""
+SELECT start_time - ((start_time % 86400000) + 86400000) % 86400000 AS day_start, region, app_type, count(*) AS sessions,
+       CAST(sum(CAST(dl_data AS BIGINT) + ul_data) AS BIGINT) AS traffic, CAST(sum(end_time - start_time) AS BIGINT) AS duration
+FROM ({_SESSION_ROWS_SQL}) s GROUP BY 1, 2, 3
+"""

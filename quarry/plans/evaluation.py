@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import metrics
 from quarry.operators.ranking import rank_bounded
-from quarry.runtime import output_dir, read_table
+from quarry.runtime import output_dir, read_table, written
 
 
 def scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ FROM b GROUP BY model_name, label
 def metrics_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled metrics per model as 'name: value' lines, also written one file per model."""
     counts = metrics.confusion_counts(scored(spark, data_dir), ["model_name"])
-    lines = metrics.metric_lines(counts)
+    lines = written(metrics.metric_lines(counts))
     out = output_dir(spark, "metrics_report_lines")
     (lines.repartition("model_name").sortWithinPartitions("model_name", "line_no")
      .select("model_name", "line").write.partitionBy("model_name").mode("errorifexists").text(out))
@@ -286,3 +286,31 @@ SELECT k.model_name, n, positives, auc, pr_area, accuracy,
        CAST(row_number() OVER (ORDER BY auc DESC NULLS LAST, k.model_name) AS INTEGER) AS rank
 FROM k JOIN au USING (model_name) JOIN pa USING (model_name)
 """
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score against the observed share of positives, per model and tenth of the score range."""
+    return metrics.calibration(scored(spark, data_dir))
+
+
+SCORE_CALIBRATION_SQL = _BASE + """
+SELECT model_name, (SELECT CAST(count(*) AS INTEGER) FROM (VALUES (0.1::DOUBLE), (0.2), (0.3), (0.4), (0.5), (0.6), (0.7), (0.8), (0.9)) t(x)
+                    WHERE score >= x) AS bin, count(*) AS n, avg(score) AS mean_score, avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS observed
+FROM b WHERE score BETWEEN 0 AND 1 GROUP BY ALL
+"""
+
+
+def model_pair_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two logged models compared on the examples both have scored."""
+    return metrics.compare_pairs(scored(spark, data_dir))
+
+
+MODEL_PAIR_COMPARISON_SQL = _BASE + """
+, p AS (SELECT x.model_name AS model_a, y.model_name AS model_b, x.pred = x.label AS a, y.pred = y.label AS b
+        FROM b x JOIN b y ON x.example_id = y.example_id AND x.model_name < y.model_name),
+s AS (SELECT model_a, model_b, count(*) AS n, count(*) FILTER (WHERE a) AS ra, count(*) FILTER (WHERE b) AS rb,
+             count(*) FILTER (WHERE a AND NOT b) AS only_a, count(*) FILTER (WHERE b AND NOT a) AS only_b FROM p GROUP BY 1, 2)
+SELECT model_a, model_b, n, ra / n AS accuracy_a, rb / n AS accuracy_b, only_a, only_b,
+       CASE WHEN only_a + only_b > 0 THEN (only_a - only_b) / sqrt(only_a + only_b) END AS z
+FROM s
+"""

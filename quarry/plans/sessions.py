@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions import cut, traffic
-from quarry.operators import intervals, sketches
+from quarry.functions import cut, duration, traffic
+from quarry.operators import intervals, sketches, subscribers
 from quarry.operators import sessions as ops
+from quarry.operators.percentiles import percentiles
 from quarry.operators.ranking import rank_bounded
 from quarry.runtime import read_table
 
@@ -293,7 +294,8 @@ FROM net_sessions
 
 def session_totals_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report totals checked against each other and the table; fails on a mismatch."""
-    checks = ops.reconcile_totals(_sessions(spark, data_dir))
+    table = _sessions(spark, data_dir)
+    checks = ops.reconcile_totals(ops.all_reports(table), table)
     rows = checks.collect()  # six rows
     failed = [r["check"] for r in rows if not r["holds"]]
     if failed:
@@ -425,3 +427,54 @@ SELECT p.user_ip, sessions, traffic, CAST(coalesce(online_time, 0) AS BIGINT) AS
 FROM p LEFT JOIN online ON online.user_ip = p.user_ip LEFT JOIN home ON home.user_ip = p.user_ip AND home.r = 1
 LEFT JOIN main ON main.user_ip = p.user_ip AND main.r = 1 LEFT JOIN app_types a ON a.app_type = main.app_type
 """
+
+
+def region_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic per known region and hour of the session's start, busiest hour first."""
+    return ops.region_hours(_sessions(spark, data_dir))
+
+
+REGION_HOURLY_TRAFFIC_SQL = f"""
+SELECT *, CAST(row_number() OVER (PARTITION BY region ORDER BY traffic DESC NULLS LAST, hour_start) AS INTEGER) AS rank
+FROM (SELECT region, CAST(floor(start_time / 3600000) AS BIGINT) * 3600000 AS hour_start, count(*) AS sessions, CAST(sum({_T}) AS BIGINT) AS traffic
+      FROM net_sessions WHERE region <> 0 AND start_time IS NOT NULL GROUP BY 1, 2) h
+"""
+
+
+def subscriber_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the subscribers first seen on one day are active again on each later day."""
+    return subscribers.retention(_sessions(spark, data_dir))
+
+
+SUBSCRIBER_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT user_ip, CAST(floor(start_time / 86400000) AS BIGINT) AS day FROM net_sessions
+           WHERE user_ip IS NOT NULL AND start_time IS NOT NULL),
+f AS (SELECT user_ip, day, min(day) OVER (PARTITION BY user_ip) AS first FROM d),
+c AS (SELECT first, day - first AS later, count(*) AS n FROM f GROUP BY 1, 2)
+SELECT first * 86400000 AS first_day, later AS days_later, n AS subscribers,
+       n / max(CASE WHEN later = 0 THEN n END) OVER (PARTITION BY first) AS share FROM c
+"""
+
+
+def region_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often subscribers move from one known region to another between sessions."""
+    return subscribers.region_moves(_sessions(spark, data_dir))
+
+
+REGION_MOVES_SQL = """
+WITH s AS (SELECT user_ip, region, lag(region) OVER (PARTITION BY user_ip ORDER BY start_time, region) AS before
+           FROM net_sessions WHERE user_ip IS NOT NULL AND region <> 0 AND start_time IS NOT NULL)
+SELECT before AS from_region, region AS to_region, count(*) AS moves, count(DISTINCT user_ip) AS subscribers
+FROM s WHERE before <> region GROUP BY 1, 2
+"""
+
+
+def app_usage_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, 95th and 99th percentile of session duration and traffic per application type."""
+    return percentiles(_sessions(spark, data_dir), "app_type", {"duration": duration(), "traffic": traffic()}, (50, 95, 99), "sessions")
+
+
+APP_USAGE_PERCENTILES_SQL = f"""
+SELECT app_type, count(*) AS sessions, {", ".join(f"quantile_disc({m}, {p / 100}) AS {name}_p{p}" for name, m in (("duration", _D), ("traffic", _T)) for p in (50, 95, 99))}
+FROM net_sessions GROUP BY app_type
+"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions import cut, lenient_integer, strip_one_cr
+from quarry.functions import cut, duration, lenient_integer, strip_one_cr, traffic
 from quarry.sources.csv_lines import split_once
 
 MIN_FIELDS = 59
@@ -37,21 +37,20 @@ KEY_COLUMNS = ["capture_file", "line_no"]
 SESSION_COLUMNS = [name for name, _, _ in SESSION_FIELDS]
 
 
-def split_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``_text`` (one trailing CR removed), ``_fields`` and ``n_fields``."""
-    text = strip_one_cr(line_col)
+def with_shape(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``_text`` (one trailing CR removed), ``_cr`` and ``n_fields``, counted without a split."""
     return (
         lines.withColumn("_cr", F.col(line_col).endswith("\r"))
-        .withColumn("_text", text)
-        .select("*", split_once(F.split(F.col("_text"), r"\|", -1), "_fields"))
-        .withColumn("n_fields", F.size("_fields").cast("int"))
+        .withColumn("_text", strip_one_cr(line_col))
+        .withColumn("n_fields", F.length("_text") - F.length(F.replace("_text", F.lit("|"), F.lit(""))) + 1)
     )
 
 
 def cut_sessions(lines: DataFrame) -> DataFrame:
     """Accepted lines (at least 59 fields) as typed session rows keyed by
     ``capture_file`` and ``line_no``; repeated lines are kept."""
-    fields = split_fields(lines).where(F.col("n_fields") >= MIN_FIELDS)
+    accepted = with_shape(lines).where(F.col("n_fields") >= MIN_FIELDS)
+    fields = accepted.select(*KEY_COLUMNS, split_once(F.split("_text", r"\|", -1), "_fields"))
     cols = [F.col(k) for k in KEY_COLUMNS]
     for name, pos, type_name in SESSION_FIELDS:
         raw = F.get(F.col("_fields"), pos - 1)
@@ -64,15 +63,26 @@ def cut_sessions(lines: DataFrame) -> DataFrame:
 
 def quarantine(lines: DataFrame) -> DataFrame:
     """Lines that cannot be cut, with ``reason`` ('empty' or 'too_few_fields')."""
-    fields = split_fields(lines).where(F.col("n_fields") < MIN_FIELDS)
+    short = with_shape(lines).where(F.col("n_fields") < MIN_FIELDS)
     reason = F.when(F.length("_text") == 0, F.lit("empty")).otherwise(F.lit("too_few_fields"))
-    return fields.select(*KEY_COLUMNS, reason.alias("reason"), "n_fields")
+    return short.select(*KEY_COLUMNS, reason.alias("reason"), "n_fields")
+
+
+DAY = 86_400_000
+
+
+def daily_sums(lines: DataFrame) -> DataFrame:
+    """Accepted lines summed per day of their start (UTC, in milliseconds), region and application type."""
+    sessions = cut_sessions(lines)
+    day = F.col("start_time") - F.pmod("start_time", F.lit(DAY))
+    return sessions.groupBy(day.alias("day_start"), "region", "app_type").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum(traffic()).alias("traffic"), F.sum(duration()).alias("duration")
+    )
 
 
 def file_shape(lines: DataFrame) -> DataFrame:
     """Per capture file: lines, accepted lines, empty lines, field-count range, CR endings."""
-    fields = split_fields(lines)
-    return fields.groupBy("capture_file").agg(
+    return with_shape(lines).groupBy("capture_file").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(F.col("n_fields") >= MIN_FIELDS).alias("n_accepted"),
         F.count_if(F.length("_text") == 0).alias("n_empty"),

@@ -1,6 +1,6 @@
 """Incremental loading of arriving capture files, each exactly once.
 
-A load folder holds ``data/load_id=<id>/`` (session rows), ``quarantine/``
+A load folder holds ``data/load_id=<id>/`` (session rows, or sums of them), ``quarantine/``
 (short lines per file) and ``_ledger/`` (one row per loaded file and the load
 that holds it).  A run picks the files not in the ledger, writes their rows
 under a new load id, and only then appends them to the ledger.  Readers see
@@ -12,6 +12,7 @@ id.  Nothing is ever overwritten or deleted.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,14 +38,14 @@ def loaded_files(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame([], LEDGER_SCHEMA)
 
 
-def load_new_files(lines: DataFrame, root: str, max_files: int | None = None,
-                   stop_before_commit: bool = False) -> int:
+def load_new_files(lines: DataFrame, root: str, max_files: int | None = None, stop_before_commit: bool = False,
+                   stored: Callable[[DataFrame], DataFrame] = capture.cut_sessions) -> int:
     """Load the capture files of ``lines`` that are not loaded yet; returns how many.
 
     ``max_files`` caps one run's batch (files are taken in name order), so a
     backlog can be worked off in several runs.  ``stop_before_commit`` ends
     the run after writing the rows but before the ledger, as a stopped run
-    would.
+    would.  ``stored`` makes the rows to keep from a run's lines.
     """
     spark = lines.sparkSession
     arrived = lines.select("capture_file").distinct()
@@ -59,20 +60,28 @@ def load_new_files(lines: DataFrame, root: str, max_files: int | None = None,
         return 0
     names = batch.select("capture_file")
     chosen = lines.join(F.broadcast(names) if n <= BROADCAST_FILES else names, "capture_file", "left_semi")
-    capture.cut_sessions(chosen).write.mode("errorifexists").parquet(f"{root}/data/load_id={load_id}")
+    stored(chosen).write.mode("errorifexists").parquet(f"{root}/data/load_id={load_id}")
     capture.quarantine(chosen).write.mode("errorifexists").parquet(f"{root}/quarantine/load_id={load_id}")
     if stop_before_commit:
         return 0
-    batch.write.mode("append").parquet(f"{root}/_ledger")
+    # One file, so the whole load is recorded or none of it.
+    batch.coalesce(1).write.mode("append").parquet(f"{root}/_ledger")
     return n
 
 
+def committed(spark: SparkSession, root: str) -> DataFrame:
+    """The stored rows of all recorded loads, with their ``load_id``."""
+    return spark.read.parquet(f"{root}/data").join(loaded_files(spark, root).select("load_id").distinct(), "load_id", "left_semi")
+
+
 def read_loaded(spark: SparkSession, root: str) -> DataFrame:
-    """The session rows of committed loads, keyed by capture_file and line_no."""
+    """The session rows of recorded loads, keyed by capture_file and line_no."""
     if not _exists(spark, f"{root}/data"):
-        return spark.createDataFrame([], capture.cut_sessions(spark.createDataFrame(
-            [], "capture_file string, line_no bigint, line string")).schema)
-    data = spark.read.parquet(f"{root}/data")
-    ledger = loaded_files(spark, root)
-    committed = data.join(ledger, ["capture_file", "load_id"], "left_semi")
-    return committed.select(*capture.KEY_COLUMNS, *capture.SESSION_COLUMNS)
+        return capture.cut_sessions(spark.createDataFrame([], "capture_file string, line_no bigint, line string"))
+    return committed(spark, root).select(*capture.KEY_COLUMNS, *capture.SESSION_COLUMNS)
+
+
+def read_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The daily table of a folder loaded with :func:`quarry.sources.capture.daily_sums`: the sums of its loads added up."""
+    sums = [F.sum(c).alias(c) for c in ("sessions", "traffic", "duration")]
+    return committed(spark, root).groupBy("day_start", "region", "app_type").agg(*sums)

@@ -142,47 +142,49 @@ def snapshot(spark: SparkSession, sink: str, keys: Sequence[str], path: str, pre
 
 
 def _run_report(spark: SparkSession, job: str, stream: DataFrame, build: Callable[[DataFrame], DataFrame],
-                keys: Sequence[str]) -> DataFrame:
-    root = output_dir(spark, job)
+                keys: Sequence[str], root: str | None) -> DataFrame:
+    root = root or output_dir(spark, job)
     query = run_update(build(stream), f"{root}/sink", f"{root}/checkpoint")
     query.awaitTermination()
     return current(spark, f"{root}/sink", keys).drop(EPOCH)
 
 
 # --- jobs over a data folder ------------------------------------------------------------
+#
+# ``root`` is the folder of an earlier run to go on with, stopped or not; by default a new one.
 
 
-def streaming_app_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_app_traffic(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Traffic per application type kept current over streamed session records."""
     stream = table_stream(spark, data_dir, "net_sessions")
-    report = _run_report(spark, "streaming_app_traffic", stream, app_traffic_stream, ["app_type"])
+    report = _run_report(spark, "streaming_app_traffic", stream, app_traffic_stream, ["app_type"], root)
     return rank_bounded(report, report_order("traffic", "app_type")).select("app_type", "traffic", "rank")
 
 
-def streaming_domain_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_domain_traffic(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Traffic per host string kept current over streamed session records."""
     stream = table_stream(spark, data_dir, "net_sessions")
-    report = _run_report(spark, "streaming_domain_traffic", stream, domain_traffic_stream, ["domain_name"])
+    report = _run_report(spark, "streaming_domain_traffic", stream, domain_traffic_stream, ["domain_name"], root)
     return rank_large_report(report, "traffic", "domain_name").select("domain_name", "traffic", "rank")
 
 
-def streaming_region_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_region_users(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Exact distinct users and ports per known region over streamed session records."""
     stream = table_stream(spark, data_dir, "net_sessions")
-    report = _run_report(spark, "streaming_region_users", stream, region_users_stream, ["region"])
+    report = _run_report(spark, "streaming_region_users", stream, region_users_stream, ["region"], root)
     return rank_bounded(report, report_order("ports", "region")).select("region", "users", "ports", "rank")
 
 
-def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_word_count(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Word counts kept current over streamed text lines."""
     stream = table_stream(spark, data_dir, "corpus_lines")
-    return _run_report(spark, "streaming_word_count", stream, word_count_stream, ["word"]).select("word", "count")
+    return _run_report(spark, "streaming_word_count", stream, word_count_stream, ["word"], root).select("word", "count")
 
 
-def streaming_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_confusion_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Confusion counts per model and fold over streamed scored examples, resends ignored."""
     stream = table_stream(spark, data_dir, "scored_examples")
-    report = _run_report(spark, "streaming_confusion_counts", stream, confusion_stream, ["model_name", "fold"])
+    report = _run_report(spark, "streaming_confusion_counts", stream, confusion_stream, ["model_name", "fold"], root)
     return report.select("model_name", "fold", "tp", "tn", "fp", "fn")
 
 
@@ -200,9 +202,9 @@ def capture_ingest(lines: DataFrame, sessions_path: str, quarantine_path: str, c
             start(capture.quarantine(lines), quarantine_path, "quarantine"))
 
 
-def streaming_capture_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_capture_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Capture lines streamed into the session table and a quarantine, restartable."""
-    root = output_dir(spark, "streaming_capture_ingest")
+    root = root or output_dir(spark, "streaming_capture_ingest")
     lines = table_stream(spark, data_dir, "log_lines")
     for q in capture_ingest(lines, f"{root}/sessions", f"{root}/quarantine", f"{root}/checkpoint"):
         q.awaitTermination()

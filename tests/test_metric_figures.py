@@ -138,3 +138,19 @@ def test_metric_files_hold_the_lines_in_order(spark, scratch):
 
     files.write_metric_lines(spark, f"{scratch}/metrics", [("train", 7), ("auc", "0.500000"), ("precision", None)])
     assert [r[0] for r in spark.read.text(f"{scratch}/metrics").collect()] == ["train: 7", "auc: 0.500000", "precision: null"]
+
+
+def test_scores_fall_in_their_range(spark):
+    rows = [("m", 1, 0.3), ("m", 0, 0.7), ("m", 1, 0.29999), ("m", 1, 1.0), ("m", 0, 0.9), ("m", 0, 0.0), ("m", 1, 1.01), ("m", 1, -0.1)]
+    got = metrics.calibration(spark.createDataFrame(rows, "model_name string, label int, score double")).collect()
+    assert {r["bin"]: (r["n"], r["mean_score"], r["observed"]) for r in got} == {
+        0: (1, 0.0, 0.0), 2: (1, 0.29999, 1.0), 3: (1, 0.3, 1.0), 7: (1, 0.7, 0.0), 9: (2, 0.95, 0.5)}
+
+
+def test_models_compared_on_shared_examples(spark):
+    # Made-up scores: c shares one example with a and none with b.
+    right = {"a": [1, 1, 1, 0, 1], "b": [1, 0, 0, 1], "c": [0]}
+    rows = [(i if m != "c" else 4, m, 1, float(r)) for m, found in right.items() for i, r in enumerate(found)]
+    got = metrics.compare_pairs(spark.createDataFrame(rows, "example_id int, model_name string, label int, score double")).collect()
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in got} == {
+        ("a", "b"): (4, 0.75, 0.5, 2, 1, pytest.approx(1 / 3**0.5)), ("a", "c"): (1, 1.0, 0.0, 1, 0, 1.0)}

@@ -38,6 +38,20 @@ def test_stream_resumes_from_checkpoint(spark, sf001, scratch):
     assert got == want
 
 
+def test_registered_stream_jobs_go_on_where_they_stopped(spark, sf0001, scratch):
+    sessions, lines = read_table(spark, sf0001, "net_sessions"), read_table(spark, sf0001, "log_lines")
+    folder = os.path.join(scratch, "in")
+    for share in (0, 1):
+        sessions.where(F.pmod(F.hash("start_time", "user_ip"), F.lit(2)) == share).write.mode("append").parquet(f"{folder}/net_sessions.parquet")
+        lines.where(f"line_no % 2 = {share}").write.mode("append").parquet(f"{folder}/log_lines.parquet")
+        traffic = jobs.streaming_app_traffic(spark, folder, f"{scratch}/traffic")
+        ingested = jobs.streaming_capture_ingest(spark, folder, f"{scratch}/ingest")
+    assert sorted(traffic.collect(), key=str) == sorted(session_ops.app_traffic(sessions).collect(), key=str)
+    assert ingested.count() == capture.cut_sessions(lines).count()
+    epochs = spark.read.parquet(f"{scratch}/traffic/sink").select(jobs.EPOCH).distinct().count()
+    assert epochs == 2  # the second call took up the first one's state
+
+
 def test_replayed_batch_is_not_double_counted(spark, scratch):
     # Made-up update rows: epoch 1 was written twice, as a replay after a failure would.
     rows = [("a", 5, 0), ("b", 1, 0), ("a", 9, 1), ("a", 9, 1)]
@@ -68,6 +82,28 @@ def test_incremental_load_survives_a_stop(spark, scratch):
     assert incremental.load_new_files(lines, root) == 0
 
 
+def test_daily_table_counts_each_file_once(spark, scratch):
+    # Made-up capture files; the second one also has a session of the day before.
+    def record(start, region=3, app=1):
+        fields = ["x"] * 59
+        for place, value in ((17, region), (20, start), (21, start + 5), (23, app), (34, 1), (35, 2)):
+            fields[place - 1] = str(value)
+        return "|".join(fields)
+
+    day = 86_400_000
+    rows = [("f1", 1, record(10)), ("f1", 2, record(day - 1)), ("f1", 3, "short"), ("f2", 1, record(day)), ("f2", 2, record(5)), ("f3", 1, record(-1, 0, 0))]
+    lines, root = spark.createDataFrame(rows, "capture_file string, line_no bigint, line string"), f"{scratch}/daily"
+    want = {(0, 3, 1): (2, 6, 10)}
+    assert incremental.load_new_files(lines.where("capture_file = 'f1'"), root, stored=capture.daily_sums) == 1
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in incremental.read_daily(spark, root).collect()} == want
+    incremental.load_new_files(lines, root, stop_before_commit=True, stored=capture.daily_sums)
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in incremental.read_daily(spark, root).collect()} == want
+    while incremental.load_new_files(lines, root, max_files=1, stored=capture.daily_sums):
+        pass
+    want = {(0, 3, 1): (3, 9, 15), (day, 3, 1): (1, 3, 5), (-day, 0, 0): (1, 3, 5)}
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in incremental.read_daily(spark, root).collect()} == want
+
+
 def test_resent_examples_in_later_batches_count_once(spark, scratch):
     folder = os.path.join(scratch, "in")
     path = os.path.join(folder, "scored_examples.parquet")

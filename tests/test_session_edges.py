@@ -85,8 +85,21 @@ def test_reconcile_holds_on_odd_rows(spark):
     rows = [session(region=r, app=a, sub=s, domain=d, ul=u, dl=v, start=0, end=e)
             for r, a, s, d, u, v, e in [(0, 1, 1, "a", 1, 2, 5), (None, 1, None, None, 2, None, 3),
                                         (3, None, 2, "b", 5, 5, 0), (4, 2, 1, "a", 7, 7, None)]]
-    checks = {r["check"]: r["holds"] for r in ops.reconcile_totals(frame(spark, rows)).collect()}
-    assert len(checks) == 6 and all(checks.values())
+    table = frame(spark, rows)
+    reports = ops.all_reports(table).cache()
+
+    def failing(report=None, key=None):
+        kept = reports.where(~((F.col("report") == report) & F.col("key").eqNullSafe(key))) if report else reports
+        checks = ops.reconcile_totals(kept, table).collect()
+        assert len(checks) == 6
+        return {r["check"] for r in checks if not r["holds"]}
+
+    assert failing() == set()
+    assert failing("region_time", "4") == set()  # a group that adds nothing
+    assert failing("region_traffic", "4") == {"region_whole_traffic"}
+    assert failing("domain_traffic", "a") == {"app_domain_traffic"}
+    assert failing("app_time", "1") == {"app_domain_time", "im_app1_time"}
+    reports.unpersist()
 
 
 def test_cut_counts_characters_not_bytes(spark):
