@@ -16,8 +16,8 @@ from quarry.runtime import checkpoint_root
 #: Odd multipliers of the 64-bit hashes below.
 MIX_A, MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 OUT_ROWS = 50_000
-#: Bits of a ``bit_filter``: 16 MB on every executor, whatever the input.
-FILTER_BITS = 27
+#: Bits of a ``bit_filter``: 16 MB on every executor at most, and ``SPARSE`` times its keys if that is less.
+FILTER_BITS, SPARSE = 27, 32
 
 
 def words(text: str | None, lower: bool = False) -> list[bytes]:
@@ -110,7 +110,7 @@ def groups(batches: Iterable[pa.RecordBatch], keys: int) -> Iterator[list[tuple]
 
 
 def bit_filter(keys: DataFrame, column: str) -> np.ndarray:
-    """A fixed-size filter that passes every 64-bit key of ``column``, and few others.
+    """A filter of bounded size that passes every 64-bit key of ``column``, and few others.
 
     What passes must still be joined with the keys; a fuller filter lets more
     rows travel to that join and changes no result.
@@ -120,18 +120,28 @@ def bit_filter(keys: DataFrame, column: str) -> np.ndarray:
     found = cells.groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow()
     out = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
     out[found["cell"].to_numpy()] = found["bits"].to_numpy().astype(np.uint32)
-    return out
+    spare = FILTER_BITS - max(10, (SPARSE * int(np.bitwise_count(out).sum())).bit_length())
+    if spare <= 0:
+        return out
+    # Keys fall into place by their upper bits, so a smaller filter merges neighbours.
+    merged = np.unpackbits(out.view(np.uint8), bitorder="little").reshape(-1, 1 << spare).any(axis=1)
+    return np.packbits(merged, bitorder="little").view(np.uint32)
+
+
+def _unused(bits: np.ndarray) -> int:
+    """How many lower bits of a key a filter ignores."""
+    return 64 - (32 * len(bits)).bit_length() + 1
 
 
 def passes(bits: np.ndarray, key: int) -> bool:
     """Whether a ``bit_filter`` lets an unsigned 64-bit key through."""
-    at = key >> (64 - FILTER_BITS)
+    at = key >> _unused(bits)
     return bool(int(bits[at >> 5]) >> (at & 31) & 1)
 
 
 def all_pass(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """``passes`` for an array of keys."""
-    at = (keys >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    at = (keys >> np.uint64(_unused(bits))).astype(np.int64)
     return (bits[at >> 5] >> (at & 31).astype(np.uint32) & 1).astype(bool)
 
 

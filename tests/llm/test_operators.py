@@ -138,6 +138,16 @@ def test_common_lines_are_told_apart_exactly(spark):
     assert [is_common(k) for k, _ in lines] == [c for _, c in lines]
 
 
+def test_filters_pass_every_key_at_any_size(spark):
+    rng = random.Random(7)
+    for count, most in ((0, 0), (5, 50), (3000, 200)):
+        keys = np.array([rng.getrandbits(64) for _ in range(count)], np.uint64)
+        bits = texts.bit_filter(spark.createDataFrame([(texts.signed(int(k)),) for k in keys], "k long"), "k")
+        assert texts.all_pass(bits, keys).all() and all(texts.passes(bits, int(k)) for k in keys[:50])
+        others = np.array([rng.getrandbits(64) for _ in range(3000)], np.uint64)
+        assert texts.all_pass(bits, others).sum() <= most
+
+
 def test_packing_is_gapless_and_tight(docs):
     got = packing.pack_documents(docs, RANKS, 1024).toPandas()
     encoder = packing.byte_encoder(RANKS)
