@@ -2,8 +2,9 @@
 
 Bins are filled best-fit, largest item first.  Every partition packs its own
 items and lets go of the bins that are nearly full; the others move on as items
-and are packed again with those of other partitions, round by round, until one
-small partition is left.
+and are packed again with those of other partitions, round by round.  Partitions
+get fewer as bins do, so a task never holds more than a set number of them.  The
+rounds end with a single partition, or when they hardly merge any more bins.
 """
 
 from __future__ import annotations
@@ -29,8 +30,10 @@ END = 2
 FAN_IN = 8
 #: Tokens that a bin may lack to leave before the last round.
 SLACK = 4
-#: Bins that one partition passes on at most, those with the most room; the rest leave as they are.
-PASSED_ON = 100_000
+#: Items that one task packs, about.
+TASK_ITEMS = 100_000
+#: Another round is worth it if the last one merged this share of its bins.
+GAIN = 0.01
 PIECE = "doc_id long, piece int, start long, length int, ids_crc32 long"
 
 
@@ -95,18 +98,16 @@ def pack(items: DataFrame, size: int = 1024) -> DataFrame:
     spark = items.sparkSession
     fields = [c.split()[0] for c in PIECE.split(", ")]
     member = pa.struct([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int32()), ("ids_crc32", pa.int64())])
-    schema = pa.schema([("sequence_id", pa.int64()), ("used", pa.int32()), ("members", pa.list_(member))])
+    schema = pa.schema([("sequence_id", pa.int64()), ("full", pa.bool_()), ("used", pa.int32()), ("members", pa.list_(member))])
 
-    def packed(number: int, last: bool):
+    def packed(number: int):
         def one_round(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             def each() -> Iterator[tuple]:
                 held = sorted(rows(batches), key=lambda r: (r[0], [tuple(-1 if v is None else v for v in m.values()) for m in r[1]]))
                 first = ((number << 24) + TaskContext.get().partitionId()) << 32
-                made = [(sum(held[i][0] for i in own), own) for own in best_fit([r[0] for r in held], size)]
-                made.sort(key=lambda b: b[0])
-                for i, (used, own) in enumerate(made):
-                    leaves = last or used + SLACK >= size or i >= PASSED_ON
-                    yield first + i if leaves else None, used, [m for j in own for m in held[j][1]]
+                for i, own in enumerate(best_fit([r[0] for r in held], size)):
+                    used = sum(held[j][0] for j in own)
+                    yield first + i, used + SLACK >= size, used, [m for j in own for m in held[j][1]]
 
             return batched(each(), schema, 5_000)
 
@@ -115,14 +116,18 @@ def pack(items: DataFrame, size: int = 1024) -> DataFrame:
     items = checkpoint(items)
     whole = F.col("length") == size
     bins = items.where(~whole).select(F.col("length").alias("used"), F.array(F.struct(*fields)).alias("members"))
-    count, number, done = shuffle_partitions(spark), 1, []
+    held, parts, number, done = bins.count(), shuffle_partitions(spark), 1, []
+    parts = max(parts, -(-held // TASK_ITEMS))
     while True:
-        one_round = packed(number, count == 1)
-        out = checkpoint(bins.repartition(count).mapInArrow(one_round, f"sequence_id long, used int, members array<struct<{PIECE.replace(' ', ':').replace(',:', ',')}>>"))
-        done.append(out.where("sequence_id is not null").select("sequence_id", "members"))
-        if count == 1:
+        out = checkpoint(bins.repartition(parts).mapInArrow(packed(number), f"sequence_id long, full boolean, used int, members array<struct<{PIECE.replace(' ', ':').replace(',:', ',')}>>"))
+        left, made = out.agg(F.count_if(~F.col("full")), F.count("*")).first()
+        # Bins that no longer find partners leave as they are.
+        if parts == 1 or made > (1 - GAIN) * held:
+            done.append(out.select("sequence_id", "members"))
             break
-        bins, count, number = out.where("sequence_id is null").select("used", "members"), -(-count // FAN_IN), number + 1
+        done.append(out.where("full").select("sequence_id", "members"))
+        bins, held, number = out.where(~F.col("full")).select("used", "members"), left, number + 1
+        parts = max(-(-parts // FAN_IN), -(-left // TASK_ITEMS))
     alone = items.where(whole).select(*fields, F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     sequences = done[0]
     for more in done[1:]:
