@@ -83,8 +83,12 @@ def parse(formatted: str) -> list[tuple[str, str]]:
 
 
 def format_conversation(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
-    """Render turns so that ``parse`` gives them back exactly."""
-    escape: set[int] = set()
+    """Render turns so that ``parse`` gives them back exactly.
+
+    Turns that don't come back by themselves are escaped at once, so long
+    conversations take few passes.
+    """
+    escape = {i for i, turn in enumerate(turns) if parse(render([turn], set())[0]) != [turn]}
     while True:
         formatted, spans = render(turns, escape)
         found = parse(formatted)
