@@ -9,7 +9,6 @@ which too little is left.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from quarry.llm.texts import FILTER_BITS, all_pass, batched, bit_filter, hashed, passes, rows, signed, spans_hashed, stored, text_key, words
+from quarry.llm.texts import FILTER_BITS, all_pass, batched, bit_filter, free_name, hashed, passes, rows, signed, spans_hashed, stored, text_key, words
 
 SYMBOLS = "#*$%&|<>"
 BLANK = " \t\n\r\v\f"
@@ -34,7 +33,8 @@ RULED = pa.struct([*[(c, pa.int64()) for c in COUNTS], *[(c, pa.bool_()) for c i
 def line_hash(host: str | None, line: str) -> int:
     """Hash of a host's line, without regard to case, digits and white space."""
     normal = " ".join(re.sub(r"\d+", "0", line.lower()).split())
-    return xxhash.xxh3_64_intdigest(f"{host}\n{normal}".encode("utf-8", "replace"))
+    own = "" if host is None else f"+{host}"  # no host has the key of a missing one
+    return xxhash.xxh3_64_intdigest(f"{own}\n{normal}".encode("utf-8", "replace"))
 
 
 def text_figures(text: str | None) -> tuple[int, int, int, int, int]:
@@ -67,34 +67,32 @@ def without_boilerplate(docs: DataFrame, host: str = "source", left_percent: int
     boilerplate.  Null texts count as empty and are rejected; a null host is a
     host of its own; repeated rows get a row each.
 
-    Returns the columns of ``docs``, with the text that is left, and a struct
-    ``_ruled``: text_key (of the whole text), n_words, word_chars, n_symbols,
+    Returns the columns of ``docs``, with the text that is left, and a last struct
+    column, ``_ruled`` or a free name like it: text_key (of the whole text), n_words, word_chars, n_symbols,
     n_dup_lines, n_repeat_words, n_boilerplate_words, base_failed, kept.  All
     counts but n_boilerplate_words are of the whole text.
     """
-    texts = docs.withColumns({"_text_key": text_key(), "_host": F.col(host).cast("string")})
+    keyed = [text_key().alias(free_name(docs, "_text_key")), F.col(host).cast("string").alias(free_name(docs, "_host"))]
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def each() -> Iterator[tuple]:
-            seen: Counter = Counter()
+            # Documents and up to LEAST_TEXTS different texts of each line; more would change no verdict.
+            seen: dict[int, tuple[int, tuple]] = {}
             for text, key, name in rows(batches):
-                bit = key % 63
-                seen.update((name, signed(x), bit) for x in {line_hash(name, x) for x in (text or "").split("\n") if x.strip(BLANK)})
+                for line in {line_hash(name, x) for x in (text or "").split("\n") if x.strip(BLANK)}:
+                    n, keys = seen.get(line, (0, ()))
+                    seen[line] = n + 1, keys if key in keys or len(keys) == LEAST_TEXTS else (*keys, key)
                 if len(seen) > 200_000:
-                    yield from ((*k, n) for k, n in seen.items())
+                    yield from ((signed(line), *found) for line, found in seen.items())
                     seen.clear()
-            yield from ((*k, n) for k, n in seen.items())
+            yield from ((signed(line), *found) for line, found in seen.items())
 
-        out = (((host, line, 1 << bit, n)) for host, line, bit, n in each())
-        return batched(out, pa.schema([("host", pa.string()), ("line", pa.int64()), ("texts", pa.int64()), ("n", pa.int64())]))
+        return batched(each(), pa.schema([("line", pa.int64()), ("n", pa.int64()), ("texts", pa.list_(pa.int64()))]))
 
-    often = (F.sum("n") >= LEAST_DOCS) & (F.bit_count(F.bit_or("texts")) >= LEAST_TEXTS)
-    lines = (
-        texts.select("text", "_text_key", "_host").mapInArrow(count, "host string, line long, texts long, n long")
-        .groupBy("host", "line").agg(often.alias("common"))
-    )
-    common = _lookup(stored(lines.select("line", "common")))
-    columns = docs.columns
+    often = (F.sum("n") >= LEAST_DOCS) & (F.size(F.array_distinct(F.flatten(F.collect_list("texts")))) >= LEAST_TEXTS)
+    counted = docs.select("text", *keyed).mapInArrow(count, "line long, n long, texts array<long>")
+    common = _lookup(stored(counted.groupBy("line").agg(often.alias("common"))))
+    columns, added = docs.columns, free_name(docs, "_ruled")
     at = columns.index("text")
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,11 +109,11 @@ def without_boilerplate(docs: DataFrame, host: str = "source", left_percent: int
                     left.append(text)
                     ruled.append(dict(zip(RULED.names, (key, *figures, n_gone, failed, not failed and 100 * (n - n_gone) >= left_percent * n), strict=True)))
                 own[at] = pa.array(left, pa.string())
-                yield pa.record_batch([*own, pa.array(ruled, RULED)], names=[*columns, "_ruled"])
+                yield pa.record_batch([*own, pa.array(ruled, RULED)], names=[*columns, added])
 
     ruled = StructType([*[StructField(c, LongType()) for c in COUNTS], *[StructField(c, BooleanType()) for c in VERDICTS]])
-    schema = StructType([*docs.schema.fields, StructField("_ruled", ruled)])
-    return texts.mapInArrow(judge, schema)
+    schema = StructType([*docs.schema.fields, StructField(added, ruled)])
+    return docs.select(*[docs[c] for c in columns], *keyed).mapInArrow(judge, schema)
 
 
 def _lookup(lines: DataFrame) -> Callable[[int], bool]:
@@ -164,4 +162,4 @@ def _cut(text: str | None, host: str | None, common: Callable[[int], bool]) -> t
 def quality_rules(docs: DataFrame, host: str = "source", left_percent: int = 30) -> DataFrame:
     """doc_id, the figures and verdict of ``without_boilerplate``, and the text that is left."""
     ruled = without_boilerplate(docs.select("doc_id", "text", host), host, left_percent)
-    return ruled.select(F.col("doc_id").cast("long").alias("doc_id"), "_ruled.*", "text")
+    return ruled.select(F.col("doc_id").cast("long").alias("doc_id"), f"{ruled.columns[-1]}.*", "text")

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from quarry.llm.quality_classifier import resample
 from quarry.llm.quality_rules import quality_rules
 from quarry.llm.sharding import interleaved_shards
 from quarry.llm.substring_dedup import remove_repeated
-from quarry.llm.texts import words
+from quarry.llm.texts import batched, rows, words
 from quarry.llm.vector_search import top_inner_products
 from quarry.runtime import read_table
 
@@ -56,18 +57,14 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the 50-word passages that an earlier document has, as counts and a digest."""
-    docs = read_table(spark, data_dir, "documents")
+    done = remove_repeated(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
-    @F.pandas_udf("n_left long, sha string")
-    def digest(texts: pd.Series) -> pd.DataFrame:
-        left = [words(t) for t in texts]
-        return pd.DataFrame({"n_left": map(len, left), "sha": [hashlib.sha256(b" ".join(w)).hexdigest() for w in left]})
+    def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        left = ((doc_id, words(text), n_removed) for doc_id, text, n_removed in rows(batches))
+        found = ((doc_id, len(w) + n, n, hashlib.sha256(b" ".join(w)).hexdigest()) for doc_id, w, n in left)
+        return batched(found, pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_sha256", pa.string())]))
 
-    done = remove_repeated(docs.select("doc_id", "text")).withColumn("d", digest("text"))
-    return done.select(
-        "doc_id", (F.col("d.n_left") + F.col("_removed.n_removed")).alias("n_words"),
-        F.col("_removed.n_removed").alias("n_removed"), F.col("d.sha").alias("kept_sha256"),
-    )
+    return done.mapInArrow(digest, "doc_id long, n_words long, n_removed long, kept_sha256 string")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,12 +18,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from quarry.llm.texts import batched, bit_filter, hashed, passes, rows, signed, sliding_min, spans_hashed, text_key, words
+from quarry.llm.texts import batched, bit_filter, free_name, hashed, passes, rows, signed, sliding_min, spans_hashed, text_key, words
 from quarry.runtime import checkpoint, shuffle_partitions
 
 SEED = 12
@@ -164,21 +164,23 @@ def remove_repeated(docs: DataFrame, window: int = 50) -> DataFrame:
 
     A word goes if a window of ``window`` consecutive words covers it whose words
     also stand, in the same order, in a document with a smaller doc_id.  Windows
-    are judged on the texts as given.  Adds ``n_removed`` (words) in a struct
-    column ``_removed``.  Null texts stay null, texts under ``window`` words and
-    those without a doc_id stay whole; rows that repeat a doc_id never remove
-    from one another.
+    are judged on the texts as given.  A last column, ``_removed`` or a free name
+    like it, counts the words removed.  Null texts stay null, texts under
+    ``window`` words and those without a doc_id stay whole; rows that repeat a
+    doc_id never remove from one another.
     """
     spans = repeated_spans(docs, window)
-    packed = spans.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "spans")
+    packed = spans.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias(free_name(docs, "spans")))
     joined = docs.join(packed, (docs["doc_id"] == packed["_id"]) & (F.xxhash64(docs["text"]) == packed["_key"]), "left")
+    at, names = docs.columns.index("text"), [*docs.columns, free_name(docs, "_removed")]
 
-    @F.pandas_udf("text string, n_removed long")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        done = [(t, 0) if s is None else without_spans(t, s) for t, s in zip(texts, spans, strict=True)]
-        return pd.DataFrame(done, columns=["text", "n_removed"])
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *own, found = batch.columns
+            done = [(t, 0) if s is None else without_spans(t, s) for t, s in zip(own[at].to_pylist(), found.to_pylist(), strict=True)]
+            own[at] = pa.array([t for t, _ in done], pa.string())
+            yield pa.record_batch([*own, pa.array([n for _, n in done], pa.int64())], names=names)
 
-    return joined.withColumn("_removed", cut(docs["text"], F.col("spans"))).select(
-        *[F.col("_removed.text").alias("text") if c == "text" else docs[c] for c in docs.columns],
-        F.struct("_removed.n_removed").alias("_removed"),
+    return joined.select(*[docs[c] for c in docs.columns], packed[packed.columns[-1]]).mapInArrow(
+        cut, StructType([*docs.schema.fields, StructField(names[-1], LongType())])
     )

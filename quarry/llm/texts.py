@@ -150,15 +150,23 @@ def signed(key: int) -> int:
     return key - (1 << 64) if key >> 63 else key
 
 
+def free_name(table: DataFrame, name: str) -> str:
+    """``name``, with underscores before it as long as ``table`` has such a column."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def with_decision(docs: DataFrame, decided: DataFrame, how: str = "inner") -> DataFrame:
     """Join ``decided`` (doc_id, text_key, ...) to the rows of ``docs`` it speaks of.
 
-    Columns of ``docs`` keep their names; those of ``decided`` come in one
-    struct column ``_decided``, so no names clash.
+    Columns of ``docs`` keep their names; those of ``decided`` come in one last
+    struct column, ``_decided`` or a free name like it.
     """
     packed = decided.select(
         F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"),
-        F.struct(*[c for c in decided.columns if c not in ("doc_id", "text_key")]).alias("_decided"),
+        F.struct(*[c for c in decided.columns if c not in ("doc_id", "text_key")]).alias(free_name(docs, "_decided")),
     )
     same = docs["doc_id"].eqNullSafe(packed["_id"]) & (F.xxhash64(docs["text"]) == packed["_key"])
-    return docs.join(packed, same, how).select(*[docs[c] for c in docs.columns], "_decided")
+    return docs.join(packed, same, how).select(*[docs[c] for c in docs.columns], packed[packed.columns[-1]])
