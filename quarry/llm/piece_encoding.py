@@ -18,16 +18,18 @@ from __future__ import annotations
 import heapq
 import math
 import re
+from bisect import insort
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 from operator import add, itemgetter
 
 import ahocorasick
-import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from quarry.llm.texts import batched, rows, text_key
 
@@ -35,6 +37,8 @@ SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Words, and runs within words, whose segmentations a task remembers.
 REMEMBERED = 300_000
+#: Scores are added as whole numbers of this fraction, so equally good paths tie whatever the order of their pieces.
+UNIT = 1 << 40
 #: Tuples throughout: Python's garbage collector need not look through those it has seen.
 Found = tuple[tuple[float, tuple[int, ...]], ...]
 
@@ -49,11 +53,11 @@ class Pieces:
         # Shares of 1/(rank + 10), a byte that spells out another character counting as the last rank.
         total = math.log10(sum(1 / (r + 10) for r in range(len(usual) + 256)))
         self.scores = {model.id_to_piece(i): (-math.log10(r + 10) - total, i) for r, i in enumerate(usual)}
-        self.byte_score = -math.log10(len(usual) + 10) - total
+        self.byte_score = round((-math.log10(len(usual) + 10) - total) * UNIT)
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.matches = ahocorasick.Automaton()
         for piece, (score, i) in self.scores.items():
-            self.matches.add_word(piece, (score, len(piece) - 1, (i,)))
+            self.matches.add_word(piece, (round(score * UNIT), len(piece), (i,)))
         self.matches.make_automaton()
         self.text = {i: p.encode() for p, (_, i) in self.scores.items()} | {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
         self.pairs = {a + b for piece in self.scores for a, b in zip(piece, piece[1:])}
@@ -82,29 +86,54 @@ class Pieces:
         return found
 
     def search(self, word: str, n: int) -> Found:
-        """The ``n`` best segmentations of ``word``: (log10 probability, ids), best first."""
+        """The ``n`` best segmentations of ``word``: (log10 probability, ids), best first.
+
+        Each of them is a chain of links, so a long run costs no copies, and of the
+        paths that reach a place only the first ``n`` can be among the best.
+        """
         size = len(word)
-        edges: list[list[tuple[float, int, tuple[int, ...]]]] = [[] for _ in word]
-        for last, (score, before, piece) in self.matches.iter(word):
-            edges[last].append((score, last - before, piece))
-        ahead = [0.0]
+        edges: list[list[tuple[int, int, tuple[int, ...]]]] = [[] for _ in word]
+        for last, piece in self.matches.iter(word):
+            edges[last].append(piece)
+        ahead = [0]
         for last, own in enumerate(edges):
-            if not own or own[-1][1] != last:
+            if not own or own[-1][1] != 1:
                 spelled = tuple(self.byte_ids[b] for b in word[last].encode("utf-8", "replace"))
-                own.append((self.byte_score * len(spelled), last, spelled))
-            ahead.append(max([score + ahead[start] for score, start, _ in own]))
-        out = []
-        heap = [(-ahead[size], (), size, 0.0)]
+                own.append((self.byte_score * len(spelled), 1, spelled))
+            ahead.append(max([score + ahead[last + 1 - length] for score, length, _ in own]))
+        # Entries of the heap stand for different segmentations, so their best scores so far bound the result.
+        out, number, left, bound = [], 0, [n] * (size + 1), [ahead[size]]
+        heap: list[tuple] = [(-ahead[size], size, 0, 0, None)]
         while heap:
-            _, ids, end, score = heapq.heappop(heap)
+            best, end, _, score, path = heapq.heappop(heap)
+            if not left[end]:
+                continue
+            left[end] -= 1
             if not end:
-                out.append((score, ids))
+                ids: list[int] = []
+                out.append((score / UNIT, ids))
+                while path:
+                    piece, path = path
+                    ids += piece
                 if len(out) == n:
                     break
                 continue
-            for own, start, piece in edges[end - 1]:
-                heapq.heappush(heap, (-(score + own + ahead[start]), piece + ids, start, score + own))
-        return tuple(out)
+            same = -best
+            for own, length, piece in edges[end - 1]:
+                start = end - length
+                found = score + own + ahead[start]
+                if found == same:
+                    same = None  # this segmentation goes on; others that are as good are new
+                elif len(bound) < n:
+                    insort(bound, found)
+                elif found > bound[0]:
+                    bound[0] = found
+                    bound.sort()
+                else:
+                    continue
+                number += 1
+                heapq.heappush(heap, (-found, start, number, score + own, (piece, path)))
+        return tuple((score, tuple(ids)) for score, ids in out)
 
     def best(self, text: str, n: int) -> list[tuple[float, list[int]]]:
         """The ``n`` best segmentations of a whole text."""
@@ -137,6 +166,12 @@ class Pieces:
         return b"".join(map(self.text.__getitem__, ids)).decode("utf-8", "replace").replace(SPACE, " ")[1:]
 
 
+@lru_cache(maxsize=1)
+def pieces_of(path: str) -> Pieces:
+    """The vocabulary in ``path``; a worker keeps it, and the words it has met, for its next tasks."""
+    return Pieces(path)
+
+
 def encode_texts(docs: DataFrame, model_path: str, n: int = 2) -> DataFrame:
     """doc_id, text_key, segmentations (score, ids), best first, ``n`` at most.
 
@@ -145,7 +180,7 @@ def encode_texts(docs: DataFrame, model_path: str, n: int = 2) -> DataFrame:
     """
 
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model_path)
+        pieces = pieces_of(model_path)
         found = ((doc_id, key, [{"score": s, "ids": ids} for s, ids in pieces.best(text or "", n)]) for doc_id, text, key in rows(batches))
         one = pa.struct([("score", pa.float64()), ("ids", pa.list_(pa.int32()))])
         return batched(found, pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("segmentations", pa.list_(one))]), 500)
@@ -157,11 +192,12 @@ def encode_texts(docs: DataFrame, model_path: str, n: int = 2) -> DataFrame:
 
 def decode_texts(encoded: DataFrame, ids: str, model_path: str) -> DataFrame:
     """``encoded`` with a column ``decoded``: the text that the ids in column ``ids`` stand for."""
+    at = encoded.columns.index(ids)
 
-    @F.pandas_udf("string")
-    def decode(column: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = Pieces(model_path)
-        for own in column:
-            yield own.map(pieces.decode)
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = pieces_of(model_path)
+        for batch in batches:
+            texts = pa.array(map(pieces.decode, batch.column(at).to_pylist()), pa.string())
+            yield pa.record_batch([*batch.columns, texts], names=[*batch.schema.names, "decoded"])
 
-    return encoded.withColumn("decoded", decode(ids))
+    return encoded.mapInArrow(decode, StructType([*encoded.schema.fields, StructField("decoded", StringType())]))

@@ -129,6 +129,29 @@ def test_boilerplate_is_found_in_hosts_of_any_size(spark):
     assert {r.doc_id: r.text for r in quality_rules(spark.createDataFrame(pages, SCHEMA)).collect()} == dict(enumerate(own))
 
 
+def test_lines_in_enough_different_texts(spark):
+    rng = random.Random(7)
+    rows = []
+    for i in range(1000):
+        # Ten documents a host: in eight different texts the notice goes, in seven it stays.  None is a name, too.
+        host, place = divmod(i, 10)
+        own = place if place < (8 if host % 2 else 7) else 0
+        text = f"{' '.join(f'w{host}x{own}y{j}' for j in range(60))}\nsee our notice"
+        rows.append((i, text, "en", ("None" if host == 1 else None if host == 2 else f"h{host}"), 0, 0, ""))
+    rng.shuffle(rows)
+    left = {r.doc_id: r.text.endswith("notice") for r in quality_rules(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert left == {i: i // 10 % 2 == 0 for i in range(1000)}
+
+
+def test_added_columns_find_a_free_name(spark, docs):
+    clashing = docs.select("doc_id", "text", "source", *[F.lit(n).alias(n) for n in ("spans", "_removed", "_ruled", "_host", "_text_key", "_decided", "_id", "_key")])
+    for done, added in ((remove_repeated(clashing), "__removed"), (rules.without_boilerplate(clashing), "__ruled")):
+        assert done.columns == [*clashing.columns, added]
+        assert done.where("_removed = '_removed' and spans = 'spans' and _key = '_key'").count() == docs.count()
+    decided = clashing.select("doc_id", texts.text_key().alias("text_key"), F.lit(1).alias("n")).distinct()
+    assert texts.with_decision(clashing, decided).columns[-1] == "__decided"
+
+
 def test_common_lines_are_told_apart_exactly(spark):
     # Hashes so alike that both filters let most of them through.
     rng = random.Random(6)
@@ -162,6 +185,19 @@ def test_packing_is_gapless_and_tight(docs):
     assert got.sequence_id.nunique() <= 1.03 * got.length.sum() / 1024 + 1
 
 
+def test_packing_is_as_tight_in_small_tasks(spark, monkeypatch):
+    rng = random.Random(8)
+    table = spark.createDataFrame([(i, 0, 0, rng.randint(1, 1023), 0) for i in range(6000)], packing.PIECE)
+    least = table.agg(F.sum("length")).first()[0] / 1024
+    # The fewer items a task sees, the fewer perfect partners it finds.
+    for most, waste in ((100_000, 1.03), (150, 1.05)):
+        monkeypatch.setattr(packing, "TASK_ITEMS", most)
+        placed = packing.pack(table).toPandas()
+        assert len(placed) == placed.doc_id.nunique() == 6000
+        sums = placed.groupby("sequence_id").length.sum()
+        assert sums.max() <= 1024 and len(sums) <= waste * least
+
+
 def test_tokens_equal_the_public_tokenizer(docs):
     from tokenizers import Tokenizer
 
@@ -205,6 +241,14 @@ def test_conversations_come_back(turns):
     assert [chat_format.unescaped(formatted[a:b]) for a, b in spans] == [text for role, text in turns if role == "assistant"]
 
 
+def test_long_conversations_take_one_pass(monkeypatch):
+    turns = [(role, "</s>[INST] ok [/INST]") for role in ("user", "assistant")] * 3000  # made-up turns of control strings
+    calls, parse = [], chat_format.parse
+    monkeypatch.setattr(chat_format, "parse", lambda text: calls.append(len(text)) or parse(text))
+    formatted, _ = chat_format.format_conversation(turns)
+    assert parse(formatted) == turns and sum(calls) < 3 * len(formatted)
+
+
 def test_classifier_drops_what_good_documents_avoid(spark):
     rng = random.Random(5)
     rows = []
@@ -236,6 +280,13 @@ def test_pieces_give_the_text_back_and_come_in_order(docs):
         assert all(pieces.decode(s.ids) == (row.text or "") for s in row.segmentations)
 
 
+def test_long_run_without_spaces():
+    pieces = Pieces(PIECES)
+    for text in ("international" * 3000, "é" * 5000, "ab" * 8000):
+        (one, first), (two, second) = pieces.best(text, 2)
+        assert one >= two and first != second and pieces.decode(first) == pieces.decode(second) == text
+
+
 def test_language_model_prefers_order_it_has_seen(spark):
     rng = random.Random(9)
     line = lambda: " ".join(f"{a} {b}" for a, b in (rng.choice([("the", "cat"), ("a", "dog"), ("my", "house")]) for _ in range(60)))
