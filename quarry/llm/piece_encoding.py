@@ -36,7 +36,7 @@ from quarry.llm.texts import batched, rows, text_key
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Words, and runs within words, whose segmentations a task remembers.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 #: Scores are added as whole numbers of this fraction, so equally good paths tie whatever the order of their pieces.
 UNIT = 1 << 40
 #: Tuples throughout: Python's garbage collector need not look through those it has seen.
