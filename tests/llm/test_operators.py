@@ -171,6 +171,17 @@ def test_filters_pass_every_key_at_any_size(spark):
         assert texts.all_pass(bits, others).sum() <= most
 
 
+@pytest.mark.parametrize("bits", [27, 42])
+def test_frequent_keys_are_counted_over_the_whole_table(spark, bits):
+    rng = random.Random(8)
+    keys = [rng.getrandbits(64) for _ in range(400)] + [0, (1 << 64) - 1]
+    met = [k for i, k in enumerate(keys) for _ in range(i % 5 + 1)] + keys[-2:] * 3
+    rng.shuffle(met)
+    table = spark.createDataFrame([(texts.signed(k),) for k in met], "k long").repartition(7)
+    got = [r.key for r in texts.frequent(table, lambda batch: np.array_split(batch.column(0).to_numpy().view(np.uint64), 3), 3, bits).collect()]
+    assert sorted(got) == sorted(texts.signed(k >> 64 - bits << 64 - bits) for k, n in Counter(met).items() if n >= 3)
+
+
 def test_packing_is_gapless_and_tight(docs):
     got = packing.pack_documents(docs, RANKS, 1024).toPandas()
     encoder = packing.byte_encoder(RANKS)
