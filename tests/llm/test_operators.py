@@ -16,6 +16,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+import quarry.llm.ngram_join as join_module
 from quarry.llm import chat_format, language_model, packing, texts
 from quarry.llm import quality_rules as rules
 from quarry.llm.ngram_join import ngram_join
@@ -182,6 +183,17 @@ def test_frequent_keys_are_counted_over_the_whole_table(spark, bits):
     assert sorted(got) == sorted(texts.signed(k >> 64 - bits << 64 - bits) for k, n in Counter(met).items() if n >= 3)
 
 
+def test_common_shingles_are_judged_by_every_text(spark, monkeypatch):
+    # Made-up texts with one opening, none of which a sample by every 32nd hash would hold.
+    opening = "all of these texts begin alike"
+    found = spark.createDataFrame([(i, f"{opening} {i} " + " ".join(f"w{i}x{k}" for k in range(9))) for i in range(200)], "doc_id long, text string")
+    found = found.where(F.pmod(F.xxhash64("text"), F.lit(32)) != 0)
+    filters = []
+    monkeypatch.setattr(join_module, "bit_filter", lambda keys, column: filters.append(texts.bit_filter(keys, column)) or filters[-1])
+    ngram_join(found, 3, 90)
+    assert texts.all_pass(filters[0], join_module.shingle_set(opening, 3)).all()
+
+
 def test_packing_is_gapless_and_tight(docs):
     got = packing.pack_documents(docs, RANKS, 1024).toPandas()
     encoder = packing.byte_encoder(RANKS)
