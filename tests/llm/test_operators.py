@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 import quarry.llm.ngram_join as join_module
-from quarry.llm import chat_format, language_model, packing, texts
+from quarry.llm import chat_format, language_model, packing, substring_dedup, texts
 from quarry.llm import quality_rules as rules
 from quarry.llm.ngram_join import ngram_join
 from quarry.llm.piece_encoding import Pieces, encode_texts
@@ -194,6 +194,15 @@ def test_common_shingles_are_judged_by_every_text(spark, monkeypatch):
     assert texts.all_pass(filters[0], join_module.shingle_set(opening, 3)).all()
 
 
+def test_word_hashes_travel_in_six_bytes():
+    found = texts.hashed([b"one", b"two", b"three"])
+    packed = texts.packed_hashes(found)
+    assert len(packed) == 18 and (texts.unpacked_hashes(packed) == found >> np.uint64(16) << np.uint64(16)).all()
+    runs = [(m, 1, 2, first, texts.packed_hashes(own)) for m, first, own in substring_dedup.runs("a b c d", 2)]
+    runs += [(m, 5, 6, first, texts.packed_hashes(own)) for m, first, own in substring_dedup.runs("x b c y", 2)]
+    assert list(substring_dedup._repeated(runs, 2)) == [(5, 6, 1, 3)]
+
+
 def test_packing_is_gapless_and_tight(docs):
     got = packing.pack_documents(docs, RANKS, 1024).toPandas()
     encoder = packing.byte_encoder(RANKS)
