@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -172,6 +173,17 @@ def test_filters_pass_every_key_at_any_size(spark):
         assert texts.all_pass(bits, others).sum() <= most
 
 
+def test_filters_are_built_in_little_memory(spark):
+    keys = spark.range(3_000).select(F.xxhash64("id").alias("k"))
+    texts.bit_filter(keys, "k")
+    tracemalloc.start()
+    try:
+        texts.bit_filter(keys, "k")
+        assert tracemalloc.get_traced_memory()[1] < 64 << 20
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("bits", [27, 42])
 def test_frequent_keys_are_counted_over_the_whole_table(spark, bits):
     rng = random.Random(8)
