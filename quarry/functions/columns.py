Cast plain digits directly when session_csv_load types its columns

Symptom: session_csv_load spends most of its time turning the text of the CSV files into numbers.
Evidence: On 2.6 million sessions the load of the files took 57 of about 66 CPU seconds; every number went through a decimal and a search for a fraction, also when it was only digits. Input, CSV files and finished table are each read once.
Fix: lenient_integer casts plain digits straight to the column's type and examines only other numbers for a fraction. Values stay the same.
Effect: at 1 GB of input CPU 923 -> 593 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 3.90 GB, longest task 33 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5545 -> 2843 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 22.68 -> 22.68 GB, longest task 39 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1048 -> 556 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 3.86 GB, longest task 37 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -81,11 +81,14 @@ def lenient_integer(c, type_name: str = "int") -> Column:
     """Load-time integer: the integral value of a decimal or scientific number
     (``3e+05`` is 300000) when it fits ``type_name``; 0 for anything else,
     including empty text, ``NA`` and NULL.  Never NULL.
+
+    Plain digits, by far the most common form, are cast directly; only other
+    numbers are searched for a fraction.
     """
     t = trim_spaces(c)
-    d = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(38,18)"))
-    integral = F.when(t.rlike(INTEGER_PATTERN) | _no_fraction(t), d)
-    return F.coalesce(integral.try_cast(type_name), F.lit(0).cast(type_name))
+    integral = F.when(t.rlike(DECIMAL_PATTERN) & _no_fraction(t), t.try_cast("decimal(38,18)"))
+    number = F.when(t.rlike(INTEGER_PATTERN), t.try_cast(type_name)).otherwise(integral.try_cast(type_name))
+    return F.coalesce(number, F.lit(0).cast(type_name))
 
 
 def sign_encode(c, positive: str = "male") -> Column:

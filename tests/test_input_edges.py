@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +39,13 @@ def test_only_whole_numbers_are_kept(spark, text, value):
     assert spark.createDataFrame([(text,)], "t string").select(lenient_integer("t").alias("n")).first().n == value
 
 
+def test_plain_digits_are_cast_without_a_decimal(spark):
+    texts = ["2147483647", "2147483648", "-2147483648", "+5", "-0", "0" * 40 + "7", "9" * 45, " 8 ", "\t8", "6\n", "", "-", None, "4.0"]
+    typed = spark.createDataFrame([(t,) for t in texts], "t string").select(lenient_integer("t").alias("n"))
+    assert [r.n for r in typed.collect()] == [2147483647, 0, -2147483648, 5, 0, 7, 0, 8, 0, 6, 0, 0, 0, 4]
+    assert re.search(r"cast\(trim\(t#\d+, None\) as int\)", typed._jdf.queryExecution().analyzed().toString())
+
+
 def test_empty_text_counts_and_small_counts_are_exact(spark):
     rows = [(1, str(i)) for i in range(99)] + [(1, ""), (2, ""), (2, None)]
     found = spark.createDataFrame(rows, "k int, v string").groupBy("k").agg(approx_distinct("v").alias("n")).collect()
