Add up open sessions hour by hour in region_peak_sessions

Symptom: region_peak_sessions moves every start and end of a session between tasks four times.
Evidence: On 2.6 million sessions 173 MB of shuffle were written and 218 MB read for an input of 59 MB: once to sum per moment, once to put all moments in order, once to add them up and once to join the totals of earlier parts.
Fix: peak_open adds moments up within each hour of a region and keeps one row per hour, its change and its highest count. Only these rows are put in order over all tasks. An hour has a limited number of moments, so a busy region still spreads over many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 439 -> 336 s, shuffle 1.64 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1755 -> 1278 s, shuffle 9.73 -> 6.37 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.45 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 437 -> 329 s, shuffle 1.66 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -8,10 +8,13 @@ or a region with a third of all sessions is no harder than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import ordered_totals
+from quarry.runtime import checkpoint
+
+HOUR = 3_600_000  # milliseconds
 
 
 def open_sessions(sessions: DataFrame) -> DataFrame:
@@ -34,7 +37,9 @@ def peak_open(sessions: DataFrame, key: str) -> DataFrame:
     """The most sessions of each ``key`` open at one moment, and the first such moment.
 
     A start adds one and an end takes one away; summed per moment first, so an
-    end and a start at the same moment do not overlap.
+    end and a start at the same moment do not overlap.  Moments are added up hour
+    by hour, and only the hours of a key are then put in order: an hour has a
+    limited number of moments, however many sessions a key has.
     """
     change = F.explode(F.array(
         F.struct(F.col("start_time").alias("moment"), F.lit(1).alias("step")),
@@ -42,8 +47,14 @@ def peak_open(sessions: DataFrame, key: str) -> DataFrame:
     ))
     changes = open_sessions(sessions).select(key, change.alias("change")).groupBy(key, F.col("change.moment").alias("moment"))
     steps = changes.agg(F.sum("change.step").alias("open")).where("open != 0")
-    counted = ordered_totals(steps, [F.col("moment")], sums=["open"], group_cols=[key])
-    peak = F.max(F.struct("cum_open", (-F.col("moment")).alias("before")))
+    so_far = Window.partitionBy(key, "hour").orderBy("moment").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = steps.withColumn("hour", F.expr(f"moment div {HOUR}")).withColumn("more", F.sum("open").over(so_far))
+    top = F.max(F.struct("more", (-F.col("moment")).alias("before")))
+    # Written once: putting rows in order reads them twice.
+    hours = checkpoint(inside.groupBy(key, "hour").agg(F.sum("open").alias("open"), top.alias("top")))
+    counted = ordered_totals(hours, [F.col("hour")], sums=["open"], group_cols=[key])
+    at_start = F.col("cum_open") - F.col("open")
+    peak = F.max(F.struct((at_start + F.col("top.more")).alias("open"), "top.before"))
     return counted.groupBy(key).agg(peak.alias("peak")).select(
-        key, F.col("peak.cum_open").alias("peak_sessions"), (-F.col("peak.before")).alias("peak_start")
+        key, F.col("peak.open").alias("peak_sessions"), (-F.col("peak.before")).alias("peak_start")
     )

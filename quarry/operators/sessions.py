@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import cut, duration, ratio, traffic
-from quarry.operators.intervals import online_time
+from quarry.operators.intervals import HOUR, online_time
 from quarry.operators.ranking import ordered_totals, rank_bounded
 from quarry.runtime import checkpoint
 
@@ -419,9 +419,6 @@ def region_app_traffic(sessions: DataFrame) -> DataFrame:
     return report.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-HOUR = 3_600_000
-
-
 def region_hours(sessions: DataFrame) -> DataFrame:
     """Sessions and traffic per known region and hour they start in (UTC, in milliseconds), ranked within each region."""
     hour = F.col("start_time") - F.pmod("start_time", F.lit(HOUR))
