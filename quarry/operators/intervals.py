Order only busy subscribers over many tasks in subscriber_profile

Symptom: subscriber_profile moves every session between tasks four times to find the time a subscriber was online.
Evidence: On 2.6 million sessions 365 MB of shuffle were written and 422 MB read for an input of 59 MB; about 220 MB were written to put each address's sessions in order over many tasks, which only an address with very many sessions needs.
Fix: The profile counts each address's sessions anyway. Addresses with more than a task's even share, always fewer than there are tasks, are put in order as before; the sessions of all others are moved once and ordered by one task each.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 581 -> 467 s, shuffle 3.68 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.85 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2397 -> 1749 s, shuffle 23.44 -> 13.64 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 5.12 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 604 -> 497 s, shuffle 3.74 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.85 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -21,14 +21,24 @@ def open_sessions(sessions: DataFrame) -> DataFrame:
     return sessions.where(F.col("end_time") > F.col("start_time"))
 
 
-def online_time(sessions: DataFrame, key: str) -> DataFrame:
+def online_time(sessions: DataFrame, key: str, busy: DataFrame | None = None) -> DataFrame:
     """Milliseconds in which at least one session of each ``key`` ran, as ``online_time``.
 
     Of sessions that start together only the longest matters.  In order of their
     starts, a session adds the part of it behind the latest end so far.
+
+    ``busy`` is a small table of the keys with too many sessions for one task.
+    Theirs are put in order over many tasks, those of any other key by one, which
+    moves them only once.  Without ``busy`` every key counts as busy.
     """
-    longest = open_sessions(sessions).groupBy(key, "start_time").agg(F.max("end_time").alias("end_time"))
+    spans = open_sessions(sessions).select(key, "start_time", "end_time")
+    spread = spans if busy is None else spans.join(F.broadcast(busy), key, "left_semi")
+    longest = spread.groupBy(key, "start_time").agg(F.max("end_time").alias("end_time"))
     placed = ordered_totals(longest, [F.col("start_time")], group_cols=[key], maxima=["end_time"])
+    if busy is not None:
+        earlier = Window.partitionBy(key).orderBy("start_time").rowsBetween(Window.unboundedPreceding, -1)
+        others = spans.join(F.broadcast(busy), key, "left_anti")
+        placed = placed.unionByName(others.withColumn("before_end_time", F.max("end_time").over(earlier)))
     added = F.greatest(F.col("end_time") - F.greatest("start_time", "before_end_time"), F.lit(0))
     return placed.groupBy(key).agg(F.sum(added).alias("online_time"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quarry.functions import cut, duration, ratio, traffic
 from quarry.operators.intervals import HOUR, online_time
 from quarry.operators.ranking import ordered_totals, rank_bounded
-from quarry.runtime import checkpoint
+from quarry.runtime import checkpoint, shuffle_partitions, written
 
 MESSAGING = 1  # application type code of instant messaging
 
@@ -482,11 +482,14 @@ def subscriber_profile(sessions: DataFrame, names: DataFrame) -> DataFrame:
     home = F.min(F.when(of_region & (F.col("region") != 0), F.struct(-F.col("n"), "region")))
     app = F.struct(F.col("traffic").isNull(), -F.col("traffic"), "app_type")
     main = F.min(F.when(~of_region & F.col("app_type").isNotNull(), app))
-    profile = by_code.groupBy("user_ip").agg(
+    # Written once, as it also tells which addresses are busy.
+    profile = written(by_code.groupBy("user_ip").agg(
         F.sum(F.when(of_region, F.col("n"))).alias("sessions"), F.sum(F.when(of_region, F.col("traffic"))).alias("traffic"),
         home["region"].alias("home_region"), main["app_type"].alias("app_type"),
-    )
-    online = online_time(known, "user_ip")
+    ))
+    # More sessions than a task's even share: always fewer addresses than there are tasks.
+    share = (profile.agg(F.sum("sessions")).first()[0] or 0) / shuffle_partitions(sessions.sparkSession)
+    online = online_time(known, "user_ip", busy=profile.where(F.col("sessions") > share).select("user_ip"))
     named = label_codes(profile.join(online, "user_ip", "left"), names)
     return named.select(
         "user_ip", "sessions", "traffic", F.coalesce("online_time", F.lit(0)).alias("online_time"), "home_region",

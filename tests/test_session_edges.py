@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from quarry.functions import cut, sign_encode, to_label, traffic
+from quarry.operators import intervals
 from quarry.operators import sessions as ops
 
 SCHEMA = ("region int, user_ip string, user_port int, domain_name string, app_type int, app_sub_type int, "
@@ -162,3 +165,24 @@ def test_subscriber_profile(spark):
     ]
     got = {r["user_ip"]: tuple(r)[1:] for r in ops.subscriber_profile(frame(spark, rows), _names(spark).where("app_type != 9")).collect()}
     assert got == {"x": (6, 98, 26, 2, 1, "name1"), "y": (1, None, 0, None, None, None), "x ": (1, None, 2, 1, 4, "name4")}
+
+
+def test_only_busy_subscribers_are_ordered_over_many_tasks(spark, monkeypatch):
+    rng = random.Random(5)
+    others = ["", None, *map(str, range(20))]
+    rows = [session(ip=rng.choice(("b", rng.choice(others))), start=s, end=s + rng.choice((-1, 0, 3, 30))) for s in rng.choices(range(400), k=300)]
+    rows += rows[:30] + [session(ip="a", start=None), session(ip="b", end=None), session(ip="c", start=5, end=5)]
+    ordered, ordered_totals = [], intervals.ordered_totals
+
+    def noted(df, *args, **kwargs):
+        ordered.extend(r["user_ip"] for r in df.collect())
+        return ordered_totals(df, *args, **kwargs)
+
+    monkeypatch.setattr(intervals, "ordered_totals", noted)
+    got = {r["user_ip"]: r["online_time"] for r in ops.subscriber_profile(frame(spark, rows), _names(spark)).collect()}
+    want = {r[1]: set() for r in rows if r[1] is not None}
+    for r in rows:
+        if r[1] is not None and None not in r[6:8]:
+            want[r[1]].update(range(r[6], r[7]))
+    assert got == {ip: len(moments) for ip, moments in want.items()}
+    assert set(ordered) == {"b"}
